@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import protobuf as pb
-from .operators import cdc, entities, routing
+from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
+from .plans import incremental, publish
+from .functions.text import is_blank
 from .session import scratch_path
 from .sources.topics import read_table, table_path
 
@@ -237,3 +239,138 @@ def tenant_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept tenant image with the interval during which it was current."""
     return cdc.versions(cdc.kept_images(read_table(spark, folder, "tenant_changes")))
+
+
+def tenant_lookup_as_of(spark: SparkSession, folder: str, at: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """The tenant lookup table as it stood at time ``at``."""
+    changes = read_table(spark, folder, "tenant_changes")
+    return cdc.tenant_lookup(changes.where(F.col("timestamp") <= F.to_timestamp(F.lit(at))))
+
+
+def tenant_lookup_merge(spark: SparkSession, folder: str, cut: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """The lookup built up to ``cut``, then upserted with the later changes."""
+    changes = read_table(spark, folder, "tenant_changes")
+    at = F.to_timestamp(F.lit(cut))
+    previous = cdc.tenant_lookup(changes.where(F.col("timestamp") <= at))
+    return cdc.merge_lookup(previous, changes.where(F.col("timestamp") > at))
+
+
+# --- tenant table writes ---------------------------------------------------------
+
+
+def _apply(spark: SparkSession, folder: str, methods=tables.WRITE_METHODS) -> tables.WriteResult:
+    return tables.apply_requests(
+        read_table(spark, folder, "tenant_rows"), read_table(spark, folder, "tenant_requests"), methods=methods
+    )
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Create and update requests validated: cleaned name or first error code."""
+    reqs = tables.distinct_requests(read_table(spark, folder, "tenant_requests")).where(
+        F.col("method").isin(*tables.VALIDATED_METHODS)
+    )
+    return tables.validate(reqs).select("request_id", "method", "tenant_id", "name", "error")
+
+
+def table_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after applying its create requests."""
+    return _apply(spark, folder, ("POST",)).table
+
+
+def table_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after applying its full and partial update requests."""
+    return _apply(spark, folder, ("PUT", "PATCH")).table
+
+
+def table_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after applying its delete requests."""
+    return _apply(spark, folder, ("DELETE",)).table
+
+
+def tenant_table_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The table after a day's mixed requests, applied in arrival order."""
+    return _apply(spark, folder).table
+
+
+def tenant_writes_to_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the applied writes, with tombstones after deletes."""
+    return tables.flat_feed(_apply(spark, folder).feed)
+
+
+def cdc_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed reduced to its keys, ops and names."""
+    feed = tables.flat_feed(_apply(spark, folder).feed)
+    return feed.select("request_id", "sub", "op", "key_id", "before_name", "after_name")
+
+
+def request_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected write request with its error code and raw body."""
+    return _apply(spark, folder).rejects
+
+
+def table_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Get-by-id requests answered against the table."""
+    return tables.lookup(read_table(spark, folder, "tenant_rows"), read_table(spark, folder, "tenant_requests"))
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole table as JSON documents, one per row."""
+    return publish.table_documents(read_table(spark, folder, "tenant_rows"))
+
+
+def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Read events for every row of the table (the initial snapshot)."""
+    return cdc.snapshot_events(read_table(spark, folder, "tenant_rows"))
+
+
+def tenant_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot as JSON key and value records for the tenants topic."""
+    return publish.snapshot_records(read_table(spark, folder, "tenant_rows"))
+
+
+def cdc_json_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed of the applied writes as JSON key and value records."""
+    return publish.encode_feed(tables.flat_feed(_apply(spark, folder).feed))
+
+
+# --- change capture ----------------------------------------------------------------
+
+
+def cdc_table_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured changes of the included tables only."""
+    return publish.table_filter(read_table(spark, folder, "captured_changes")).select(
+        "lsn", "schema_name", "table_name", "op"
+    )
+
+
+def cdc_topic_route(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw and routed topic name of every captured change."""
+    return publish.topic_route(read_table(spark, folder, "captured_changes")).select("lsn", "raw_topic", "topic")
+
+
+def tenant_change_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured tenant-table changes as JSON records for the tenants topic."""
+    return publish.change_records(read_table(spark, folder, "captured_changes"))
+
+
+def blank_name_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant row classified blank or not by the routing rule."""
+    return read_table(spark, folder, "tenant_rows").select("id", is_blank(F.col("name")).alias("blank"))
+
+
+def enrich_customers_incremental(spark: SparkSession, folder: str, cut: str = "2026-03-16T00:00:00Z") -> DataFrame:
+    """Enrichment resumed after a stop at ``cut`` from the saved tenant state.
+
+    The first run covers records up to the cut and saves the tenant lookup as
+    of the cut; the resumed run reads only later records plus that state.
+    Returns the resumed run's rows.
+    """
+    at = F.to_timestamp(F.lit(cut))
+    changes = read_table(spark, folder, "tenant_changes")
+    state_path = scratch_path(spark, "tenant-state")
+    incremental.save_state(cdc.tenant_lookup(changes.where(F.col("timestamp") <= at)), state_path)
+    later_customers = decoded_customers(spark, folder).where(F.col("timestamp") > at)
+    resumed = incremental.resume(
+        spark.read.parquet(state_path), at, changes.where(F.col("timestamp") > at), later_customers
+    )
+    return E.flat(resumed)

@@ -336,23 +336,22 @@ def output_decoder(registry: dict[int, RegisteredSchema]):
 # Encoding, in the JVM.
 
 
-def _hex_byte(c: Column) -> Column:
-    return F.lpad(F.hex(c), 2, "0")
-
-
 def varint(v: Column) -> Column:
-    """Base-128 varint bytes of a BIGINT (negatives take 10 bytes)."""
+    """Base-128 varint bytes of a BIGINT (negatives take 10 bytes).
+
+    The byte count comes from the bit length (``bin`` of a negative long has
+    64 digits); the bytes come from one ``transform`` over their positions,
+    so the input expression appears only a few times in the plan.
+    """
     v = v.cast("long")
-    n = F.when(v < 0, F.lit(10))
-    for k in range(1, 9):
-        n = n.when(v < F.lit(1 << (7 * k)), F.lit(k))
-    n = n.otherwise(F.lit(9))
-    parts = []
-    for i in range(10):
-        group = F.shiftrightunsigned(v, 7 * i).bitwiseAND(F.lit(0x7F))
-        byte = F.when(F.lit(i) < n - 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        parts.append(F.when(F.lit(i) < n, _hex_byte(byte)))
-    return F.unhex(F.concat_ws("", *parts))
+    n = F.ceil(F.length(F.bin(v)) / F.lit(7)).cast("int")
+
+    def hex_byte(i: Column) -> Column:
+        group = F.call_function("shiftrightunsigned", v, i * 7).bitwiseAND(F.lit(0x7F))
+        byte = F.when(i < n - 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
+        return F.lpad(F.hex(byte), 2, "0")
+
+    return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), n - 1), hex_byte), ""))
 
 
 def _tag(number: int, wire_type: int) -> Column:

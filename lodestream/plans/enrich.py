@@ -16,7 +16,7 @@ before its tenant is dead-lettered for good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import protobuf as pb
@@ -77,6 +77,11 @@ def enrichment(
     ``image`` and ``customer_payload`` (the re-serialized customer).
     """
     joined = as_of_join(customers_keyed(decoded_customers), tenant_images(tenant_changes), bucket_seconds)
+    return route(joined)
+
+
+def route(joined: DataFrame) -> DataFrame:
+    """Default tenant, rebuilt key and output topic for as-of joined rows."""
     routed = route_topic(tenant_or_default(joined))
     return routed.select(
         F.col("partition").alias("source_partition"),
@@ -101,33 +106,43 @@ def flat(enriched: DataFrame) -> DataFrame:
     return enriched.select(*ENRICH_COLUMNS)
 
 
-def encode_outputs(enriched: DataFrame, registry: dict[int, RegisteredSchema]) -> DataFrame:
-    """Framed Protobuf key and value bytes for each routed record.
+def with_encoded(enriched: DataFrame, registry: dict[int, RegisteredSchema]) -> DataFrame:
+    """Add framed Protobuf ``key`` and ``value`` bytes to routed enrichment rows.
 
     Enriched records: EntityMessageKey under the ``customers-enriched-key``
     schema and CustomerEnriched (customer payload as received, Tenant always
     present) under ``customers-enriched-value``. Dead letters: the same key
     under ``customers-without-tenant-key`` and the bare customer under
-    ``customers-without-tenant-value``. Encoding runs in the JVM.
+    ``customers-without-tenant-value``. Encoding runs in the JVM; nested
+    messages are built as their own columns first, so each length prefix
+    refers to a column rather than repeating the message expression.
     """
     ek = pb.latest_id(registry, f"{ENRICHED_TOPIC}-key")
     ev = pb.latest_id(registry, f"{ENRICHED_TOPIC}-value")
     dk = pb.latest_id(registry, f"{DEAD_LETTER_TOPIC}-key")
     dv = pb.latest_id(registry, f"{DEAD_LETTER_TOPIC}-value")
-    key_msg = pb.entity_key_message(F.col("key_scope"), F.col("key_entity_id"), F.col("key_tenant_id"))
-    tenant_msg = pb.id_name_message(F.col("tenant_id"), F.col("tenant_name"))
+    parts = enriched.select(
+        "*",
+        pb.entity_key_message(F.col("key_scope"), F.col("key_entity_id"), F.col("key_tenant_id")).alias("_key_msg"),
+        pb.id_name_message(F.col("tenant_id"), F.col("tenant_name")).alias("_tenant_msg"),
+    )
     payload = F.col("customer_payload")
     enriched_value = F.concat(
-        pb.bytes_field(1, payload, keep_empty=True), pb.bytes_field(2, tenant_msg, keep_empty=True)
+        pb.bytes_field(1, payload, keep_empty=True), pb.bytes_field(2, F.col("_tenant_msg"), keep_empty=True)
     )
     is_enriched = F.col("topic") == ENRICHED_TOPIC
-    key = F.when(is_enriched, F.concat(pb.frame_header(ek), key_msg)).otherwise(
-        F.concat(pb.frame_header(dk), key_msg)
+    key = F.when(is_enriched, F.concat(pb.frame_header(ek), F.col("_key_msg"))).otherwise(
+        F.concat(pb.frame_header(dk), F.col("_key_msg"))
     )
     value = F.when(is_enriched, F.concat(pb.frame_header(ev), enriched_value)).otherwise(
         F.concat(pb.frame_header(dv), payload)
     )
-    return enriched.select("source_partition", "source_offset", "topic", key.alias("key"), value.alias("value"))
+    return parts.select("*", key.alias("key"), value.alias("value")).drop("_key_msg", "_tenant_msg")
+
+
+def encode_outputs(enriched: DataFrame, registry: dict[int, RegisteredSchema]) -> DataFrame:
+    """Framed Protobuf key and value bytes for each routed record."""
+    return with_encoded(enriched, registry).select("source_partition", "source_offset", "topic", "key", "value")
 
 
 def dead_letter_reasons(enriched: DataFrame, images: DataFrame) -> DataFrame:

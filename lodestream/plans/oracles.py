@@ -1,0 +1,113 @@
+"""Reference SQL (DuckDB dialect) stating the expected result of some jobs.
+
+Each constant reads the tables as views named after them and computes what
+the job of the same name returns. Jobs whose inputs are Protobuf bytes have no
+entry here: plain SQL cannot decode them, and their tests compare against a
+record-at-a-time model instead.
+"""
+
+from __future__ import annotations
+
+# Tenant-topic images: after when it is an object, else before; id, name and
+# creation time read from the chosen image.
+_KEPT_IMAGES = """
+WITH d AS (
+  SELECT "partition", "offset", "timestamp", CAST(decode(value) AS JSON) AS v
+  FROM tenant_changes WHERE value IS NOT NULL),
+k AS (
+  SELECT *, coalesce(json_type(v, '$.after') = 'OBJECT', false) AS ha,
+            coalesce(json_type(v, '$.before') = 'OBJECT', false) AS hb
+  FROM d),
+img AS (
+  SELECT "partition", "offset", "timestamp", json_extract_string(v, '$.op') AS op,
+         CASE WHEN ha THEN json_extract(v, '$.after') ELSE json_extract(v, '$.before') END AS im
+  FROM k WHERE ha OR hb),
+typed AS (
+  SELECT "partition", "offset", "timestamp", op,
+         CASE WHEN json_type(im, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+              THEN TRY_CAST(json_extract_string(im, '$.id') AS BIGINT) END AS tenant_id,
+         CASE WHEN json_type(im, '$.name') = 'VARCHAR' THEN json_extract_string(im, '$.name') END AS name,
+         TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) AS created_at
+  FROM img)
+"""
+
+CDC_DROP_EMPTY_SQL = _KEPT_IMAGES + """
+SELECT "partition", "offset", op FROM typed
+"""
+
+CDC_ROW_IMAGE_SQL = _KEPT_IMAGES + """
+SELECT "partition", "offset", tenant_id AS id, name, created_at FROM typed
+"""
+
+CDC_REKEY_SQL = _KEPT_IMAGES + """
+SELECT "partition", "offset", tenant_id FROM typed WHERE tenant_id IS NOT NULL
+"""
+
+TENANT_LOOKUP_BUILD_SQL = _KEPT_IMAGES + """
+SELECT tenant_id, name, created_at, op AS last_op, "partition" AS last_partition, "offset" AS last_offset
+FROM typed WHERE tenant_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+LATEST_BY_KEY_SQL = _KEPT_IMAGES + """
+SELECT tenant_id, name, created_at FROM typed WHERE tenant_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+TENANT_LOOKUP_AS_OF_SQL = _KEPT_IMAGES + """
+SELECT tenant_id, name, created_at, op AS last_op, "partition" AS last_partition, "offset" AS last_offset
+FROM typed WHERE tenant_id IS NOT NULL AND "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+TENANT_VERSIONS_SQL = _KEPT_IMAGES + """
+SELECT "partition", "offset", tenant_id, name, created_at, op, "timestamp" AS valid_from,
+       lead("timestamp") OVER (PARTITION BY tenant_id ORDER BY "timestamp", "partition", "offset") AS valid_to
+FROM typed WHERE tenant_id IS NOT NULL
+"""
+
+CDC_TABLE_FILTER_SQL = """
+SELECT lsn, schema_name, table_name, op FROM captured_changes
+WHERE regexp_full_match(schema_name || '.' || table_name, 'public.tenants_tenant', 'i')
+"""
+
+CDC_TOPIC_ROUTE_SQL = """
+SELECT lsn, 'pg_.' || schema_name || '.' || table_name AS raw_topic, 'tenants' AS topic FROM captured_changes
+"""
+
+CDC_SNAPSHOT_SQL = """
+SELECT id AS key_id, 'r' AS op, false AS before_present, id AS after_id, name AS after_name,
+       created_at AS after_created_at
+FROM tenant_rows
+"""
+
+# Blank: empty or only U+0009-000D, U+001C-001F, U+0020, U+1680, U+2000-2006,
+# U+2008-200A, U+2028, U+2029, U+205F, U+3000.
+BLANK_NAME_FILTER_SQL = r"""
+SELECT id, regexp_full_match(coalesce(name, ''),
+  '[\x{09}-\x{0D}\x{1C}-\x{1F}\x{20}\x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]*') AS blank
+FROM tenant_rows
+"""
+
+TABLE_LOOKUP_SQL = """
+SELECT r.request_id, r.tenant_id, t.name, t.created_at,
+       CASE WHEN t.id IS NULL THEN 'Tenant not found' END AS error
+FROM (SELECT DISTINCT request_id, tenant_id FROM tenant_requests
+      WHERE method = 'GET' AND tenant_id IS NOT NULL) r
+LEFT JOIN tenant_rows t ON t.id = r.tenant_id
+"""
+
+ORACLES: dict[str, str] = {
+    "cdc_drop_empty": CDC_DROP_EMPTY_SQL,
+    "cdc_row_image": CDC_ROW_IMAGE_SQL,
+    "cdc_rekey": CDC_REKEY_SQL,
+    "tenant_lookup_build": TENANT_LOOKUP_BUILD_SQL,
+    "latest_by_key": LATEST_BY_KEY_SQL,
+    "tenant_lookup_as_of": TENANT_LOOKUP_AS_OF_SQL,
+    "tenant_versions": TENANT_VERSIONS_SQL,
+    "cdc_table_filter": CDC_TABLE_FILTER_SQL,
+    "cdc_topic_route": CDC_TOPIC_ROUTE_SQL,
+    "cdc_snapshot": CDC_SNAPSHOT_SQL,
+    "blank_name_filter": BLANK_NAME_FILTER_SQL,
+    "table_lookup": TABLE_LOOKUP_SQL,
+}
