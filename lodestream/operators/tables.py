@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_space
+from ..session import checkpoint_root
 from .asof import carry_forward
 
 MAX_NAME_LENGTH = 255
@@ -36,6 +37,17 @@ BEFORE_ALL = -(2**63)
 DEFAULT_REQUEST_BUCKET = 1 << 16
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The write job reuses the row lifetimes and the classified requests in
+    several outputs; cutting there keeps each output's plan small and makes
+    all outputs agree on the same generated ids.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """Requests with exact repeats (same ``request_id``) counted once."""
     return requests.dropDuplicates(["request_id"])
@@ -143,6 +155,7 @@ def apply_requests(
     creates = number_rows(
         checked.where((F.col("method") == "POST") & F.col("error").isNull()), "request_id", high_water, out="new_id"
     )
+    creates = _cut(creates)
     created = creates.select(
         F.col("new_id").alias("id"),
         "name",
@@ -161,7 +174,8 @@ def apply_requests(
         .groupBy("id")
         .agg(F.min("request_id").alias("delete_rid"))
     )
-    life = universe.join(first_delete, "id", "left")
+    life = _cut(universe.join(first_delete, "id", "left"))
+    universe = life.drop("delete_rid")
 
     targeted = checked.where(F.col("method") != "POST").join(
         life.select(F.col("id").alias("tenant_id"), "create_rid", "delete_rid"), "tenant_id", "left"
@@ -179,6 +193,7 @@ def apply_requests(
         .otherwise(F.col("error")),
     ).withColumn("name", F.when(~is_delete, F.col("name"))).drop("create_rid", "delete_rid")
 
+    targeted = _cut(targeted)
     posts = checked.where(F.col("method") == "POST")
     decided = posts.unionByName(targeted)
     rejects = decided.where(F.col("error").isNotNull()).select("request_id", "method", "tenant_id", "body", "error")
