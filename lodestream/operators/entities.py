@@ -22,6 +22,21 @@ DECODED_FIELDS = [
 ]
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before a Python step.
+
+    Decoding is the costly per-record step. A large topic already arrives in
+    many partitions; a small one may be a single file split, which would
+    leave one task decoding everything, so it is dealt out round-robin.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores)
+
+
 def decode_customers(records: DataFrame, registry: dict[int, RegisteredSchema], topic: str = CUSTOMERS_TOPIC) -> DataFrame:
     """Decode framed keys and values of an entity topic into typed columns.
 
@@ -29,6 +44,7 @@ def decode_customers(records: DataFrame, registry: dict[int, RegisteredSchema],
     their error codes. Nothing is filtered here.
     """
     decode = customer_decoder(registry, topic)
+    records = spread(records)
     return records.select(
         "partition", "offset", "timestamp", decode(F.col("key"), F.col("value")).alias("_d")
     ).select("partition", "offset", "timestamp", *[F.col(f"_d.{f}").alias(f) for f in DECODED_FIELDS])
