@@ -11,9 +11,9 @@ at most one row per (key, bucket) on each side, computed with a second window
 partitioned by key alone, whose groups are bounded by the number of buckets,
 not by the number of rows.
 
-The big input is shuffled once, by ``(key, bucket)``; the bucket summaries and
-the needed carry-ins are aggregated on that same partitioning, so they add no
-shuffle of the big side.
+The big input is shuffled once, by ``(key, bucket)``. The bucket summaries
+and the set of buckets that need a carry-in are partial aggregates, combined
+map-side, so their shuffles carry at most one row per (key, bucket) per task.
 """
 
 from __future__ import annotations
@@ -53,7 +53,9 @@ def carry_forward(
         u = u.withColumn("_tgt", target)
     else:
         u = u.withColumn("_tgt", F.lit(True))
-    # The single shuffle of the big side.
+    # The bucket summaries below aggregate ``base`` so that they combine
+    # map-side before their (small) shuffles; only the window moves whole rows.
+    base = u
     u = u.repartition(*keys, "_b")
 
     o_sort = F.col("_o").desc() if reverse else F.col("_o").asc()
@@ -66,13 +68,13 @@ def carry_forward(
     # Last value of each (key, bucket) and the buckets that ask for a carry-in.
     pick = F.min_by if reverse else F.max_by
     summary = (
-        u.where(F.col("_val").isNotNull())
+        base.where(F.col("_val").isNotNull())
         .groupBy(*keys, "_b")
         .agg(pick("_val", "_o").alias("_sv"))
         .withColumn("_tag", F.lit(1))
     )
     needed = (
-        u.where(F.col("_tgt"))
+        base.where(F.col("_tgt"))
         .groupBy(*keys, "_b")
         .agg(F.lit(None).cast(summary.schema["_sv"].dataType).alias("_sv"))
         .withColumn("_tag", F.lit(0))
