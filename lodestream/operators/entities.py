@@ -70,9 +70,8 @@ def require_routable(decoded: DataFrame) -> DataFrame:
     deserialization error stops a stream. The check is folded into the join
     key, so it runs on every record that reaches the join.
     """
-    reason = F.coalesce(
-        F.col("key_error"), F.when(F.col("value_error") != "tombstone", F.col("value_error"))
-    )
+    key_reason = F.when(F.col("key_error") == "null", F.lit("null key")).otherwise(F.col("key_error"))
+    reason = F.coalesce(key_reason, F.when(F.col("value_error") != "tombstone", F.col("value_error")))
     message = F.concat(
         F.lit("unroutable customer record ("),
         reason,
