@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating the expected result of some jobs.
+"""Expected-result SQL (DuckDB dialect) for some jobs.
 
 Each constant reads the tables as views named after them and computes what
 the job of the same name returns. Jobs whose inputs are Protobuf bytes have no

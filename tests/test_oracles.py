@@ -1,4 +1,4 @@
-"""Jobs with reference SQL agree with DuckDB over the same tables."""
+"""Jobs with expected-result SQL agree with DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_sql(spark, sf001, con, name):
     got = sorted(repr(tuple(_norm(x) for x in r)) for r in getattr(catalog, name)(spark, sf001).collect())
     exp = sorted(repr(tuple(_norm(x) for x in r)) for r in con.execute(ORACLES[name]).fetchall())
     assert got == exp
