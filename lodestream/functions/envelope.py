@@ -21,6 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def parse_once(parsed: Column) -> Column:
+    """Keep a parsed value in its own projection, computed once per row.
+
+    Filters on fields derived from a parsed document would otherwise be pushed
+    below the projection, with the parse copied into the filter once per
+    field. A (trivially true) nondeterministic guard keeps Catalyst from
+    moving or duplicating the expression.
+    """
+    return F.when(F.spark_partition_id() >= 0, parsed)
+
+
 def _path(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
@@ -58,27 +69,35 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
     ``tombstone``, ``op``, ``has_before``, ``before``, ``has_after`` and
     ``after``. A tombstone (null value) has null op, false flags and null
     images. A flat object without ``before``/``after`` keys has no images.
+    The value is parsed once; the shape checks are computed once, in their
+    own projection, and the images read from the parsed value.
     """
-    text = F.col(value_col).cast("string")
     keep = [c for c in records.columns if c not in ("key", value_col)]
     parsed = records.select(
         *keep,
         F.col(value_col).isNull().alias("tombstone"),
-        F.try_parse_json(text).alias("_v"),
+        parse_once(F.try_parse_json(F.col(value_col).cast("string"))).alias("_v"),
     )
     v = F.col("_v")
     top_kind = F.schema_of_variant(v)
     before_v = F.variant_get(v, "$.before", "variant")
     after_v = F.variant_get(v, "$.after", "variant")
-    b_obj = _is_object(v, "$.before")
-    a_obj = _is_object(v, "$.after")
 
     def _bad_image(img: Column, is_obj: Column) -> Column:
         return img.isNotNull() & ~F.is_variant_null(img) & ~is_obj
 
+    shaped = parsed.select(
+        "*",
+        _is_object(v, "$.before").alias("_b_obj"),
+        _is_object(v, "$.after").alias("_a_obj"),
+    )
     top_ok = top_kind.startswith("OBJECT") | (top_kind == "VOID")
-    bad = ~F.col("tombstone") & (
-        v.isNull() | ~top_ok | _bad_image(before_v, b_obj) | _bad_image(after_v, a_obj)
+    checked = shaped.select(
+        "*",
+        (
+            ~F.col("tombstone")
+            & (v.isNull() | ~top_ok | _bad_image(before_v, F.col("_b_obj")) | _bad_image(after_v, F.col("_a_obj")))
+        ).alias("_bad"),
     )
     where = F.concat(
         F.lit("undecodable change record at partition "),
@@ -87,15 +106,15 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
         F.col("offset").cast("string") if "offset" in keep else F.lit("?"),
     )
 
-    def _checked(flag: Column) -> Column:
-        return F.when(bad, F.raise_error(where).cast("boolean")).otherwise(F.coalesce(flag, F.lit(False)))
+    def _checked(flag: str) -> Column:
+        return F.when(F.col("_bad"), F.raise_error(where).cast("boolean")).otherwise(F.coalesce(F.col(flag), F.lit(False)))
 
-    return parsed.select(
+    return checked.select(
         *keep,
         "tombstone",
         _path(v, "$.op", "string").alias("op"),
-        _checked(b_obj).alias("has_before"),
-        F.when(b_obj, image_struct(v, "before")).alias("before"),
-        _checked(a_obj).alias("has_after"),
-        F.when(a_obj, image_struct(v, "after")).alias("after"),
+        _checked("_b_obj").alias("has_before"),
+        F.when(F.col("_b_obj"), image_struct(v, "before")).alias("before"),
+        _checked("_a_obj").alias("has_after"),
+        F.when(F.col("_a_obj"), image_struct(v, "after")).alias("after"),
     )

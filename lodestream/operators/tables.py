@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.envelope import parse_once
 from ..functions.text import strip_space
 from ..session import checkpoint_root
 from .asof import carry_forward
@@ -62,7 +63,8 @@ def validate(requests: DataFrame) -> DataFrame:
     whitespace at both ends and then must not be empty, longer than 255 code
     points, or contain U+0000. Other fields are ignored.
     """
-    v = F.try_parse_json(F.coalesce(F.col("body"), F.lit("{}")))
+    parsed = requests.withColumn("_v", parse_once(F.try_parse_json(F.coalesce(F.col("body"), F.lit("{}")))))
+    v = F.col("_v")
     top = F.schema_of_variant(v)
     name_v = F.variant_get(v, "$.name", "variant")
     kind = F.schema_of_variant(name_v)
@@ -79,8 +81,10 @@ def validate(requests: DataFrame) -> DataFrame:
         .when(F.char_length(cleaned) > MAX_NAME_LENGTH, F.lit("max_length"))
         .when(F.instr(cleaned, "\u0000") > 0, F.lit("null_characters_not_allowed"))
     )
-    return requests.withColumn("error", error).withColumn(
-        "name", F.when(F.col("error").isNull() & name_v.isNotNull(), cleaned)
+    return (
+        parsed.withColumn("error", error)
+        .withColumn("name", F.when(F.col("error").isNull() & name_v.isNotNull(), cleaned))
+        .drop("_v")
     )
 
 
