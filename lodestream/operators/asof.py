@@ -23,10 +23,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position, time_bucket
+from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position
 
 DEFAULT_BUCKET_SECONDS = 3600
 
+# Keys holding at least this share of the stream side get finer buckets.
+HOT_KEY_SHARE = 0.01
+# Fraction of stream rows sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.02
+MIN_BUCKET_MICROS = 1_000_000
+
+
+def hot_key_widths(
+    stream: DataFrame, key: str, bucket_seconds: int, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE
+) -> dict[int, int]:
+    """Bucket widths (microseconds) for keys that hold a large share of rows.
+
+    A sample of the key column is counted; a key with share ``s >= share``
+    gets width ``bucket * share / s``, so each of its buckets holds about as
+    many rows as a bucket of a key at the threshold. At most ``1 / share``
+    keys can qualify, so the result is small by construction.
+    """
+    sample = stream.select(key).sample(fraction=fraction, seed=17)
+    total = sample.count()
+    if total == 0:
+        return {}
+    limit = int(1 / share) + 1
+    rows = (
+        sample.groupBy(key).count().where(F.col("count") >= F.lit(share * total))
+        .orderBy(F.col("count").desc()).limit(limit).collect()
+    )
+    base = bucket_seconds * 1_000_000
+    return {
+        int(r[key]): max(MIN_BUCKET_MICROS, int(base * share * total / r["count"]))
+        for r in rows
+        if r[key] is not None
+    }
+
+
+def keyed_time_bucket(key: Column, ts: Column, bucket_seconds: int, widths: dict[int, int]) -> Column:
+    """Time bucket of ``ts`` with a per-key width for the keys in ``widths``."""
+    base = F.lit(bucket_seconds * 1_000_000)
+    if widths:
+        lookup = F.create_map(*[x for k, w in widths.items() for x in (F.lit(k).cast("long"), F.lit(w).cast("long"))])
+        width = F.coalesce(lookup[key], base)
+    else:
+        width = base
+    return F.floor(F.unix_micros(ts) / width).cast("long")
+
 
 def carry_forward(
     df: DataFrame,
@@ -106,6 +150,7 @@ def asof_left_join(
     partition: str = "partition",
     offset: str = "offset",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Left-join each stream row to the table image current at its arrival.
 
@@ -113,7 +158,10 @@ def asof_left_join(
     changes first on a timestamp tie. Each stream row gets ``out``: the image
     of the last earlier change whose key equals its key, or null. Table rows
     emit nothing. Both inputs need the ``ts``/``partition``/``offset`` columns.
+    With ``split_hot_keys`` a sample of the stream finds keys holding a large
+    share of rows, and those keys get proportionally finer time buckets.
     """
+    widths = hot_key_widths(stream, stream_key, bucket_seconds) if split_hot_keys else {}
     s = stream.withColumn("_key", F.col(stream_key)).withColumn("_side", F.lit(SIDE_STREAM))
     t = table_changes.select(
         F.col(table_key).alias("_key"),
@@ -129,7 +177,7 @@ def asof_left_join(
         u,
         keys=["_key"],
         order=merge_position(F.col(ts), F.col("_side"), F.col(partition), F.col(offset)),
-        bucket=time_bucket(F.col(ts), bucket_seconds),
+        bucket=keyed_time_bucket(F.col("_key"), F.col(ts), bucket_seconds, widths),
         value=F.col("_image"),
         out=out,
         target=F.col("_side") == SIDE_STREAM,

@@ -88,17 +88,26 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(df: DataFrame, order: str, start: int, out: str = "row_number", buckets: int = 64) -> DataFrame:
+# Target rows per numbering range, and the most ranges a job may use (the
+# running-count table is broadcast, so its size must stay bounded).
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 100_000
+
+
+def number_rows(df: DataFrame, order: str, start: int, out: str = "row_number", buckets: int | None = None) -> DataFrame:
     """Number rows ``start+1, start+2, ...`` in ``order`` without a global sort.
 
-    Rows fall into ``buckets`` equal-width ranges of ``order``; each range is
-    numbered by its own window, and a running count of the ranges (at most
-    ``buckets`` rows, broadcast) shifts it into place.
+    Rows fall into equal-width ranges of ``order`` (about a million rows each
+    unless ``buckets`` is given); each range is numbered by its own window, and
+    a running count of the ranges (a bounded table, broadcast) shifts it into
+    place.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
     if stats is None or stats.lo is None:
         return df.withColumn(out, F.lit(None).cast("long"))
     lo, hi = int(stats.lo), int(stats.hi)
+    if buckets is None:
+        buckets = min(MAX_RANGES, max(1, math.ceil(int(stats.n) / ROWS_PER_RANGE)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
     b = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
     with_b = df.withColumn("_nb", b)

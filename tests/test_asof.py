@@ -43,3 +43,30 @@ def test_carry_forward_matches_brute_force(spark):
             )
             got = {r.id: r.got for r in res.collect()}
             assert got == brute(rows, strict, reverse), (strict, reverse)
+
+
+def test_hot_keys_get_finer_buckets(spark):
+    from lodestream.operators.asof import hot_key_widths
+
+    rows = [(2 if i % 3 == 0 else i, i) for i in range(30_000)]  # key 2 holds a third
+    df = spark.createDataFrame(rows, "k long, i long")
+    widths = hot_key_widths(df, "k", 3600, share=0.01, fraction=0.2)
+    assert list(widths) == [2]
+    assert widths[2] < 3600 * 1_000_000 * 0.05
+
+
+def test_asof_join_same_with_and_without_split(spark, sf001):
+    from lodestream import catalog
+    from lodestream.plans import enrich as E
+    from lodestream.operators.asof import asof_left_join
+    from pyspark.sql import functions as F
+
+    customers = E.customers_keyed(catalog.decoded_customers(spark, sf001))
+    images = E.tenant_images(spark.read.parquet(f"{sf001}/tenant_changes.parquet"))
+    image = F.struct(F.col("tenant_id").alias("id"), F.col("name").alias("name"))
+
+    def run(split, seconds):
+        j = asof_left_join(customers, images, "join_key", "tenant_id", image, bucket_seconds=seconds, split_hot_keys=split)
+        return sorted(tuple(r) for r in j.select("partition", "offset", "image.id", "image.name").collect())
+
+    assert run(True, 3600) == run(False, 86400 * 365)
