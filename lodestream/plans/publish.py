@@ -12,7 +12,6 @@ carry the source images exactly.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -186,39 +185,24 @@ def publish_changes(
     spark: SparkSession,
     captured: DataFrame,
     topic_dir: str,
-    progress_dir: str,
+    progress_root: str,
     include: Sequence[str] = DEFAULT_INCLUDE,
 ) -> int | None:
     """Append records for changes after the last published lsn; return the new mark.
 
-    The mark is kept as a one-row Parquet table in ``progress_dir``; each run
-    writes a new version of it after the records are appended, so a rerun
-    after a crash between the two steps republishes at most one batch.
+    The mark is a one-row versioned table under ``progress_root``; each run
+    writes its new version after the records are appended, so a rerun after a
+    crash between the two steps republishes at most that one run's records.
     """
-    last = None
-    versions = _versions(spark, progress_dir)
-    if versions:
-        last = spark.read.parquet(versions[-1]).first().lsn
+    from ..sources import versions
+
+    previous = versions.read_latest(spark, progress_root)
+    last = previous.first().lsn if previous is not None else None
     todo = captured if last is None else captured.where(F.col("lsn") > F.lit(last))
     records = change_records(todo, include)
-    mark = records.agg(F.max("lsn").alias("lsn")).first().lsn
+    mark = todo.agg(F.max("lsn").alias("lsn")).first().lsn
     if mark is None:
         return last
     records.write.mode("append").parquet(topic_dir)
-    spark.createDataFrame([(int(mark),)], "lsn bigint").write.parquet(
-        os.path.join(progress_dir, f"v{len(versions) + 1:010d}")
-    )
+    versions.write_next(spark.createDataFrame([(int(mark),)], "lsn bigint"), progress_root)
     return int(mark)
-
-
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted version folders (``v0000000001`` ...) under ``folder``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    names = sorted(
-        st.getPath().getName() for st in fs.listStatus(path) if st.getPath().getName().startswith("v")
-    )
-    return [os.path.join(folder, n) for n in names]
