@@ -168,7 +168,6 @@ def apply_requests(
     creates = number_rows(
         checked.where((F.col("method") == "POST") & F.col("error").isNull()), "request_id", high_water, out="new_id"
     )
-    creates = _cut(creates)
     created = creates.select(
         F.col("new_id").alias("id"),
         "name",
@@ -189,6 +188,7 @@ def apply_requests(
     )
     life = _cut(universe.join(first_delete, "id", "left"))
     universe = life.drop("delete_rid")
+    created = universe.where(F.col("create_rid") != F.lit(BEFORE_ALL))
 
     targeted = checked.where(F.col("method") != "POST").join(
         life.select(F.col("id").alias("tenant_id"), "create_rid", "delete_rid"), "tenant_id", "left"
@@ -284,7 +284,7 @@ def apply_requests(
     )
     feed = inserted.unionByName(changed).unionByName(tombstones)
 
-    new_high_water = creates.agg(
+    new_high_water = created.agg(
         (F.lit(high_water) + F.count("*")).cast("long").alias("high_water")
     )
     return WriteResult(new_table, feed, rejects, high_water, new_high_water)
