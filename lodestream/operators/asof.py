@@ -45,19 +45,24 @@ def hot_key_widths(
     keys can qualify, so the result is small by construction.
     """
     sample = stream.select(key).sample(fraction=fraction, seed=17)
-    total = sample.count()
-    if total == 0:
-        return {}
     limit = int(1 / share) + 1
+    # One pass: per-key counts plus the grand total (grouping id 1); the total
+    # is the largest count, so it is always among the rows kept.
     rows = (
-        sample.groupBy(key).count().where(F.col("count") >= F.lit(share * total))
-        .orderBy(F.col("count").desc()).limit(limit).collect()
+        sample.rollup(key)
+        .agg(F.count("*").alias("count"), F.grouping_id().alias("_g"))
+        .orderBy(F.col("count").desc())
+        .limit(limit + 1)
+        .collect()
     )
+    total = next((r["count"] for r in rows if r["_g"] == 1), 0)
+    if total == 0:
+        return {}
     base = bucket_seconds * 1_000_000
     return {
         int(r[key]): max(MIN_BUCKET_MICROS, int(base * share * total / r["count"]))
         for r in rows
-        if r[key] is not None
+        if r["_g"] == 0 and r[key] is not None and r["count"] >= share * total
     }
 
 
