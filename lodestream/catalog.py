@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .functions import protobuf as pb
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
-from .plans import incremental, publish
+from .plans import audits, incremental, publish
 from .functions.text import is_blank
 from .session import scratch_path
 from .sources.topics import read_table, table_path
@@ -374,3 +374,23 @@ def enrich_customers_incremental(spark: SparkSession, folder: str, cut: str = "2
         spark.read.parquet(state_path), at, changes.where(F.col("timestamp") > at), later_customers
     )
     return E.flat(resumed)
+
+
+# --- reports -------------------------------------------------------------------------
+
+
+def tenant_change_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """For each tenant change, when a customer record first saw it."""
+    images = E.tenant_images(read_table(spark, folder, "tenant_changes"))
+    return audits.tenant_change_lag(images, E.customers_keyed(decoded_customers(spark, folder)))
+
+
+def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters checked against the final tenant lookup."""
+    lookup = cdc.tenant_lookup(read_table(spark, folder, "tenant_changes"))
+    return audits.dead_letter_replay(_enrichment(spark, folder), lookup)
+
+
+def enrichment_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and day: enriched records, dead letters, distinct customers."""
+    return audits.daily_stats(_enrichment(spark, folder))

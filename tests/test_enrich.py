@@ -49,3 +49,43 @@ def test_stream_table_left_join_matches_model(spark, sf001, expected):
         else:
             assert r.tenant_id is None and r.tenant_name is None
         assert r.join_key == e["key_tenant_id"]
+
+
+def test_tenant_change_lag_matches_model(spark, sf001):
+    images = model.tenant_images(sf001)
+    rows = model.enrich(sf001)
+    import pyarrow.parquet as pq
+
+    cust = []
+    for r in pq.read_table(f"{sf001}/customer_records.parquet").to_pylist():
+        if r["value"] is not None and (r["partition"], r["offset"]) in rows:
+            cust.append(((model.micros(r["timestamp"]), 1, r["partition"], r["offset"]), rows[(r["partition"], r["offset"])]["key_tenant_id"]))
+    events = [((im["ts"], 0, im["partition"], im["offset"]), im["id"], "t") for im in images]
+    events += [(pos, k, "c") for pos, k in cust]
+    events.sort(key=lambda e: e[0])
+    current, seen = {}, {}
+    for pos, k, kind in events:
+        if kind == "t":
+            current[k] = (pos[2], pos[3])
+            seen[(pos[2], pos[3])] = None
+        elif k in current and seen[current[k]] is None:
+            seen[current[k]] = pos[0]
+    got = {(r.partition, r.offset): r.first_seen_at for r in catalog.tenant_change_lag(spark, sf001).collect()}
+    assert set(got) == set(seen)
+    for k, v in seen.items():
+        g = got[k]
+        assert (None if g is None else model.micros(g)) == v, k
+
+
+def test_daily_stats_totals(spark, sf001, expected):
+    rows = catalog.enrichment_daily_stats(spark, sf001).collect()
+    assert sum(r.enriched for r in rows) == sum(1 for e in expected.values() if e["topic"] == "customers-enriched")
+    assert sum(r.dead_letters for r in rows) == sum(1 for e in expected.values() if e["topic"] != "customers-enriched")
+
+
+def test_dead_letter_replay(spark, sf001, expected):
+    final = model.lookup(sf001)
+    for r in catalog.dead_letter_replay(spark, sf001).collect():
+        im = final.get(r.key_tenant_id)
+        assert r.final_tenant_name == (im["name"] if im else None)
+        assert r.would_enrich == (im is not None and not model.is_blank(im["name"]))
