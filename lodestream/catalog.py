@@ -157,8 +157,12 @@ def enriched_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def protobuf_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers topic decoded into typed key and value columns."""
-    decoded = decoded_customers(spark, folder)
+    """The customers topic decoded into typed key and value columns.
+
+    Stops on a null key, a bad frame, an unregistered schema or an unparsable
+    message (``customer_topic_quarantine`` lists such records instead).
+    """
+    decoded = entities.require_routable(decoded_customers(spark, folder))
     return decoded.select(
         "partition", "offset", "key_schema_id", "key_scope", "key_entity_id", "key_tenant_id",
         "value_schema_id", "customer_id", "customer_name",
