@@ -32,18 +32,29 @@ HOT_KEY_SHARE = 0.01
 # Fraction of stream rows sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.02
 MIN_BUCKET_MICROS = 1_000_000
+# Below this many stream rows no (key, bucket) group can be large enough to
+# need splitting, so hot keys are not searched for.
+HOT_KEY_MIN_ROWS = 5_000_000
 
 
 def hot_key_widths(
-    stream: DataFrame, key: str, bucket_seconds: int, share: float = HOT_KEY_SHARE, fraction: float = HOT_KEY_SAMPLE
+    stream: DataFrame,
+    key: str,
+    bucket_seconds: int,
+    share: float = HOT_KEY_SHARE,
+    fraction: float = HOT_KEY_SAMPLE,
+    min_rows: int = HOT_KEY_MIN_ROWS,
 ) -> dict[int, int]:
     """Bucket widths (microseconds) for keys that hold a large share of rows.
 
     A sample of the key column is counted; a key with share ``s >= share``
     gets width ``bucket * share / s``, so each of its buckets holds about as
     many rows as a bucket of a key at the threshold. At most ``1 / share``
-    keys can qualify, so the result is small by construction.
+    keys can qualify, so the result is small by construction. Streams with
+    fewer than ``min_rows`` rows are not sampled (pass 0 to always sample).
     """
+    if min_rows and stream.count() < min_rows:
+        return {}
     sample = stream.select(key).sample(fraction=fraction, seed=17)
     limit = int(1 / share) + 1
     # One pass: per-key counts plus the grand total (grouping id 1); the total

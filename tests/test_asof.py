@@ -50,7 +50,7 @@ def test_hot_keys_get_finer_buckets(spark):
 
     rows = [(2 if i % 3 == 0 else i, i) for i in range(30_000)]  # key 2 holds a third
     df = spark.createDataFrame(rows, "k long, i long")
-    widths = hot_key_widths(df, "k", 3600, share=0.01, fraction=0.2)
+    widths = hot_key_widths(df, "k", 3600, share=0.01, fraction=0.2, min_rows=0)
     assert list(widths) == [2]
     assert widths[2] < 3600 * 1_000_000 * 0.05
 
@@ -70,3 +70,15 @@ def test_asof_join_same_with_and_without_split(spark, sf001):
         return sorted(tuple(r) for r in j.select("partition", "offset", "image.id", "image.name").collect())
 
     assert run(True, 3600) == run(False, 86400 * 365)
+
+
+def test_forced_hot_key_split_matches(spark, sf001, monkeypatch):
+    from lodestream import catalog
+    from lodestream.operators import asof
+
+    monkeypatch.setattr(asof, "HOT_KEY_MIN_ROWS", 0)
+    monkeypatch.setattr(asof.hot_key_widths, "__defaults__", (asof.HOT_KEY_SHARE, asof.HOT_KEY_SAMPLE, 0))
+    split = sorted(tuple(r) for r in catalog.enrich_customers(spark, sf001).collect())
+    monkeypatch.undo()
+    plain = sorted(tuple(r) for r in catalog.enrich_customers(spark, sf001).collect())
+    assert split == plain
