@@ -24,8 +24,15 @@ from .session import scratch_path
 from .sources.topics import read_table, table_path
 
 
+_REGISTRIES: dict[tuple[str, str], dict[int, pb.RegisteredSchema]] = {}
+
+
 def _registry(spark: SparkSession, folder: str) -> dict[int, pb.RegisteredSchema]:
-    return pb.load_registry(read_table(spark, folder, "topic_schemas"))
+    """The registered schemas of ``folder``, read once per session."""
+    memo = (spark.sparkContext.applicationId, os.path.abspath(table_path(folder, "topic_schemas")))
+    if memo not in _REGISTRIES:
+        _REGISTRIES[memo] = pb.load_registry(read_table(spark, folder, "topic_schemas"))
+    return _REGISTRIES[memo]
 
 
 _STAGED: dict[tuple[str, str, float, int], str] = {}
