@@ -44,12 +44,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not _is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         root = tempfile.mkdtemp(prefix="lodestream-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark)
@@ -63,12 +70,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Python steps (Protobuf decoding, streaming state functions) run in worker
-    processes that import ``lodestream``. Deployments usually install it on
-    every node; otherwise it is zipped once and added with ``addPyFile``.
+    processes that import ``lodestream``. On a cluster the package is
+    installed on every node (or passed with ``--py-files``); in local mode it
+    is zipped once and added with ``addPyFile`` so that workers started from
+    any folder can import it.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _is_local(spark):
         return
     import zipfile
 
