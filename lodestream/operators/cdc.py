@@ -58,7 +58,7 @@ def kept_images(changes: DataFrame) -> DataFrame:
     )
 
 
-def _position(df: DataFrame) -> Column:
+def _position() -> Column:
     return F.struct(F.unix_micros("timestamp").alias("ts"), F.col("partition"), F.col("offset"))
 
 
@@ -75,7 +75,7 @@ def latest_by_key(images: DataFrame, key: str = "tenant_id") -> DataFrame:
         F.col("partition").alias("last_partition"),
         F.col("offset").alias("last_offset"),
     )
-    last = images.groupBy(key).agg(F.max_by(payload, _position(images)).alias("_last"))
+    last = images.groupBy(key).agg(F.max_by(payload, _position()).alias("_last"))
     return last.select(key, "_last.*")
 
 
@@ -112,7 +112,7 @@ def versions(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     ordered = carry_forward(
         images,
         keys=["tenant_id"],
-        order=_position(images),
+        order=_position(),
         bucket=time_bucket(F.col("timestamp"), bucket_seconds),
         value=F.col("timestamp"),
         out="valid_to",

@@ -9,7 +9,6 @@ import json
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from lodestream.functions.protobuf import RegisteredSchema
 from lodestream.plans import enrich as E
