@@ -97,6 +97,70 @@ FROM (SELECT DISTINCT request_id, tenant_id FROM tenant_requests
 LEFT JOIN tenant_rows t ON t.id = r.tenant_id
 """
 
+# Requests once per request_id, validated: JSON object body (null counts as
+# {}), then the name: required (not for PATCH), not null, not boolean, array
+# or object; trimmed of whitespace (U+0009-000D, U+001C-001F, U+0020, U+0085,
+# U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000); not
+# empty, at most 255 characters, no U+0000.
+_VALIDATED = r"""
+WITH r AS (
+  SELECT * FROM tenant_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY request_id) = 1),
+b AS (
+  SELECT *, json_valid(coalesce(body, '{}')) AS ok,
+         CASE WHEN json_valid(coalesce(body, '{}')) THEN coalesce(body, '{}') END AS doc
+  FROM r WHERE method IN ('POST', 'PUT', 'PATCH')),
+o AS (
+  SELECT *, json_type(doc) AS top, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS obj FROM b),
+t AS (
+  SELECT *, json_type(obj, '$.name') AS kind, json_extract_string(obj, '$.name') AS raw FROM o),
+c AS (
+  SELECT *, regexp_replace(raw,
+    '^[\x{09}-\x{0D}\x{1C}-\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\x{09}-\x{0D}\x{1C}-\x{1F}\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+    '', 'g') AS cleaned
+  FROM t),
+v AS (
+  SELECT request_id, method, tenant_id, received_at, kind, cleaned,
+    CASE WHEN NOT ok THEN 'parse_error'
+         WHEN top <> 'OBJECT' THEN 'invalid'
+         WHEN kind IS NULL THEN CASE WHEN method = 'PATCH' THEN NULL ELSE 'required' END
+         WHEN kind = 'NULL' THEN 'null'
+         WHEN kind IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN 'invalid'
+         WHEN cleaned = '' THEN 'blank'
+         WHEN length(cleaned) > 255 THEN 'max_length'
+         WHEN strpos(cleaned, chr(0)) > 0 THEN 'null_characters_not_allowed'
+    END AS error
+  FROM c)
+"""
+
+VALIDATE_ROWS_SQL = _VALIDATED + """
+SELECT request_id, method, tenant_id,
+       CASE WHEN error IS NULL AND kind IS NOT NULL THEN cleaned END AS name, error
+FROM v
+"""
+
+TABLE_INSERT_SQL = _VALIDATED + """
+SELECT id, name, created_at FROM tenant_rows
+UNION ALL
+SELECT (SELECT max(id) FROM tenant_rows) + row_number() OVER (ORDER BY request_id), cleaned, received_at
+FROM v WHERE method = 'POST' AND error IS NULL
+"""
+
+TABLE_UPDATE_SQL = _VALIDATED + """
+SELECT t.id, coalesce(u.name, t.name) AS name, t.created_at
+FROM tenant_rows t
+LEFT JOIN (
+  SELECT tenant_id, arg_max(cleaned, request_id) AS name FROM v
+  WHERE method IN ('PUT', 'PATCH') AND error IS NULL AND kind IS NOT NULL
+    AND tenant_id IN (SELECT id FROM tenant_rows)
+  GROUP BY tenant_id) u ON u.tenant_id = t.id
+"""
+
+TABLE_DELETE_SQL = """
+SELECT id, name, created_at FROM tenant_rows
+WHERE id NOT IN (SELECT tenant_id FROM tenant_requests WHERE method = 'DELETE' AND tenant_id IS NOT NULL)
+"""
+
 ORACLES: dict[str, str] = {
     "cdc_drop_empty": CDC_DROP_EMPTY_SQL,
     "cdc_row_image": CDC_ROW_IMAGE_SQL,
@@ -110,4 +174,8 @@ ORACLES: dict[str, str] = {
     "cdc_snapshot": CDC_SNAPSHOT_SQL,
     "blank_name_filter": BLANK_NAME_FILTER_SQL,
     "table_lookup": TABLE_LOOKUP_SQL,
+    "validate_rows": VALIDATE_ROWS_SQL,
+    "table_insert": TABLE_INSERT_SQL,
+    "table_update": TABLE_UPDATE_SQL,
+    "table_delete": TABLE_DELETE_SQL,
 }
