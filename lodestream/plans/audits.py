@@ -77,7 +77,8 @@ def dead_letter_replay(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def daily_stats(enriched: DataFrame) -> DataFrame:
     """Per requested tenant and UTC day: enriched, dead-lettered, distinct customers."""
-    day = F.to_date(F.col("timestamp"))
+    # The UTC calendar day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
     return (
         enriched.groupBy(F.col("key_tenant_id").alias("tenant_id"), day.alias("day"))
         .agg(

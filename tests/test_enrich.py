@@ -89,3 +89,13 @@ def test_dead_letter_replay(spark, sf001, expected):
         im = final.get(r.key_tenant_id)
         assert r.final_tenant_name == (im["name"] if im else None)
         assert r.would_enrich == (im is not None and not model.is_blank(im["name"]))
+
+
+def test_daily_stats_use_utc_days(spark, sf001):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = sorted(tuple(r) for r in catalog.enrichment_daily_stats(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == sorted(tuple(r) for r in catalog.enrichment_daily_stats(spark, sf001).collect())
