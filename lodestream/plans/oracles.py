@@ -161,6 +161,101 @@ SELECT id, name, created_at FROM tenant_rows
 WHERE id NOT IN (SELECT tenant_id FROM tenant_requests WHERE method = 'DELETE' AND tenant_id IS NOT NULL)
 """
 
+TENANT_LOOKUP_MERGE_SQL = TENANT_LOOKUP_BUILD_SQL
+
+CDC_JSON_DECODE_SQL = """
+WITH d AS (
+  SELECT "partition", "offset", value IS NULL AS tombstone,
+         CASE WHEN value IS NOT NULL THEN CAST(decode(value) AS JSON) END AS v
+  FROM tenant_changes),
+k AS (
+  SELECT *, coalesce(json_type(v, '$.before') = 'OBJECT', false) AS has_before,
+            coalesce(json_type(v, '$.after') = 'OBJECT', false) AS has_after
+  FROM d)
+SELECT "partition", "offset", tombstone, json_extract_string(v, '$.op') AS op,
+  has_before,
+  CASE WHEN has_before AND json_type(v, '$.before.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+       THEN TRY_CAST(json_extract_string(v, '$.before.id') AS BIGINT) END AS before_id,
+  CASE WHEN has_before AND json_type(v, '$.before.name') = 'VARCHAR' THEN json_extract_string(v, '$.before.name') END AS before_name,
+  CASE WHEN has_before THEN TRY_CAST(json_extract_string(v, '$.before.created_at') AS TIMESTAMPTZ) END AS before_created_at,
+  has_after,
+  CASE WHEN has_after AND json_type(v, '$.after.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+       THEN TRY_CAST(json_extract_string(v, '$.after.id') AS BIGINT) END AS after_id,
+  CASE WHEN has_after AND json_type(v, '$.after.name') = 'VARCHAR' THEN json_extract_string(v, '$.after.name') END AS after_name,
+  CASE WHEN has_after THEN TRY_CAST(json_extract_string(v, '$.after.created_at') AS TIMESTAMPTZ) END AS after_created_at
+FROM k
+"""
+
+# Requests applied in request_id order. Accepted creates take ids after the
+# largest existing id; a row lives from its creation until its first delete
+# after that; updates and deletes need a living row at their position.
+_APPLIED = _VALIDATED + """
+, created AS (
+  SELECT (SELECT max(id) FROM tenant_rows) + row_number() OVER (ORDER BY request_id) AS id,
+         cleaned AS name, received_at AS created_at, request_id AS create_rid
+  FROM v WHERE method = 'POST' AND error IS NULL),
+universe AS (
+  SELECT id, name, created_at, CAST(-9223372036854775808 AS BIGINT) AS create_rid FROM tenant_rows
+  UNION ALL SELECT id, name, created_at, create_rid FROM created),
+dels AS (
+  SELECT u.id, min(r.request_id) AS delete_rid
+  FROM r JOIN universe u ON r.tenant_id = u.id AND r.request_id > u.create_rid
+  WHERE r.method = 'DELETE' GROUP BY u.id),
+life AS (SELECT u.*, d.delete_rid FROM universe u LEFT JOIN dels d ON d.id = u.id),
+updates AS (
+  SELECT v.request_id, v.method, v.tenant_id, v.kind, v.cleaned
+  FROM v JOIN life l ON v.tenant_id = l.id AND v.request_id > l.create_rid
+       AND (l.delete_rid IS NULL OR v.request_id < l.delete_rid)
+  WHERE v.method IN ('PUT', 'PATCH') AND v.error IS NULL)
+"""
+
+TENANT_TABLE_APPLY_REQUESTS_SQL = _APPLIED + """
+SELECT l.id, coalesce(n.name, l.name) AS name, l.created_at
+FROM life l
+LEFT JOIN (SELECT tenant_id, arg_max(cleaned, request_id) AS name FROM updates
+           WHERE kind IS NOT NULL GROUP BY tenant_id) n ON n.tenant_id = l.id
+WHERE l.delete_rid IS NULL
+"""
+
+REQUEST_REJECTS_SQL = _APPLIED + """
+SELECT request_id, method, tenant_id, body, error FROM (
+  SELECT v.request_id, v.method, v.tenant_id, r.body, v.error
+  FROM v JOIN r USING (request_id) WHERE v.method = 'POST'
+  UNION ALL
+  SELECT v.request_id, v.method, v.tenant_id, r.body,
+         CASE WHEN l.id IS NULL OR v.request_id <= l.create_rid
+                   OR (l.delete_rid IS NOT NULL AND v.request_id >= l.delete_rid) THEN 'not_found'
+              ELSE v.error END
+  FROM v JOIN r USING (request_id) LEFT JOIN life l ON v.tenant_id = l.id
+  WHERE v.method IN ('PUT', 'PATCH')
+  UNION ALL
+  SELECT r.request_id, r.method, r.tenant_id, r.body, 'not_found'
+  FROM r LEFT JOIN life l ON r.tenant_id = l.id
+  WHERE r.method = 'DELETE' AND (l.delete_rid IS NULL OR r.request_id <> l.delete_rid)
+) WHERE error IS NOT NULL
+"""
+
+CDC_CHANGE_FEED_SQL = _APPLIED + """
+, names AS (
+  SELECT id, create_rid AS rid, name FROM universe
+  UNION ALL SELECT tenant_id, request_id, cleaned FROM updates WHERE kind IS NOT NULL),
+writes AS (
+  SELECT tenant_id AS id, request_id AS rid, method, CASE WHEN kind IS NOT NULL THEN cleaned END AS own
+  FROM updates
+  UNION ALL SELECT id, delete_rid, 'DELETE', NULL FROM life WHERE delete_rid IS NOT NULL),
+prior AS (
+  SELECT w.*, (SELECT arg_max(n.name, n.rid) FROM names n WHERE n.id = w.id AND n.rid < w.rid) AS before_name
+  FROM writes w)
+SELECT create_rid AS request_id, 0 AS sub, 'c' AS op, id AS key_id, NULL AS before_name, name AS after_name
+FROM created
+UNION ALL
+SELECT rid, 0, CASE WHEN method = 'DELETE' THEN 'd' ELSE 'u' END, id, before_name,
+       CASE WHEN method = 'DELETE' THEN NULL ELSE coalesce(own, before_name) END
+FROM prior
+UNION ALL
+SELECT rid, 1, NULL, id, NULL, NULL FROM prior WHERE method = 'DELETE'
+"""
+
 ORACLES: dict[str, str] = {
     "cdc_drop_empty": CDC_DROP_EMPTY_SQL,
     "cdc_row_image": CDC_ROW_IMAGE_SQL,
@@ -178,4 +273,9 @@ ORACLES: dict[str, str] = {
     "table_insert": TABLE_INSERT_SQL,
     "table_update": TABLE_UPDATE_SQL,
     "table_delete": TABLE_DELETE_SQL,
+    "tenant_lookup_merge": TENANT_LOOKUP_MERGE_SQL,
+    "cdc_json_decode": CDC_JSON_DECODE_SQL,
+    "tenant_table_apply_requests": TENANT_TABLE_APPLY_REQUESTS_SQL,
+    "request_rejects": REQUEST_REJECTS_SQL,
+    "cdc_change_feed": CDC_CHANGE_FEED_SQL,
 }
