@@ -167,3 +167,37 @@ def start_change_publish(captured_stream: DataFrame, out: str, checkpoint: str,
     """
     records = publish.change_records(captured_stream)
     return _start(records.writeStream.format("parquet").option("path", out), checkpoint, available_now)
+
+
+def kafka_writer(registry: dict[int, RegisteredSchema], bootstrap_servers: str):
+    """A ``foreachBatch`` function that produces both output topics to Kafka.
+
+    Each routed row becomes one Kafka record with its topic, framed key and
+    value; one write serves both topics. Needs Spark's Kafka package. Kafka
+    delivery from ``foreachBatch`` is at least once: a replayed batch is
+    produced again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch_enrich.with_encoded(batch, registry)
+            .select("topic", "key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .save()
+        )
+
+    return write
+
+
+def start_enrichment_kafka(
+    tenant_stream: DataFrame,
+    customer_stream: DataFrame,
+    registry: dict[int, RegisteredSchema],
+    bootstrap_servers: str,
+    checkpoint: str,
+) -> StreamingQuery:
+    """Live enrichment from Kafka topics to Kafka topics."""
+    rows = enrich_stream(tenant_stream, customer_stream, registry)
+    writer = rows.writeStream.outputMode("append").foreachBatch(kafka_writer(registry, bootstrap_servers))
+    return _start(writer, checkpoint, available_now=False)
