@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.envelope import decode_envelopes
-from ..functions.ordering import time_bucket
-from .asof import DEFAULT_BUCKET_SECONDS, carry_forward
+from .asof import DEFAULT_BUCKET_SECONDS, carry_forward, hot_key_widths, keyed_time_bucket
 
 
 def drop_empty(decoded: DataFrame) -> DataFrame:
@@ -107,13 +106,15 @@ def versions(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     ``valid_from`` is the record's timestamp; ``valid_to`` the timestamp of the
     next kept record of the same key in ``(timestamp, partition, offset)``
     order, null for the last. The next record is found with the bucketed
-    backward fill, so a key with many versions is still split across tasks.
+    backward fill (hot keys get finer buckets), so a key with many versions
+    is still split across tasks.
     """
+    widths = hot_key_widths(images, "tenant_id", bucket_seconds)
     ordered = carry_forward(
         images,
         keys=["tenant_id"],
         order=_position(),
-        bucket=time_bucket(F.col("timestamp"), bucket_seconds),
+        bucket=keyed_time_bucket(F.col("tenant_id"), F.col("timestamp"), bucket_seconds, widths),
         value=F.col("timestamp"),
         out="valid_to",
         strict=True,
