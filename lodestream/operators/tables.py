@@ -17,6 +17,7 @@ with many writes is still split across tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -128,13 +129,25 @@ def number_rows(df: DataFrame, order: str, start: int, out: str = "row_number",
 
 @dataclass
 class WriteResult:
-    """Outputs of one application of write requests."""
+    """Outputs of one application of write requests.
+
+    ``feed`` is built on first use: it reads the classified requests twice,
+    so building it cuts their lineage first, which jobs that only need the
+    table or the rejects do not pay for.
+    """
 
     table: DataFrame
-    feed: DataFrame
     rejects: DataFrame
     high_water: int
     new_high_water: DataFrame
+    build_feed: Callable[[], DataFrame]
+    _feed: DataFrame | None = None
+
+    @property
+    def feed(self) -> DataFrame:
+        if self._feed is None:
+            self._feed = self.build_feed()
+        return self._feed
 
 
 def _image(id_: Column, name: Column, created_at: Column) -> Column:
@@ -206,20 +219,37 @@ def apply_requests(
         .otherwise(F.col("error")),
     ).withColumn("name", F.when(~is_delete, F.col("name"))).drop("create_rid", "delete_rid")
 
-    targeted = _cut(targeted)
     posts = checked.where(F.col("method") == "POST")
-    decided = posts.unionByName(targeted)
-    rejects = decided.where(F.col("error").isNotNull()).select("request_id", "method", "tenant_id", "body", "error")
-
-    updates = targeted.where(~is_delete & F.col("error").isNull())
-    renames = updates.where(F.col("name").isNotNull())
-    last_name = renames.groupBy(F.col("tenant_id").alias("id")).agg(F.max_by("name", "request_id").alias("_new"))
+    rejects = (
+        posts.unionByName(targeted)
+        .where(F.col("error").isNotNull())
+        .select("request_id", "method", "tenant_id", "body", "error")
+    )
+    last_name = (
+        targeted.where(~is_delete & F.col("error").isNull() & F.col("name").isNotNull())
+        .groupBy(F.col("tenant_id").alias("id"))
+        .agg(F.max_by("name", "request_id").alias("_new"))
+    )
     new_table = (
         life.where(F.col("delete_rid").isNull())
         .join(last_name, "id", "left")
         .select("id", F.coalesce(F.col("_new"), F.col("name")).alias("name"), "created_at")
     )
+    new_high_water = created.agg(
+        (F.lit(high_water) + F.count("*")).cast("long").alias("high_water")
+    )
 
+    def build_feed() -> DataFrame:
+        return _change_feed(_cut(targeted), universe, created, request_bucket)
+
+    return WriteResult(new_table, rejects, high_water, new_high_water, build_feed)
+
+
+def _change_feed(targeted: DataFrame, universe: DataFrame, created: DataFrame, request_bucket: int) -> DataFrame:
+    """Change events of the accepted writes, with before and after images."""
+    is_delete = F.col("method") == "DELETE"
+    updates = targeted.where(~is_delete & F.col("error").isNull())
+    renames = updates.where(F.col("name").isNotNull())
     # Name history: the base or created name, then every accepted rename.
     name_events = universe.select(
         "id", F.col("create_rid").alias("rid"), "name", "created_at", F.lit("set").alias("_kind"), F.lit(None).cast("string").alias("method"),
@@ -282,12 +312,7 @@ def apply_requests(
         null_image.alias("before"),
         _image(F.col("id"), F.col("name"), F.col("created_at")).alias("after"),
     )
-    feed = inserted.unionByName(changed).unionByName(tombstones)
-
-    new_high_water = created.agg(
-        (F.lit(high_water) + F.count("*")).cast("long").alias("high_water")
-    )
-    return WriteResult(new_table, feed, rejects, high_water, new_high_water)
+    return inserted.unionByName(changed).unionByName(tombstones)
 
 
 def flat_feed(feed: DataFrame) -> DataFrame:
