@@ -28,8 +28,7 @@ from ..functions.ordering import SIDE_STREAM, SIDE_TABLE
 from ..functions.protobuf import RegisteredSchema
 from ..operators.cdc import kept_images
 from ..operators.entities import decode_customers, rekey_by_tenant, require_routable
-from ..operators.routing import route_topic
-from ..schemas import OUTPUT_KEY_SCOPE
+from ..plans.enrich import route
 from ..session import ship_package
 
 UNION_SCHEMA = T.StructType(
@@ -189,25 +188,4 @@ def enrich_stream(
 ) -> DataFrame:
     """Routed enrichment rows from two streaming topic DataFrames."""
     joined = as_of_join_stream(tenant_changes, decode_customers(customer_records, registry))
-    with_tenant = joined.select(
-        "*",
-        F.when(F.col("matched"), F.col("image.id")).otherwise(F.lit(0).cast("long")).alias("tenant_id"),
-        F.when(F.col("matched"), F.col("image.name")).otherwise(F.lit("")).alias("tenant_name"),
-    )
-    routed = route_topic(with_tenant)
-    return routed.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "topic",
-        F.lit(OUTPUT_KEY_SCOPE).alias("key_scope"),
-        F.col("customer_id").alias("key_entity_id"),
-        "key_tenant_id",
-        "customer_id",
-        "customer_name",
-        "tenant_id",
-        "tenant_name",
-        "timestamp",
-        "matched",
-        "image",
-        "customer_payload",
-    )
+    return route(joined.drop("matched"))
