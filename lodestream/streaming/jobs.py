@@ -6,8 +6,8 @@ neither skipping nor repeating input. Output is exactly once:
 
 * file sinks commit each batch through their own metadata log;
 * ``foreachBatch`` sinks write each batch to a folder named after the batch
-  id with overwrite, so a batch replayed after a failure replaces its own
-  output instead of adding to it.
+  id; a batch replayed after a failure finds its committed folder (with its
+  ``_SUCCESS`` marker) and writes nothing again. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -34,6 +34,19 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet write to ``path`` has completed."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless an earlier attempt already committed it."""
+    if not committed(df.sparkSession, path):
+        df.write.mode("append").parquet(path)
+
+
 def ensure_folder(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet folder with ``schema`` when it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -66,7 +79,7 @@ def topic_writer(out_root: str, registry: dict[int, RegisteredSchema]):
         try:
             for topic in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC):
                 part = rows.where(F.col("topic") == topic).drop("topic")
-                part.write.mode("overwrite").parquet(os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}"))
+                write_once(part, os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}"))
         finally:
             rows.unpersist()
 
@@ -135,8 +148,8 @@ def start_lookup(tenant_stream: DataFrame, out: str, checkpoint: str, available_
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("tenant_id", "img.name", "img.created_at", "pos").write.mode("overwrite").parquet(
-            os.path.join(out, f"{BATCH_DIR}={batch_id}")
+        write_once(
+            batch.select("tenant_id", "img.name", "img.created_at", "pos"), os.path.join(out, f"{BATCH_DIR}={batch_id}")
         )
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write)

@@ -9,8 +9,8 @@ key), so one tenant with a third of the records does not end up in one task.
 
 State is the lookup table, one row per tenant id, written after each batch
 under ``<checkpoint>/lookup/batch_id=<id>``. A batch replayed after a failure
-reads the state written before it and overwrites its own outputs and state,
-so replays neither lose nor repeat records. Each batch reads and writes the
+reads the state written before it and skips any output or state it had
+already committed, so replays neither lose nor repeat records. Each batch reads and writes the
 whole lookup, so this suits streams whose batches are large compared with the
 number of tenants; the state-store job suits small, frequent batches.
 """
@@ -29,7 +29,7 @@ from ..operators.entities import decode_customers
 from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
-from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder
+from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, write_once
 
 LOOKUP_SCHEMA = (
     "tenant_id bigint, name string, created_at timestamp, last_op string, last_partition int, last_offset bigint"
@@ -74,13 +74,14 @@ def batch_writer(registry: dict[int, RegisteredSchema], out_root: str, state_roo
                 "key_tenant_id", "customer_id", "customer_name", "tenant_id", "tenant_name",
             ).persist()
             for topic in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC):
-                encoded.where(F.col("topic") == topic).drop("topic").write.mode("overwrite").parquet(
-                    os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}")
+                write_once(
+                    encoded.where(F.col("topic") == topic).drop("topic"),
+                    os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}"),
                 )
             encoded.unpersist()
             decoded.unpersist()
             new_state = merge_lookup(state, changes)
-            new_state.write.mode("overwrite").parquet(os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
+            write_once(new_state, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
         finally:
             rows.unpersist()
 

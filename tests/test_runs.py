@@ -93,3 +93,15 @@ def test_publish_resumes_after_last_lsn(spark, sf001):
     publish.publish_changes(spark, captured, f"{root}/topic", f"{root}/progress")
     got = sorted(map(tuple, spark.read.parquet(f"{root}/topic").collect()))
     assert got == sorted(map(tuple, catalog.tenant_change_publish(spark, sf001).collect()))
+
+
+def test_replayed_batch_writes_nothing_twice(spark, sf0001):
+    from lodestream.streaming import jobs
+
+    out = _tmp()
+    enriched = catalog._enrichment(spark, sf0001)
+    write = jobs.topic_writer(out, catalog._registry(spark, sf0001))
+    write(enriched, 3)
+    write(enriched, 3)  # the same batch again, as after a restart
+    total = sum(spark.read.parquet(os.path.join(out, t)).count() for t in ("customers-enriched", "customers-without-tenant"))
+    assert total == enriched.count()
