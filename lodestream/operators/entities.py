@@ -34,7 +34,9 @@ def spread(records: DataFrame) -> DataFrame:
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() >= cores:
         return records
-    return records.repartition(cores)
+    # Hash on the record position: balanced (positions are unique) and
+    # deterministic on retry without the sort a round-robin split needs.
+    return records.repartition(cores, "partition", "offset")
 
 
 def decode_customers(records: DataFrame, registry: dict[int, RegisteredSchema], topic: str = CUSTOMERS_TOPIC) -> DataFrame:
