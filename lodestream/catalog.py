@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import protobuf as pb
+from .functions.envelope import decode_envelopes
+from .functions.text import is_blank
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
 from .plans import audits, incremental, publish
-from .functions.text import is_blank
 from .session import scratch_path
 from .sources.topics import read_table, table_path
 
@@ -200,8 +201,6 @@ def customer_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_json_decode(spark: SparkSession, folder: str) -> DataFrame:
     """The tenants topic decoded into typed change-envelope columns."""
-    from .functions.envelope import decode_envelopes
-
     d = decode_envelopes(read_table(spark, folder, "tenant_changes").select("partition", "offset", "value"))
     return d.select(
         "partition", "offset", "tombstone", "op",
@@ -213,8 +212,7 @@ def cdc_json_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, folder: str) -> DataFrame:
-    from .functions.envelope import decode_envelopes
-
+    """Decoded tenant changes that carry a before or after image."""
     d = decode_envelopes(read_table(spark, folder, "tenant_changes").select("partition", "offset", "timestamp", "value"))
     return cdc.drop_empty(d)
 
