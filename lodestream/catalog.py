@@ -378,7 +378,11 @@ def enrich_customers_incremental(spark: SparkSession, folder: str, cut: str = "2
     changes = read_table(spark, folder, "tenant_changes")
     state_path = scratch_path(spark, "tenant-state")
     incremental.save_state(cdc.tenant_lookup(changes.where(F.col("timestamp") <= at)), state_path)
-    later_customers = decoded_customers(spark, folder).where(F.col("timestamp") > at)
+    # The resumed run decodes only the records after the cut.
+    later_records = read_table(spark, folder, "customer_records").where(F.col("timestamp") > at)
+    later_customers = entities.stage_decoded(
+        E.decode(later_records, _registry(spark, folder)), scratch_path(spark, "customers-after-cut")
+    )
     resumed = incremental.resume(
         spark.read.parquet(state_path), at, changes.where(F.col("timestamp") > at), later_customers
     )
