@@ -20,7 +20,7 @@ from .functions.envelope import decode_envelopes
 from .functions.text import is_blank
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
-from .plans import audits, incremental, publish
+from .plans import audits, incremental, publish, runs
 from .session import scratch_path
 from .sources.topics import read_table, table_path
 
@@ -257,11 +257,17 @@ def tenant_lookup_as_of(spark: SparkSession, folder: str, at: str = "2026-03-16T
 
 
 def tenant_lookup_merge(spark: SparkSession, folder: str, cut: str = "2026-03-16T00:00:00Z") -> DataFrame:
-    """The lookup built up to ``cut``, then upserted with the later changes."""
+    """The lookup built up to ``cut``, then upserted with the later changes.
+
+    Runs as two jobs over a versioned lookup folder: the first writes the
+    lookup of the changes up to the cut, the second reads that version, merges
+    the later changes and writes the next version, which is returned.
+    """
     changes = read_table(spark, folder, "tenant_changes")
     at = F.to_timestamp(F.lit(cut))
-    previous = cdc.tenant_lookup(changes.where(F.col("timestamp") <= at))
-    return cdc.merge_lookup(previous, changes.where(F.col("timestamp") > at))
+    root = scratch_path(spark, "tenant-lookup")
+    runs.build_lookup(changes.where(F.col("timestamp") <= at), root)
+    return spark.read.parquet(runs.merge_lookup(spark, changes.where(F.col("timestamp") > at), root))
 
 
 # --- tenant table writes ---------------------------------------------------------
