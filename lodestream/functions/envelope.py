@@ -75,11 +75,16 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
     keep = [c for c in records.columns if c not in ("key", value_col)]
     parsed = records.select(
         *keep,
+        F.col(value_col),
         F.col(value_col).isNull().alias("tombstone"),
         parse_once(F.try_parse_json(F.col(value_col).cast("string"))).alias("_v"),
     )
     v = F.col("_v")
-    top_kind = F.schema_of_variant(v)
+    # The value parsed as JSON, so its first non-blank character tells an
+    # object ("{") or a JSON null apart from other values, without walking
+    # the whole document as a schema would.
+    text = F.col(value_col).cast("string")
+    top_ok = text.rlike(r"\A[ \t\r\n]*(\{|null[ \t\r\n]*\z)")
     before_v = F.variant_get(v, "$.before", "variant")
     after_v = F.variant_get(v, "$.after", "variant")
 
@@ -91,7 +96,6 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
         _is_object(v, "$.before").alias("_b_obj"),
         _is_object(v, "$.after").alias("_a_obj"),
     )
-    top_ok = top_kind.startswith("OBJECT") | (top_kind == "VOID")
     checked = shaped.select(
         "*",
         (

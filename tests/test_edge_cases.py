@@ -234,3 +234,17 @@ def test_encoded_bytes(spark):
     )
     assert enc[1].key.hex() == "000000000500" + "0a09637573746f6d65727310031863"
     assert enc[1].value.hex() == "000000000600" + "0803120a437573746f6d65722033"
+
+
+def test_top_level_values(spark):
+    for bad in (b"[1, 2]", b"5", b'"text"'):
+        log = Log()
+        log.tenant(bad)
+        log.cust()
+        with pytest.raises(Exception, match="undecodable"):
+            log.run(spark)
+    log = Log()
+    log.tenant(b" null ")  # a JSON null carries no image and is skipped
+    log.tenant(b'\n {"before": null, "after": {"id": 1, "name": "A"}, "op": "c"}')
+    log.cust()
+    assert log.run(spark)[0][:3] == (OK, 1, "A")
