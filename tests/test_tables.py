@@ -94,3 +94,13 @@ def test_validation_cases(spark):
     got = {r.request_id: (r.name, r.error) for r in tables.validate(df).collect()}
     for i, (_, _, name, error) in enumerate(CASES):
         assert got[i] == (name, error), CASES[i]
+
+
+def test_number_rows_matches_global_rank(spark):
+    import random
+
+    rnd = random.Random(3)
+    keys = rnd.sample(range(10_000_000), 5000)
+    df = spark.createDataFrame([(k,) for k in keys], "rid long")
+    got = {r.rid: r.n for r in tables.number_rows(df, "rid", 100, out="n", buckets=7).collect()}
+    assert got == {k: 100 + i + 1 for i, k in enumerate(sorted(keys))}
