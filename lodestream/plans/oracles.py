@@ -27,7 +27,7 @@ typed AS (
          CASE WHEN json_type(im, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
               THEN TRY_CAST(json_extract_string(im, '$.id') AS BIGINT) END AS tenant_id,
          CASE WHEN json_type(im, '$.name') = 'VARCHAR' THEN json_extract_string(im, '$.name') END AS name,
-         TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) AS created_at
+         TRY_CAST(json_extract_string(im, '$.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS created_at
   FROM img)
 """
 
@@ -61,8 +61,9 @@ QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY "timestamp" DESC, "pa
 """
 
 TENANT_VERSIONS_SQL = _KEPT_IMAGES + """
-SELECT "partition", "offset", tenant_id, name, created_at, op, "timestamp" AS valid_from,
-       lead("timestamp") OVER (PARTITION BY tenant_id ORDER BY "timestamp", "partition", "offset") AS valid_to
+SELECT "partition", "offset", tenant_id, name, created_at, op, "timestamp" AT TIME ZONE 'UTC' AS valid_from,
+       lead("timestamp") OVER (PARTITION BY tenant_id ORDER BY "timestamp", "partition", "offset")
+         AT TIME ZONE 'UTC' AS valid_to
 FROM typed WHERE tenant_id IS NOT NULL
 """
 
@@ -77,7 +78,7 @@ SELECT lsn, 'pg_.' || schema_name || '.' || table_name AS raw_topic, 'tenants' A
 
 CDC_SNAPSHOT_SQL = """
 SELECT id AS key_id, 'r' AS op, false AS before_present, id AS after_id, name AS after_name,
-       created_at AS after_created_at
+       created_at AT TIME ZONE 'UTC' AS after_created_at
 FROM tenant_rows
 """
 
@@ -90,7 +91,7 @@ FROM tenant_rows
 """
 
 TABLE_LOOKUP_SQL = """
-SELECT r.request_id, r.tenant_id, t.name, t.created_at,
+SELECT r.request_id, r.tenant_id, t.name, t.created_at AT TIME ZONE 'UTC' AS created_at,
        CASE WHEN t.id IS NULL THEN 'Tenant not found' END AS error
 FROM (SELECT DISTINCT request_id, tenant_id FROM tenant_requests
       WHERE method = 'GET' AND tenant_id IS NOT NULL) r
@@ -140,14 +141,15 @@ FROM v
 """
 
 TABLE_INSERT_SQL = _VALIDATED + """
-SELECT id, name, created_at FROM tenant_rows
+SELECT id, name, created_at AT TIME ZONE 'UTC' AS created_at FROM tenant_rows
 UNION ALL
-SELECT (SELECT max(id) FROM tenant_rows) + row_number() OVER (ORDER BY request_id), cleaned, received_at
+SELECT (SELECT max(id) FROM tenant_rows) + row_number() OVER (ORDER BY request_id), cleaned,
+       received_at AT TIME ZONE 'UTC'
 FROM v WHERE method = 'POST' AND error IS NULL
 """
 
 TABLE_UPDATE_SQL = _VALIDATED + """
-SELECT t.id, coalesce(u.name, t.name) AS name, t.created_at
+SELECT t.id, coalesce(u.name, t.name) AS name, t.created_at AT TIME ZONE 'UTC' AS created_at
 FROM tenant_rows t
 LEFT JOIN (
   SELECT tenant_id, arg_max(cleaned, request_id) AS name FROM v
@@ -157,7 +159,7 @@ LEFT JOIN (
 """
 
 TABLE_DELETE_SQL = """
-SELECT id, name, created_at FROM tenant_rows
+SELECT id, name, created_at AT TIME ZONE 'UTC' AS created_at FROM tenant_rows
 WHERE id NOT IN (SELECT tenant_id FROM tenant_requests WHERE method = 'DELETE' AND tenant_id IS NOT NULL)
 """
 
@@ -177,12 +179,14 @@ SELECT "partition", "offset", tombstone, json_extract_string(v, '$.op') AS op,
   CASE WHEN has_before AND json_type(v, '$.before.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
        THEN TRY_CAST(json_extract_string(v, '$.before.id') AS BIGINT) END AS before_id,
   CASE WHEN has_before AND json_type(v, '$.before.name') = 'VARCHAR' THEN json_extract_string(v, '$.before.name') END AS before_name,
-  CASE WHEN has_before THEN TRY_CAST(json_extract_string(v, '$.before.created_at') AS TIMESTAMPTZ) END AS before_created_at,
+  CASE WHEN has_before THEN TRY_CAST(json_extract_string(v, '$.before.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+       END AS before_created_at,
   has_after,
   CASE WHEN has_after AND json_type(v, '$.after.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
        THEN TRY_CAST(json_extract_string(v, '$.after.id') AS BIGINT) END AS after_id,
   CASE WHEN has_after AND json_type(v, '$.after.name') = 'VARCHAR' THEN json_extract_string(v, '$.after.name') END AS after_name,
-  CASE WHEN has_after THEN TRY_CAST(json_extract_string(v, '$.after.created_at') AS TIMESTAMPTZ) END AS after_created_at
+  CASE WHEN has_after THEN TRY_CAST(json_extract_string(v, '$.after.created_at') AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+       END AS after_created_at
 FROM k
 """
 
@@ -210,7 +214,7 @@ updates AS (
 """
 
 TENANT_TABLE_APPLY_REQUESTS_SQL = _APPLIED + """
-SELECT l.id, coalesce(n.name, l.name) AS name, l.created_at
+SELECT l.id, coalesce(n.name, l.name) AS name, l.created_at AT TIME ZONE 'UTC' AS created_at
 FROM life l
 LEFT JOIN (SELECT tenant_id, arg_max(cleaned, request_id) AS name FROM updates
            WHERE kind IS NOT NULL GROUP BY tenant_id) n ON n.tenant_id = l.id
