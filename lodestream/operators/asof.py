@@ -93,8 +93,8 @@ def carry_forward(
     keys: Sequence[str],
     order: Column,
     bucket: Column,
-    value: Column,
-    out: str,
+    value: Column | dict[str, Column],
+    out: str | None = None,
     target: Column | None = None,
     strict: bool = False,
     reverse: bool = False,
@@ -105,14 +105,23 @@ def carry_forward(
     long that never decreases along ``order``. With ``strict`` the row's own
     value is excluded; with ``reverse`` the fill runs backwards (the next
     value instead of the previous one). Only rows where ``target`` holds are
-    returned (all rows by default).
+    returned (all rows by default). ``value`` may also be a mapping of output
+    names to columns: all of them are filled in the same pass, with one
+    shuffle of the input.
     """
+    values = dict(value) if isinstance(value, dict) else {out: value}
     keys = list(keys)
-    u = df.select("*", order.alias("_o"), bucket.alias("_b"), value.alias("_val"))
-    if target is not None:
-        u = u.withColumn("_tgt", target)
-    else:
-        u = u.withColumn("_tgt", F.lit(True))
+    vals = {name: f"_val{i}" for i, name in enumerate(values)}
+    u = df.select(
+        "*",
+        order.alias("_o"),
+        bucket.alias("_b"),
+        *[col.alias(vals[name]) for name, col in values.items()],
+        (target if target is not None else F.lit(True)).alias("_tgt"),
+    )
+    any_value = F.lit(False)
+    for v in vals.values():
+        any_value = any_value | F.col(v).isNotNull()
     # The bucket summaries below aggregate ``base`` so that they combine
     # map-side before their (small) shuffles; only the window moves whole rows.
     base = u
@@ -121,38 +130,40 @@ def carry_forward(
     o_sort = F.col("_o").desc() if reverse else F.col("_o").asc()
     end = -1 if strict else Window.currentRow
     w = Window.partitionBy(*keys, "_b").orderBy(o_sort).rowsBetween(Window.unboundedPreceding, end)
-    filled = u.where(F.col("_tgt") | F.col("_val").isNotNull()).withColumn(
-        "_in", F.last("_val", ignorenulls=True).over(w)
+    filled = u.where(F.col("_tgt") | any_value).select(
+        "*", *[F.last(v, ignorenulls=True).over(w).alias(f"_in{v}") for v in vals.values()]
     ).where(F.col("_tgt"))
 
-    # Last value of each (key, bucket) and the buckets that ask for a carry-in.
-    pick = F.min_by if reverse else F.max_by
+    # Last value of each (key, bucket) per column, and the buckets that ask
+    # for a carry-in.
+    extreme = F.min if reverse else F.max
     summary = (
-        base.where(F.col("_val").isNotNull())
+        base.where(any_value)
         .groupBy(*keys, "_b")
-        .agg(pick("_val", "_o").alias("_sv"))
+        .agg(*[extreme(F.when(F.col(v).isNotNull(), F.struct(F.col("_o"), F.col(v)))).alias(f"_s{v}") for v in vals.values()])
+        .select(*keys, "_b", *[F.col(f"_s{v}.{v}").alias(f"_s{v}") for v in vals.values()])
         .withColumn("_tag", F.lit(1))
     )
-    needed = (
-        base.where(F.col("_tgt"))
-        .groupBy(*keys, "_b")
-        .agg(F.lit(None).cast(summary.schema["_sv"].dataType).alias("_sv"))
-        .withColumn("_tag", F.lit(0))
-    )
+    needed = base.where(F.col("_tgt")).groupBy(*keys, "_b").agg(
+        *[F.lit(None).cast(summary.schema[f"_s{v}"].dataType).alias(f"_s{v}") for v in vals.values()]
+    ).withColumn("_tag", F.lit(0))
     b_sort = F.col("_b").desc() if reverse else F.col("_b").asc()
     wp = Window.partitionBy(*keys).orderBy(b_sort, F.col("_tag").asc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     carry = (
         needed.unionByName(summary)
-        .withColumn("_carry", F.last("_sv", ignorenulls=True).over(wp))
+        .select("*", *[F.last(f"_s{v}", ignorenulls=True).over(wp).alias(f"_c{v}") for v in vals.values()])
         .where(F.col("_tag") == 0)
-        .select(*keys, "_b", "_carry")
+        .select(*keys, "_b", *[f"_c{v}" for v in vals.values()])
     )
     result = filled.join(carry, on=[*keys, "_b"], how="left")
-    return result.withColumn(out, F.coalesce(F.col("_in"), F.col("_carry"))).drop(
-        "_o", "_b", "_val", "_tgt", "_in", "_carry"
+    result = result.select(
+        "*", *[F.coalesce(F.col(f"_in{v}"), F.col(f"_c{v}")).alias(name) for name, v in vals.items()]
     )
+    helpers = ["_o", "_b", "_tgt", *vals.values()]
+    helpers += [f"_in{v}" for v in vals.values()] + [f"_c{v}" for v in vals.values()]
+    return result.drop(*helpers)
 
 
 def asof_left_join(

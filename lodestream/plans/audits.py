@@ -19,8 +19,8 @@ def tenant_change_lag(
     For each change, ``first_seen_at`` is the timestamp of the first customer
     record of that tenant after it in merge order and before the tenant's next
     change; null when no customer saw this version. ``lag_seconds`` is the
-    difference. Computed with two backward fills (next customer, next change)
-    over the union of both sides, split by (tenant, time bucket).
+    difference. Both the next customer and the next change come from one
+    backward fill over the union of both sides, split by (tenant, time bucket).
     """
     widths = hot_key_widths(customers, "join_key", bucket_seconds)
     t = images.select(
@@ -34,16 +34,11 @@ def tenant_change_lag(
     u = t.unionByName(c, allowMissingColumns=True)
     order = merge_position(F.col("timestamp"), F.col("_side"), F.col("partition"), F.col("offset"))
     bucket = keyed_time_bucket(F.col("_key"), F.col("timestamp"), bucket_seconds, widths)
-    next_cust = carry_forward(
-        u, ["_key"], order, bucket, F.col("_cust_ts"), "_next_cust",
-        target=F.col("_side") == SIDE_TABLE, strict=True, reverse=True,
-    )
-    tables_only = next_cust.withColumn("_side2", F.lit(SIDE_TABLE))
+    # Next customer and next change after each change, in one backward pass.
     next_change = carry_forward(
-        tables_only, ["_key"],
-        merge_position(F.col("timestamp"), F.col("_side2"), F.col("partition"), F.col("offset")),
-        keyed_time_bucket(F.col("_key"), F.col("timestamp"), bucket_seconds, widths),
-        F.col("_change_ts"), "_next_change", strict=True, reverse=True,
+        u, ["_key"], order, bucket,
+        {"_next_cust": F.col("_cust_ts"), "_next_change": F.col("_change_ts")},
+        target=F.col("_side") == SIDE_TABLE, strict=True, reverse=True,
     )
     # A customer at the same timestamp as the next change sorts after it.
     seen = F.col("_next_cust").isNotNull() & (

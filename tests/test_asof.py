@@ -82,3 +82,22 @@ def test_forced_hot_key_split_matches(spark, sf001, monkeypatch):
     monkeypatch.undo()
     plain = sorted(tuple(r) for r in catalog.enrich_customers(spark, sf001).collect())
     assert split == plain
+
+
+def test_carry_forward_many_values_in_one_pass(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(2000):
+        k = 2 if rnd.random() < 0.4 else rnd.randint(0, 20)
+        a = rnd.randint(0, 9) if rnd.random() < 0.1 else None
+        b = rnd.randint(0, 9) if rnd.random() < 0.05 else None
+        rows.append((k, rnd.randint(0, 50_000) * 10_000 + i, a, b, i))
+    df = spark.createDataFrame(rows, "k long, o long, a long, b long, id long")
+    res = carry_forward(
+        df, ["k"], F.col("o"), F.floor(F.col("o") / 3_000_000).cast("long"),
+        {"fa": F.col("a"), "fb": F.col("b")}, strict=True, reverse=True,
+    )
+    got = {r.id: (r.fa, r.fb) for r in res.collect()}
+    ea = brute([(k, o, a, i) for k, o, a, b, i in rows], True, True)
+    eb = brute([(k, o, b, i) for k, o, a, b, i in rows], True, True)
+    assert got == {i: (ea[i], eb[i]) for i in ea}
