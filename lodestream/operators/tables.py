@@ -11,7 +11,8 @@ row is one interval: it exists from its creation (or from the start, for base
 rows) until its first accepted delete. Each request is then classified by a
 join against those intervals, the final name is a ``max_by`` per id, and the
 image just before each write comes from the bucketed forward fill, so a hot id
-with many writes is still split across tasks.
+with many writes is still split across tasks. Results reused by several
+outputs are written once under the checkpoint folder and read back.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.envelope import parse_once
 from ..functions.text import strip_space
-from ..session import checkpoint_root
+from ..session import scratch_path
 from .asof import carry_forward
 
 MAX_NAME_LENGTH = 255
@@ -39,15 +40,17 @@ BEFORE_ALL = -(2**63)
 DEFAULT_REQUEST_BUCKET = 1 << 16
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+def _cut(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
     The write job reuses the row lifetimes and the classified requests in
-    several outputs; cutting there keeps each output's plan small and makes
-    all outputs agree on the same generated ids.
+    several outputs; a written table cuts the lineage there (one computation,
+    and later readers prune its columns), keeps each output's plan small and
+    makes all outputs agree on the same generated ids.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -199,7 +202,7 @@ def apply_requests(
         .groupBy("id")
         .agg(F.min("request_id").alias("delete_rid"))
     )
-    life = _cut(universe.join(first_delete, "id", "left"))
+    life = _cut(universe.join(first_delete, "id", "left"), "table-lifetimes")
     universe = life.drop("delete_rid")
     created = universe.where(F.col("create_rid") != F.lit(BEFORE_ALL))
 
@@ -240,7 +243,7 @@ def apply_requests(
     )
 
     def build_feed() -> DataFrame:
-        return _change_feed(_cut(targeted), universe, created, request_bucket)
+        return _change_feed(_cut(targeted, "classified-requests"), universe, created, request_bucket)
 
     return WriteResult(new_table, rejects, high_water, new_high_water, build_feed)
 
