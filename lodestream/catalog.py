@@ -413,3 +413,8 @@ def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant and day: enriched records, dead letters, distinct customers."""
     return audits.daily_stats(_enrichment(spark, folder))
+
+
+def tenant_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant: versions, renames, blank-name versions, longest blank period."""
+    return audits.tenant_name_history(cdc.kept_images(read_table(spark, folder, "tenant_changes")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position
 from ..functions.text import is_blank
 from ..operators.asof import DEFAULT_BUCKET_SECONDS, carry_forward, hot_key_widths, keyed_time_bucket
+from ..operators.cdc import versions
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 
 
@@ -82,3 +83,36 @@ def daily_stats(enriched: DataFrame) -> DataFrame:
             F.countDistinct("customer_id").alias("customers"),
         )
     )
+
+
+def tenant_name_history(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per tenant id: versions, renames, blank-name versions, longest blank period.
+
+    Versions are the kept images in ``(timestamp, partition, offset)`` order.
+    A rename is a version whose name differs from the previous version's
+    (null counts as a value). ``longest_blank_seconds`` is the longest time a
+    version with a null or blank name stayed current before the next version
+    (null when no such version was ever replaced).
+    """
+    history = versions(images, bucket_seconds)
+    widths = hot_key_widths(history, "tenant_id", bucket_seconds)
+    pos = F.struct(F.unix_micros("valid_from").alias("ts"), F.col("partition"), F.col("offset"))
+    with_prev = carry_forward(
+        history, ["tenant_id"], pos,
+        keyed_time_bucket(F.col("tenant_id"), F.col("valid_from"), bucket_seconds, widths),
+        F.struct(F.col("name").alias("name")), "_prev", strict=True,
+    )
+    blank = is_blank(F.col("name"))
+    renamed = F.col("_prev").isNotNull() & ~F.col("_prev.name").eqNullSafe(F.col("name"))
+    blank_seconds = F.when(
+        blank & F.col("valid_to").isNotNull(),
+        (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(1_000_000),
+    )
+    return with_prev.groupBy("tenant_id").agg(
+        F.count("*").alias("versions"),
+        F.count(F.when(renamed, 1)).alias("renames"),
+        F.count(F.when(blank, 1)).alias("blank_versions"),
+        F.max(blank_seconds).alias("longest_blank_seconds"),
+        F.min("valid_from").alias("first_seen"),
+        F.max("valid_from").alias("last_seen"),
+    )

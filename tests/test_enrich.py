@@ -99,3 +99,18 @@ def test_daily_stats_use_utc_days(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == sorted(tuple(r) for r in catalog.enrichment_daily_stats(spark, sf001).collect())
+
+
+def test_tenant_name_history_matches_model(spark, sf001):
+    by_tenant = {}
+    for im in sorted(model.tenant_images(sf001), key=lambda im: (im["ts"], im["partition"], im["offset"])):
+        by_tenant.setdefault(im["id"], []).append(im)
+    got = {r.tenant_id: r for r in catalog.tenant_name_history(spark, sf001).collect()}
+    assert set(got) == set(by_tenant)
+    for tid, ims in by_tenant.items():
+        r = got[tid]
+        renames = sum(1 for a, b in zip(ims, ims[1:]) if a["name"] != b["name"])
+        blanks = [im for im in ims if model.is_blank(im["name"])]
+        spans = [(b["ts"] - a["ts"]) / 1e6 for a, b in zip(ims, ims[1:]) if model.is_blank(a["name"])]
+        assert (r.versions, r.renames, r.blank_versions) == (len(ims), renames, len(blanks)), tid
+        assert (r.longest_blank_seconds is None and not spans) or abs(r.longest_blank_seconds - max(spans)) < 1e-6
