@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.envelope import parse_once
 from ..functions.text import strip_space
-from ..session import scratch_path
+from ..session import stage_table
 from .asof import carry_forward
 
 MAX_NAME_LENGTH = 255
@@ -41,16 +41,13 @@ DEFAULT_REQUEST_BUCKET = 1 << 16
 
 
 def _cut(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
+    """Cut the lineage of a result that several outputs reuse.
 
-    The write job reuses the row lifetimes and the classified requests in
-    several outputs; a written table cuts the lineage there (one computation,
-    and later readers prune its columns), keeps each output's plan small and
-    makes all outputs agree on the same generated ids.
+    The row lifetimes and the classified requests feed several outputs;
+    writing them once keeps each output's plan small and makes all outputs
+    agree on the same generated ids.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return stage_table(df, name)
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from ..functions.text import is_blank
 from ..operators.asof import DEFAULT_BUCKET_SECONDS, carry_forward, hot_key_widths, keyed_time_bucket
 from ..operators.cdc import versions
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
+from ..session import stage_table
 
 
 def tenant_change_lag(
@@ -94,7 +95,9 @@ def tenant_name_history(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     version with a null or blank name stayed current before the next version
     (null when no such version was ever replaced).
     """
-    history = versions(images, bucket_seconds)
+    # The history feeds every branch of the next fill; it is small, so it is
+    # written once rather than recomputed per branch.
+    history = stage_table(versions(images, bucket_seconds), "tenant-versions")
     widths = hot_key_widths(history, "tenant_id", bucket_seconds)
     pos = F.struct(F.unix_micros("valid_from").alias("ts"), F.col("partition"), F.col("offset"))
     with_prev = carry_forward(

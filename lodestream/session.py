@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp text, adaptive
 # execution for runtime re-planning (partition coalescing, skew splits and
@@ -92,3 +92,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(app)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint folder and read it back.
+
+    Cuts the lineage where a result feeds several later branches: it is
+    computed once, and later readers prune its columns.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
