@@ -32,6 +32,7 @@ def _frame(rows):
     return pd.DataFrame([{c: r.get(c) for c in cols} for r in rows], columns=cols)
 
 
+# Tenant changes and customer records below are made up for the tests.
 def tenant(ts, offset, tid, name):
     return {"k": tid, "ts_us": ts, "side": 0, "partition": 0, "offset": offset, "t_id": str(tid), "t_name": name,
             "t_created_us": None}
