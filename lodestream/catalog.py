@@ -36,7 +36,7 @@ def _registry(spark: SparkSession, folder: str) -> dict[int, pb.RegisteredSchema
     return _REGISTRIES[memo]
 
 
-_STAGED: dict[tuple[str, str, float, int], str] = {}
+_STAGED: dict[tuple[str, str, float, int], DataFrame] = {}
 
 
 def decoded_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,13 +52,12 @@ def decoded_customers(spark: SparkSession, folder: str) -> DataFrame:
     except OSError:
         stamp = (0.0, 0)
     memo = (spark.sparkContext.applicationId, os.path.abspath(src), *stamp)
-    path = _STAGED.get(memo)
-    if path is None:
+    staged = _STAGED.get(memo)
+    if staged is None:
         decoded = E.decode(read_table(spark, folder, "customer_records"), _registry(spark, folder))
-        path = scratch_path(spark, "customers-decoded")
-        entities.stage_decoded(decoded, path)
-        _STAGED[memo] = path
-    return spark.read.parquet(path)
+        staged = entities.stage_decoded(decoded, scratch_path(spark, "customers-decoded"))
+        _STAGED[memo] = staged
+    return staged
 
 
 def _enrichment(spark: SparkSession, folder: str) -> DataFrame:

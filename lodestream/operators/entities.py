@@ -61,7 +61,7 @@ def stage_decoded(decoded: DataFrame, path: str) -> DataFrame:
     second decode, and it cuts the lineage before the shuffle.
     """
     decoded.write.mode("errorifexists").parquet(path)
-    return decoded.sparkSession.read.parquet(path)
+    return decoded.sparkSession.read.schema(decoded.schema).parquet(path)
 
 
 def require_routable(decoded: DataFrame) -> DataFrame:

@@ -102,4 +102,5 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back needs no inference pass.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
