@@ -1,4 +1,4 @@
-"""Versioned table folders.
+"""Versioned table folders, and the folder checks jobs rely on.
 
 A versioned table is a folder of immutable versions ``v0000000001``,
 ``v0000000002``, ...; a job reads the latest version and writes its result as
@@ -16,27 +16,38 @@ VERSION_PREFIX = "v"
 
 
 def _fs(spark: SparkSession, path: str):
+    """The Hadoop path and filesystem for ``path`` (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (on any Hadoop-compatible filesystem)."""
     p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders under ``root``, oldest first."""
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def children(spark: SparkSession, root: str) -> list[str]:
+    """Names of the entries directly under ``root`` (empty when missing)."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
-    names = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                names.append(name)
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed version folders under ``root``, oldest first."""
+    names = [
+        n
+        for n in children(spark, root)
+        if n.startswith(VERSION_PREFIX) and n[1:].isdigit() and committed(spark, os.path.join(root, n))
+    ]
     return [os.path.join(root, n) for n in sorted(names)]
 
 

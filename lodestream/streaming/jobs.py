@@ -23,6 +23,7 @@ from ..operators.cdc import kept_images
 from ..plans import enrich as batch_enrich
 from ..plans import publish
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
+from ..sources import versions
 from .enrich import as_of_join_stream, enrich_stream
 
 BATCH_DIR = "batch_id"
@@ -34,25 +35,15 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet write to ``path`` has completed."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def write_once(df: DataFrame, path: str) -> None:
     """Write ``df`` to ``path`` unless an earlier attempt already committed it."""
-    if not committed(df.sparkSession, path):
+    if not versions.committed(df.sparkSession, path):
         df.write.mode("append").parquet(path)
 
 
 def ensure_folder(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet folder with ``schema`` when it does not exist."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
+    if not versions.exists(spark, path):
         spark.createDataFrame([], schema).write.parquet(path)
 
 

@@ -29,6 +29,7 @@ from ..operators.entities import decode_customers
 from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
+from ..sources import versions
 from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, write_once
 
 LOOKUP_SCHEMA = (
@@ -40,17 +41,12 @@ STATE_TIME = "0001-01-01 00:00:00"
 
 def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """The lookup saved by the latest batch before ``batch_id`` (empty if none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
-    if fs.exists(path):
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith(f"{BATCH_DIR}=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                n = int(name.split("=", 1)[1])
-                if n < batch_id and (best is None or n > best):
-                    best = n
+    done = [
+        int(name.split("=", 1)[1])
+        for name in versions.children(spark, root)
+        if name.startswith(f"{BATCH_DIR}=") and versions.committed(spark, os.path.join(root, name))
+    ]
+    best = max((n for n in done if n < batch_id), default=None)
     if best is None:
         return spark.createDataFrame([], LOOKUP_SCHEMA)
     return spark.read.parquet(os.path.join(root, f"{BATCH_DIR}={best}"))
