@@ -14,6 +14,11 @@ not by the number of rows.
 The big input is shuffled once, by ``(key, bucket)``. The bucket summaries
 and the set of buckets that need a carry-in are partial aggregates, combined
 map-side, so their shuffles carry at most one row per (key, bucket) per task.
+Several value columns can be filled in the same pass.
+
+Bucket width is per key: on large inputs a sample finds the keys that hold a
+large share of rows, and those keys get proportionally narrower buckets
+(``hot_key_widths``), so no (key, bucket) group grows with the skew.
 """
 
 from __future__ import annotations
