@@ -38,3 +38,39 @@ def test_raw_copy_keeps_every_record_once(spark, sf0001):
         query.awaitTermination()
     copied = spark.read.parquet(out)
     assert copied.count() == records.count() == copied.select("partition", "offset").distinct().count()
+
+
+def _enrich_in_two_runs(spark, folder, start):
+    from lodestream.functions.protobuf import load_registry
+    from lodestream.schemas import DEAD_LETTER_TOPIC, ENRICH_COLUMNS, ENRICHED_TOPIC
+
+    registry = load_registry(spark.read.parquet(f"{folder}/topic_schemas.parquet"))
+    root = tempfile.mkdtemp(prefix="lodestream-stream-")
+    ckpt, out = os.path.join(root, "ckpt"), os.path.join(root, "out")
+    tables = {n: spark.read.schema(RECORD).parquet(f"{folder}/{n}.parquet") for n in ("tenant_changes", "customer_records")}
+    both = tables["tenant_changes"].select("timestamp").unionByName(tables["customer_records"].select("timestamp"))
+    mid = both.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    for upper in (True, False):  # time order is kept: the earlier half arrives first
+        for name, df in tables.items():
+            cond = F.unix_micros("timestamp") <= mid if upper else F.unix_micros("timestamp") > mid
+            df.where(cond).write.mode("append").parquet(os.path.join(root, "in", name))
+        streams = {n: read_topic_stream(spark, os.path.join(root, "in", n)) for n in tables}
+        q = start(streams["tenant_changes"], streams["customer_records"], registry, out, ckpt, available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    parts = [jobs.read_topic_output(spark, out, t).withColumn("topic", F.lit(t)) for t in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC)]
+    got = sorted(tuple(r) for r in parts[0].unionByName(parts[1]).select(*ENRICH_COLUMNS).collect())
+    want = sorted(tuple(r) for r in catalog.enrich_customers(spark, folder).select(*ENRICH_COLUMNS).collect())
+    return got, want
+
+
+def test_state_store_enrichment_equals_batch(spark, sf0001):
+    got, want = _enrich_in_two_runs(spark, sf0001, jobs.start_enrichment)
+    assert got == want
+
+
+def test_micro_batch_enrichment_equals_batch(spark, sf0001):
+    from lodestream.streaming.microbatch import start_enrichment_batched
+
+    got, want = _enrich_in_two_runs(spark, sf0001, start_enrichment_batched)
+    assert got == want
