@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestream.llm import bpe, decontaminate, private_data, quality, simhash
+from lodestream.llm import (
+    bpe,
+    decontaminate,
+    language_model,
+    neighbours,
+    private_data,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from lodestream.llm.tables import corpus_table
 
 
@@ -52,3 +62,35 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(private_data.written("base"), 256).alias("base_sha256"), private_data.written("spans").alias("spans")
     )
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from its nearest labelled neighbours; a quarter of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = corpus_table(spark, folder, "documents")
+    model = neighbours.fit(docs, corpus_table(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), neighbours.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-tokens and unigram tokens of every document."""
+    return token_counts.count_tokens(corpus_table(spark, folder, "documents"), bpe.read_ranks(_rank_file()))
+
+
+def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place in it; shards hold equally many documents."""
+    placed = sharding.assign_shards(corpus_table(spark, folder, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = corpus_table(spark, folder, "documents")
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )
