@@ -23,7 +23,8 @@ def numbered(rows: DataFrame, group: Column, out: str, rows_per_bucket: int = 1_
     Rows are numbered inside hash buckets of bounded size and shifted by a
     running count of the buckets, so no task sees a whole group.
     """
-    buckets = max(16, rows.count() // rows_per_bucket)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, rows.count() // rows_per_bucket)
     cut = rows.withColumn("_group", group).withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
     before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = cut.groupBy("_group", "_bucket").agg(F.count("*").alias("_n"))
