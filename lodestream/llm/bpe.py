@@ -128,9 +128,16 @@ def _cut(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator
 _CHUNK = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("chunk", pa.int32()), ("text", pa.string())])
 
 
-def _pretokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def edge_boundaries(text: str, size: int, overlap: int) -> np.ndarray:
+    """The boundaries that stitching needs: those in both overlaps, and the last one between them."""
+    breaks = boundaries(text)
+    last = np.searchsorted(breaks, size) - 1
+    return np.concatenate([breaks[breaks <= overlap], breaks[max(last, np.searchsorted(breaks, overlap, "right")) :]])
+
+
+def _pretokenise(batches: Iterator[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
-        breaks = [boundaries(t).astype("<i4").tobytes() for t in batch["text"].to_pylist()]
+        breaks = [edge_boundaries(t, size, overlap).astype("<i4").tobytes() for t in batch["text"].to_pylist()]
         yield pa.record_batch([*batch.columns, pa.array(breaks, pa.binary())], names=[*_CHUNK.names, "breaks"])
 
 
@@ -164,7 +171,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk_chars: int = 16384, overlap: int
 
     long = (
         chunks.repartition("digest", "chunk")
-        .mapInArrow(_pretokenise, "doc_id long, digest binary, chunk int, text string, breaks binary")
+        .mapInArrow(partial(_pretokenise, size=chunk_chars, overlap=overlap), "doc_id long, digest binary, chunk int, text string, breaks binary")
         .groupBy("doc_id", "digest")
         .applyInArrow(encode_group, ENCODED)
     )

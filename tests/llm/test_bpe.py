@@ -37,6 +37,6 @@ def test_pieces_join_to_the_text_at_true_boundaries():
     true = set(bpe.boundaries(text).tolist())
     for size, overlap in ((50, 4), (64, 16), (1000, 30)):
         chunks = [text[i : i + size + overlap] for i in range(0, max(len(text) - overlap, 1), size)]
-        pieces = bpe.stitch(chunks, [bpe.boundaries(c) for c in chunks], size)
+        pieces = bpe.stitch(chunks, [bpe.edge_boundaries(c, size, overlap) for c in chunks], size)
         assert "".join(pieces) == text
         assert set(np.cumsum([len(p) for p in pieces]).tolist()) <= true
