@@ -10,8 +10,6 @@ counterpart in the plan modules.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,43 +19,35 @@ from .functions.text import is_blank
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
 from .plans import audits, incremental, publish, runs
+from .schemas import CUSTOMERS_TOPIC, DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from .session import scratch_path
+from .sources import versions
 from .sources.topics import read_table, table_path
 
 
-_REGISTRIES: dict[tuple[str, str], dict[int, pb.RegisteredSchema]] = {}
-
-
 def _registry(spark: SparkSession, folder: str) -> dict[int, pb.RegisteredSchema]:
-    """The registered schemas of ``folder``, read once per session."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(table_path(folder, "topic_schemas")))
-    if memo not in _REGISTRIES:
-        _REGISTRIES[memo] = pb.load_registry(read_table(spark, folder, "topic_schemas"))
-    return _REGISTRIES[memo]
+    """The schemas registered for the customer topics and both outputs."""
+    return pb.load_registry(
+        read_table(spark, folder, "topic_schemas"), (CUSTOMERS_TOPIC, ENRICHED_TOPIC, DEAD_LETTER_TOPIC)
+    )
 
 
-_STAGED: dict[tuple[str, str, float, int], DataFrame] = {}
+_STAGED: dict[tuple, DataFrame] = {}
 
 
 def decoded_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers topic of ``folder`` decoded once per session.
+    """The customers topic of ``folder``, decoded once for as long as it does not change.
 
     The decoded records are written to the shared checkpoint folder and read
-    back, so the Python decoding runs once however many jobs use them.
+    back, so the Python decoding runs once however many jobs use them. New
+    records or schemas are noticed on any file system that Spark reads.
     """
-    src = table_path(folder, "customer_records")
-    try:
-        stat = os.stat(src)
-        stamp: tuple[float, int] = (stat.st_mtime, stat.st_size)
-    except OSError:
-        stamp = (0.0, 0)
-    memo = (spark.sparkContext.applicationId, os.path.abspath(src), *stamp)
-    staged = _STAGED.get(memo)
-    if staged is None:
+    sources = [table_path(folder, name) for name in ("customer_records", "topic_schemas")]
+    memo = (spark.sparkContext.applicationId, *((s, *versions.stamp(spark, s)) for s in sources))
+    if memo not in _STAGED:
         decoded = E.decode(read_table(spark, folder, "customer_records"), _registry(spark, folder))
-        staged = entities.stage_decoded(decoded, scratch_path(spark, "customers-decoded"))
-        _STAGED[memo] = staged
-    return staged
+        _STAGED[memo] = entities.stage_decoded(decoded, scratch_path(spark, "customers-decoded"))
+    return _STAGED[memo]
 
 
 def _enrichment(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +136,9 @@ def enriched_topic_decode(spark: SparkSession, folder: str) -> DataFrame:
     enc = E.encode_outputs(_enrichment(spark, folder), registry)
     decode = pb.output_decoder(registry)
     d = enc.select("source_partition", "source_offset", "topic", decode("key", "value").alias("d"))
+    where = F.concat_ws(" ", F.lit("undecodable output record: source partition"), "source_partition", F.lit("offset"), "source_offset")
     return d.select(
-        "source_partition",
+        F.when(F.col("d.error").isNotNull(), F.raise_error(where).cast("int")).otherwise(F.col("source_partition")).alias("source_partition"),
         "source_offset",
         "topic",
         "d.key_scope",

@@ -32,6 +32,29 @@ def parse_once(parsed: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, parsed)
 
 
+def parse_document(text: Column) -> Column:
+    """A text parsed as one JSON document; null when it is not valid JSON.
+
+    The parser stops after the first document, so text behind it would pass.
+    Parsed as an array of the text and a 0, anything but one document shows.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    whole = lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "int") == 0) & F.variant_get(v, "$[2]", "variant").isNull(),
+        F.variant_get(v, "$[0]", "variant"),
+    )
+    return F.element_at(F.transform(F.array(pair), whole), 1)
+
+
+# A date, and optionally a time with an offset, as ISO-8601 writes them.
+ISO_TIMESTAMP = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?\z"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """A full ISO-8601 date or date and time; null for anything else."""
+    return F.when(text.rlike(ISO_TIMESTAMP), F.try_to_timestamp(text))
+
+
 def _path(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
@@ -58,7 +81,7 @@ def image_struct(v: Column, side: str) -> Column:
     return F.struct(
         _image_id(v, f"{base}.id").alias("id"),
         _image_text(v, f"{base}.name").alias("name"),
-        F.try_to_timestamp(_image_text(v, f"{base}.created_at")).alias("created_at"),
+        iso_timestamp(_image_text(v, f"{base}.created_at")).alias("created_at"),
     )
 
 
@@ -77,7 +100,7 @@ def decode_envelopes(records: DataFrame, value_col: str = "value") -> DataFrame:
         *keep,
         F.col(value_col),
         F.col(value_col).isNull().alias("tombstone"),
-        parse_once(F.try_parse_json(F.col(value_col).cast("string"))).alias("_v"),
+        parse_once(parse_document(F.col(value_col).cast("string"))).alias("_v"),
     )
     v = F.col("_v")
     # The value parsed as JSON, so its first non-blank character tells an

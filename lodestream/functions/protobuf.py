@@ -15,6 +15,7 @@ definitions. The registry itself is a handful of rows; it travels with the UDF.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -26,9 +27,6 @@ MAGIC_BYTE = 0
 MESSAGE_INDEX_BYTE = 0
 HEADER_LEN = 6
 
-# A registry should hold few schemas; refuse to ship an unbounded table.
-MAX_REGISTRY_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class RegisteredSchema:
@@ -39,13 +37,11 @@ class RegisteredSchema:
     definition: str
 
 
-def load_registry(schemas: DataFrame) -> dict[int, RegisteredSchema]:
-    """Collect the registered schemas (a small, bounded table)."""
-    rows = schemas.select("schema_id", "subject", "version", "message", "definition").limit(
-        MAX_REGISTRY_ROWS + 1
-    ).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry table is larger than expected")
+def load_registry(schemas: DataFrame, topics: Sequence[str] | None = None) -> dict[int, RegisteredSchema]:
+    """The registered schemas by id; with ``topics``, only those of their keys and values."""
+    if topics is not None:
+        schemas = schemas.where(F.col("subject").isin([f"{topic}-{side}" for topic in topics for side in ("key", "value")]))
+    rows = schemas.select("schema_id", "subject", "version", "message", "definition").collect()
     return {
         int(r.schema_id): RegisteredSchema(int(r.schema_id), r.subject, int(r.version), r.message, r.definition)
         for r in rows

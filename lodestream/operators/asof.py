@@ -16,9 +16,9 @@ and the set of buckets that need a carry-in are partial aggregates, combined
 map-side, so their shuffles carry at most one row per (key, bucket) per task.
 Several value columns can be filled in the same pass.
 
-Bucket width is per key: on large inputs a sample finds the keys that hold a
-large share of rows, and those keys get proportionally narrower buckets
-(``hot_key_widths``), so no (key, bucket) group grows with the skew.
+Bucket width is per key: a sample estimates how many rows each key has in its
+busiest hour, and keys above a fixed number get proportionally narrower buckets
+(``with_time_bucket``), so no (key, bucket) group grows with the data.
 """
 
 from __future__ import annotations
@@ -29,68 +29,49 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position
+from ..session import stage_table
 
 DEFAULT_BUCKET_SECONDS = 3600
 
-# Keys holding at least this share of the stream side get finer buckets.
-HOT_KEY_SHARE = 0.01
-# Fraction of stream rows sampled to find hot keys.
-HOT_KEY_SAMPLE = 0.02
-MIN_BUCKET_MICROS = 1_000_000
-# Below this many stream rows no (key, bucket) group can be large enough to
-# need splitting, so hot keys are not searched for.
-HOT_KEY_MIN_ROWS = 5_000_000
+# Rows that one (key, bucket) group may hold, and the share of rows sampled to estimate it.
+ROWS_PER_BUCKET = 1_000_000
+SAMPLED = 0.02
 
 
-def hot_key_widths(
-    stream: DataFrame,
+def with_time_bucket(
+    df: DataFrame,
     key: str,
-    bucket_seconds: int,
-    share: float = HOT_KEY_SHARE,
-    fraction: float = HOT_KEY_SAMPLE,
-    min_rows: int = HOT_KEY_MIN_ROWS,
-) -> dict[int, int]:
-    """Bucket widths (microseconds) for keys that hold a large share of rows.
-
-    A sample of the key column is counted; a key with share ``s >= share``
-    gets width ``bucket * share / s``, so each of its buckets holds about as
-    many rows as a bucket of a key at the threshold. At most ``1 / share``
-    keys can qualify, so the result is small by construction. Streams with
-    fewer than ``min_rows`` rows are not sampled (pass 0 to always sample).
+    ts: str,
+    out: str,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    sampled: DataFrame | None = None,
+    sampled_key: str | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    fraction: float = SAMPLED,
+) -> DataFrame:
+    """Add ``out``: a time bucket of ``ts``, narrower for keys with many rows.
+
+    A key whose busiest bucket would hold ``m > rows_per_bucket`` rows gets
+    buckets ``m / rows_per_bucket`` times as narrow. ``sampled`` may name the
+    side to estimate from when ``df`` is a union. Each narrowed key stands for
+    over ``rows_per_bucket`` rows, so their table is a millionth of the input at
+    most, and is broadcast.
     """
-    if min_rows and stream.count() < min_rows:
-        return {}
-    sample = stream.select(key).sample(fraction=fraction, seed=17)
-    limit = int(1 / share) + 1
-    # One pass: per-key counts plus the grand total (grouping id 1); the total
-    # is the largest count, so it is always among the rows kept.
-    rows = (
-        sample.rollup(key)
-        .agg(F.count("*").alias("count"), F.grouping_id().alias("_g"))
-        .orderBy(F.col("count").desc())
-        .limit(limit + 1)
-        .collect()
-    )
-    total = next((r["count"] for r in rows if r["_g"] == 1), 0)
-    if total == 0:
-        return {}
     base = bucket_seconds * 1_000_000
-    return {
-        int(r[key]): max(MIN_BUCKET_MICROS, int(base * share * total / r["count"]))
-        for r in rows
-        if r["_g"] == 0 and r[key] is not None and r["count"] >= share * total
-    }
-
-
-def keyed_time_bucket(key: Column, ts: Column, bucket_seconds: int, widths: dict[int, int]) -> Column:
-    """Time bucket of ``ts`` with a per-key width for the keys in ``widths``."""
-    base = F.lit(bucket_seconds * 1_000_000)
-    if widths:
-        lookup = F.create_map(*[x for k, w in widths.items() for x in (F.lit(k).cast("long"), F.lit(w).cast("long"))])
-        width = F.coalesce(lookup[key], base)
-    else:
-        width = base
-    return F.floor(F.unix_micros(ts) / width).cast("long")
+    source = df if sampled is None else sampled
+    widths = (
+        source.select(F.col(sampled_key or key).alias("_hot"), F.floor(F.unix_micros(ts) / base).alias("_slice"))
+        .sample(fraction=fraction, seed=17)
+        .groupBy("_hot", "_slice")
+        .agg((F.count("*") / fraction).alias("_rows"))
+        .groupBy("_hot")
+        .agg(F.greatest(F.lit(1), F.floor(float(base) * rows_per_bucket / F.max("_rows"))).cast("long").alias("_width"))
+        .where(F.col("_width") < base)
+    )
+    widths = stage_table(widths, "bucket-widths")
+    width = F.coalesce(F.col("_width"), F.lit(base))
+    joined = df.join(F.broadcast(widths), F.col(key) == F.col("_hot"), "left")
+    return joined.withColumn(out, F.floor(F.unix_micros(ts) / width).cast("long")).drop("_hot", "_width")
 
 
 def carry_forward(
@@ -182,7 +163,7 @@ def asof_left_join(
     partition: str = "partition",
     offset: str = "offset",
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    split_hot_keys: bool = True,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Left-join each stream row to the table image current at its arrival.
 
@@ -190,10 +171,9 @@ def asof_left_join(
     changes first on a timestamp tie. Each stream row gets ``out``: the image
     of the last earlier change whose key equals its key, or null. Table rows
     emit nothing. Both inputs need the ``ts``/``partition``/``offset`` columns.
-    With ``split_hot_keys`` a sample of the stream finds keys holding a large
-    share of rows, and those keys get proportionally finer time buckets.
+    Keys with many rows are split into time buckets of about
+    ``rows_per_bucket`` rows.
     """
-    widths = hot_key_widths(stream, stream_key, bucket_seconds) if split_hot_keys else {}
     s = stream.withColumn("_key", F.col(stream_key)).withColumn("_side", F.lit(SIDE_STREAM))
     t = table_changes.select(
         F.col(table_key).alias("_key"),
@@ -204,14 +184,17 @@ def asof_left_join(
         F.lit(SIDE_TABLE).alias("_side"),
     ).where(F.col("_key").isNotNull())
     s = s.withColumn("_image", F.lit(None).cast(t.schema["_image"].dataType))
-    u = s.unionByName(t, allowMissingColumns=True)
+    u = with_time_bucket(
+        s.unionByName(t, allowMissingColumns=True), "_key", ts, "_bucket", bucket_seconds,
+        sampled=stream, sampled_key=stream_key, rows_per_bucket=rows_per_bucket,
+    )
     joined = carry_forward(
         u,
         keys=["_key"],
         order=merge_position(F.col(ts), F.col("_side"), F.col(partition), F.col(offset)),
-        bucket=keyed_time_bucket(F.col("_key"), F.col(ts), bucket_seconds, widths),
+        bucket=F.col("_bucket"),
         value=F.col("_image"),
         out=out,
         target=F.col("_side") == SIDE_STREAM,
     )
-    return joined.drop("_key", "_side", "_image")
+    return joined.drop("_key", "_side", "_image", "_bucket")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.envelope import decode_envelopes
-from .asof import DEFAULT_BUCKET_SECONDS, carry_forward, hot_key_widths, keyed_time_bucket
+from .asof import DEFAULT_BUCKET_SECONDS, carry_forward, with_time_bucket
 
 
 def drop_empty(decoded: DataFrame) -> DataFrame:
@@ -109,12 +109,11 @@ def versions(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) ->
     backward fill (hot keys get finer buckets), so a key with many versions
     is still split across tasks.
     """
-    widths = hot_key_widths(images, "tenant_id", bucket_seconds)
     ordered = carry_forward(
-        images,
+        with_time_bucket(images, "tenant_id", "timestamp", "_bucket", bucket_seconds),
         keys=["tenant_id"],
         order=_position(),
-        bucket=keyed_time_bucket(F.col("tenant_id"), F.col("timestamp"), bucket_seconds, widths),
+        bucket=F.col("_bucket"),
         value=F.col("timestamp"),
         out="valid_to",
         strict=True,

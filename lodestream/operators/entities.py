@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.protobuf import RegisteredSchema, customer_decoder
@@ -64,14 +64,8 @@ def stage_decoded(decoded: DataFrame, path: str) -> DataFrame:
     return decoded.sparkSession.read.schema(decoded.schema).parquet(path)
 
 
-def require_routable(decoded: DataFrame) -> DataFrame:
-    """Fail the job on a record the enrichment cannot route.
-
-    A null key, a bad frame, an unregistered schema or an unparsable message
-    (on the key, or on a non-null value) stops the job, as an unhandled
-    deserialization error stops a stream. The check is folded into the join
-    key, so it runs on every record that reaches the join.
-    """
+def _unroutable() -> tuple[Column, Column]:
+    """Why the enrichment cannot route a record (null when it can), and a message that says so."""
     key_reason = F.when(F.col("key_error") == "null", F.lit("null key")).otherwise(F.col("key_error"))
     reason = F.coalesce(key_reason, F.when(F.col("value_error") != "tombstone", F.col("value_error")))
     message = F.concat(
@@ -82,6 +76,18 @@ def require_routable(decoded: DataFrame) -> DataFrame:
         F.lit(" offset "),
         F.col("offset").cast("string"),
     )
+    return reason, message
+
+
+def require_routable(decoded: DataFrame) -> DataFrame:
+    """Fail the job on a record the enrichment cannot route.
+
+    A null key, a bad frame, an unregistered schema or an unparsable message
+    (on the key, or on a non-null value) stops the job, as an unhandled
+    deserialization error stops a stream. The check is folded into the
+    tenant id, so it runs on every record whose tenant is read.
+    """
+    reason, message = _unroutable()
     return decoded.withColumn(
         "key_tenant_id",
         F.when(reason.isNotNull(), F.raise_error(message).cast("long")).otherwise(F.col("key_tenant_id")),
@@ -92,21 +98,24 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     """The first reason a record cannot be routed normally, or no row.
 
     Reasons, in order: ``null_key``, ``bad_frame``, ``unknown_schema``,
-    ``bad_message`` (key first, then value) and ``tombstone``.
+    ``bad_message`` and ``tombstone``; each is looked for in key and value
+    before the next one.
     """
-    key_reason = F.when(F.col("key_error") == "null", F.lit("null_key")).otherwise(F.col("key_error"))
-    value_reason = F.when(F.col("value_error") != "tombstone", F.col("value_error"))
-    reason = F.coalesce(
-        key_reason,
-        value_reason,
-        F.when(F.col("value_error") == "tombstone", F.lit("tombstone")),
-    )
+    found = F.array(F.when(F.col("key_error") == "null", F.lit("null_key")).otherwise(F.col("key_error")), F.col("value_error"))
+    ordered = ("null_key", "bad_frame", "unknown_schema", "bad_message", "tombstone")
+    reason = F.coalesce(*(F.when(F.array_contains(found, r), F.lit(r)) for r in ordered))
     return decoded.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def rekey_by_tenant(decoded: DataFrame) -> DataFrame:
-    """Records with a value, keyed by the tenant id in their message key."""
-    return decoded.where(F.col("value_error").isNull()).withColumn("join_key", F.col("key_tenant_id"))
+    """Records with a value, keyed by the tenant id in their message key.
+
+    The filter itself stops the job on a record that cannot be routed, so no
+    bad record is dropped along with the null values.
+    """
+    reason, message = _unroutable()
+    has_value = F.when(reason.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.col("value_error").isNull())
+    return decoded.where(has_value).withColumn("join_key", F.col("key_tenant_id"))
 
 
 def entity_key(df: DataFrame) -> DataFrame:

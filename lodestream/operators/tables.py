@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.envelope import parse_once
+from ..functions.envelope import parse_document, parse_once
 from ..functions.text import strip_space
 from ..session import stage_table
 from .asof import carry_forward
@@ -64,13 +64,13 @@ def validate(requests: DataFrame) -> DataFrame:
     whitespace at both ends and then must not be empty, longer than 255 code
     points, or contain U+0000. Other fields are ignored.
     """
-    parsed = requests.withColumn("_v", parse_once(F.try_parse_json(F.coalesce(F.col("body"), F.lit("{}")))))
+    parsed = requests.withColumn("_v", parse_once(parse_document(F.coalesce(F.col("body"), F.lit("{}")))))
     v = F.col("_v")
     top = F.schema_of_variant(v)
     name_v = F.variant_get(v, "$.name", "variant")
     kind = F.schema_of_variant(name_v)
     numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | kind.startswith("DECIMAL")
-    raw = F.when(kind == "STRING", F.variant_get(v, "$.name", "string")).when(numeric, F.to_json(name_v))
+    raw = F.when(kind == "STRING", F.variant_get(v, "$.name", "string")).when(numeric, F.from_json("body", "name string").getField("name"))
     cleaned = strip_space(raw)
     error = (
         F.when(v.isNull(), F.lit("parse_error"))
@@ -89,41 +89,30 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
-# Target rows per numbering range, and the most ranges a job may use (the
-# running-count table is broadcast, so its size must stay bounded).
+# Target rows per numbering range.
 ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 100_000
 
 
-def number_rows(df: DataFrame, order: str, start: int, out: str = "row_number", buckets: int | None = None) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: str, start: int, out: str = "row_number", rows_per_range: int = ROWS_PER_RANGE
+) -> DataFrame:
     """Number rows ``start+1, start+2, ...`` in ``order`` without a global sort.
 
-    Rows fall into equal-width ranges of ``order`` (about a million rows each
-    unless ``buckets`` is given); each range is numbered by its own window, and
-    a running count of the ranges (a bounded table, broadcast) shifts it into
-    place.
+    Spark cuts the rows into ranges of about equal size, wherever the values of
+    ``order`` lie. Each range is numbered by its own window, and a running count
+    of the ranges shifts it into place.
     """
-    stats = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count("*").alias("n")).first()
-    if stats is None or stats.lo is None:
-        return df.withColumn(out, F.lit(None).cast("long"))
-    lo, hi = int(stats.lo), int(stats.hi)
-    if buckets is None:
-        buckets = min(MAX_RANGES, max(1, math.ceil(int(stats.n) / ROWS_PER_RANGE)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    b = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
-    with_b = df.withColumn("_nb", b)
-    counts = with_b.groupBy("_nb").agg(F.count("*").alias("_cnt"))
-    offsets = counts.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_cnt").over(Window.orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_nb", "_off")
-    numbered = with_b.withColumn("_rn", F.row_number().over(Window.partitionBy("_nb").orderBy(order)))
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    cut = _cut(df.repartitionByRange(ranges, order).withColumn("_range", F.spark_partition_id()), "numbering-ranges")
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = cut.groupBy("_range").agg(F.count("*").alias("_count"))
+    offsets = counts.select("_range", F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_shift"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order))
     return (
-        numbered.join(F.broadcast(offsets), "_nb")
-        .withColumn(out, (F.lit(start) + F.col("_off") + F.col("_rn")).cast("long"))
-        .drop("_nb", "_rn", "_off")
+        cut.withColumn("_place", place)
+        .join(offsets, "_range")
+        .withColumn(out, (F.lit(start) + F.col("_shift") + F.col("_place")).cast("long"))
+        .drop("_range", "_place", "_shift")
     )
 
 

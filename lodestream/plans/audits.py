@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position
 from ..functions.text import is_blank
-from ..operators.asof import DEFAULT_BUCKET_SECONDS, carry_forward, hot_key_widths, keyed_time_bucket
+from ..operators.asof import DEFAULT_BUCKET_SECONDS, carry_forward, with_time_bucket
 from ..operators.cdc import versions
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..session import stage_table
@@ -24,7 +24,6 @@ def tenant_change_lag(
     difference. Both the next customer and the next change come from one
     backward fill over the union of both sides, split by (tenant, time bucket).
     """
-    widths = hot_key_widths(customers, "join_key", bucket_seconds)
     t = images.select(
         F.col("tenant_id").alias("_key"), "timestamp", "partition", "offset",
         F.lit(SIDE_TABLE).alias("_side"), F.col("timestamp").alias("_change_ts"),
@@ -33,12 +32,14 @@ def tenant_change_lag(
         F.col("join_key").alias("_key"), "timestamp", "partition", "offset",
         F.lit(SIDE_STREAM).alias("_side"), F.col("timestamp").alias("_cust_ts"),
     )
-    u = t.unionByName(c, allowMissingColumns=True)
+    u = with_time_bucket(
+        t.unionByName(c, allowMissingColumns=True), "_key", "timestamp", "_bucket", bucket_seconds,
+        sampled=customers, sampled_key="join_key",
+    )
     order = merge_position(F.col("timestamp"), F.col("_side"), F.col("partition"), F.col("offset"))
-    bucket = keyed_time_bucket(F.col("_key"), F.col("timestamp"), bucket_seconds, widths)
     # Next customer and next change after each change, in one backward pass.
     next_change = carry_forward(
-        u, ["_key"], order, bucket,
+        u, ["_key"], order, F.col("_bucket"),
         {"_next_cust": F.col("_cust_ts"), "_next_change": F.col("_change_ts")},
         target=F.col("_side") == SIDE_TABLE, strict=True, reverse=True,
     )
@@ -98,11 +99,10 @@ def tenant_name_history(images: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     # The history feeds every branch of the next fill; it is small, so it is
     # written once rather than recomputed per branch.
     history = stage_table(versions(images, bucket_seconds), "tenant-versions")
-    widths = hot_key_widths(history, "tenant_id", bucket_seconds)
     pos = F.struct(F.unix_micros("valid_from").alias("ts"), F.col("partition"), F.col("offset"))
     with_prev = carry_forward(
-        history, ["tenant_id"], pos,
-        keyed_time_bucket(F.col("tenant_id"), F.col("valid_from"), bucket_seconds, widths),
+        with_time_bucket(history, "tenant_id", "valid_from", "_bucket", bucket_seconds), ["tenant_id"], pos,
+        F.col("_bucket"),
         F.struct(F.col("name").alias("name")), "_prev", strict=True,
     )
     blank = is_blank(F.col("name"))

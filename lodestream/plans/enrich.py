@@ -24,7 +24,7 @@ from ..functions.protobuf import RegisteredSchema
 from ..functions.text import is_blank
 from ..operators.asof import DEFAULT_BUCKET_SECONDS, asof_left_join
 from ..operators.cdc import kept_images
-from ..operators.entities import decode_customers, rekey_by_tenant, require_routable
+from ..operators.entities import decode_customers, rekey_by_tenant
 from ..operators.routing import route_topic, tenant_or_default
 from ..schemas import DEAD_LETTER_TOPIC, ENRICH_COLUMNS, ENRICHED_TOPIC, OUTPUT_KEY_SCOPE
 
@@ -36,7 +36,7 @@ def decode(customer_records: DataFrame, registry: dict[int, RegisteredSchema]) -
 
 def customers_keyed(decoded: DataFrame) -> DataFrame:
     """Decoded customer records with a value, keyed by tenant; fails on bad ones."""
-    return rekey_by_tenant(require_routable(decoded)).select(
+    return rekey_by_tenant(decoded).select(
         "partition",
         "offset",
         "timestamp",

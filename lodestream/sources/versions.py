@@ -9,6 +9,7 @@ previous version intact and a reader never sees a half-written table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +62,38 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df`` to ``path`` unless that was done before.
+
+    The files are written to a hidden folder beside it, which takes the name
+    ``path`` when it is complete. A stopped write leaves ``path`` free for the
+    next attempt; a half-written folder found under that name is set aside.
+    """
+    spark = df.sparkSession
+    if committed(spark, path):
+        return
+    parent = os.path.dirname(path.rstrip("/"))
+    part = os.path.join(parent, f"_writing-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(part)
+    target, fs = _fs(spark, path)
+    if fs.exists(target):
+        fs.rename(target, _fs(spark, os.path.join(parent, f"_incomplete-{uuid.uuid4().hex}"))[0])
+    if not fs.rename(_fs(spark, part)[0], target):
+        raise OSError(f"could not name the finished write {path}")
+
+
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Bytes, number of files and time of the last change of a table: differs after an append."""
+    p, fs = _fs(spark, path)
+    content = fs.getContentSummary(p)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
 def write_next(df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version under ``root`` and return its path."""
     spark = df.sparkSession
     found = versions(spark, root)
     number = int(os.path.basename(found[-1])[1:]) + 1 if found else 1
     path = os.path.join(root, f"{VERSION_PREFIX}{number:010d}")
-    df.write.mode("errorifexists").parquet(path)
+    write_once(df, path)
     return path

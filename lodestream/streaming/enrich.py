@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ..functions.ordering import SIDE_STREAM, SIDE_TABLE
 from ..functions.protobuf import RegisteredSchema
 from ..operators.cdc import kept_images
-from ..operators.entities import decode_customers, rekey_by_tenant, require_routable
+from ..operators.entities import decode_customers, rekey_by_tenant
 from ..plans.enrich import route
 from ..session import ship_package
 
@@ -139,7 +139,7 @@ def union_sides(tenant_changes: DataFrame, decoded_customers: DataFrame) -> Data
         F.col("name").alias("t_name"),
         F.unix_micros("created_at").cast("string").alias("t_created_us"),
     )
-    c = rekey_by_tenant(require_routable(decoded_customers)).select(
+    c = rekey_by_tenant(decoded_customers).select(
         F.col("join_key").alias("k"),
         F.unix_micros("timestamp").alias("ts_us"),
         F.lit(SIDE_STREAM).alias("side"),

@@ -24,6 +24,7 @@ from ..plans import enrich as batch_enrich
 from ..plans import publish
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..sources import versions
+from ..sources.versions import write_once
 from .enrich import as_of_join_stream, enrich_stream
 
 BATCH_DIR = "batch_id"
@@ -35,12 +36,6 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` to ``path`` unless an earlier attempt already committed it."""
-    if not versions.committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
-
-
 def ensure_folder(spark: SparkSession, path: str, schema: str) -> None:
     """Create an empty Parquet folder with ``schema`` when it does not exist."""
     if not versions.exists(spark, path):

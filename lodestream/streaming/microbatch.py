@@ -30,7 +30,8 @@ from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..sources import versions
-from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, write_once
+from ..sources.versions import write_once
+from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder
 
 LOOKUP_SCHEMA = (
     "tenant_id bigint, name string, created_at timestamp, last_op string, last_partition int, last_offset bigint"

@@ -45,43 +45,31 @@ def test_carry_forward_matches_brute_force(spark):
             assert got == brute(rows, strict, reverse), (strict, reverse)
 
 
-def test_hot_keys_get_finer_buckets(spark):
-    from lodestream.operators.asof import hot_key_widths
+def test_busy_keys_get_finer_buckets(spark):
+    from lodestream.operators.asof import with_time_bucket
 
     rows = [(2 if i % 3 == 0 else i, i) for i in range(30_000)]  # key 2 holds a third
-    df = spark.createDataFrame(rows, "k long, i long")
-    widths = hot_key_widths(df, "k", 3600, share=0.01, fraction=0.2, min_rows=0)
-    assert list(widths) == [2]
-    assert widths[2] < 3600 * 1_000_000 * 0.05
+    df = spark.createDataFrame(rows, "k long, i long").withColumn("ts", F.timestamp_micros(F.col("i") * 100_000))
+    cut = with_time_bucket(df, "k", "ts", "b", 3600, rows_per_bucket=500, fraction=0.5)
+    groups = {(r.k, r.b): r.n for r in cut.groupBy("k", "b").agg(F.count("*").alias("n")).collect()}
+    assert cut.columns == ["k", "i", "ts", "b"] and sum(groups.values()) == 30_000
+    assert 300 < max(groups.values()) < 700
 
 
 def test_asof_join_same_with_and_without_split(spark, sf001):
     from lodestream import catalog
     from lodestream.plans import enrich as E
     from lodestream.operators.asof import asof_left_join
-    from pyspark.sql import functions as F
 
     customers = E.customers_keyed(catalog.decoded_customers(spark, sf001))
     images = E.tenant_images(spark.read.parquet(f"{sf001}/tenant_changes.parquet"))
     image = F.struct(F.col("tenant_id").alias("id"), F.col("name").alias("name"))
 
-    def run(split, seconds):
-        j = asof_left_join(customers, images, "join_key", "tenant_id", image, bucket_seconds=seconds, split_hot_keys=split)
+    def run(rows, seconds):
+        j = asof_left_join(customers, images, "join_key", "tenant_id", image, bucket_seconds=seconds, rows_per_bucket=rows)
         return sorted(tuple(r) for r in j.select("partition", "offset", "image.id", "image.name").collect())
 
-    assert run(True, 3600) == run(False, 86400 * 365)
-
-
-def test_forced_hot_key_split_matches(spark, sf001, monkeypatch):
-    from lodestream import catalog
-    from lodestream.operators import asof
-
-    monkeypatch.setattr(asof, "HOT_KEY_MIN_ROWS", 0)
-    monkeypatch.setattr(asof.hot_key_widths, "__defaults__", (asof.HOT_KEY_SHARE, asof.HOT_KEY_SAMPLE, 0))
-    split = sorted(tuple(r) for r in catalog.enrich_customers(spark, sf001).collect())
-    monkeypatch.undo()
-    plain = sorted(tuple(r) for r in catalog.enrich_customers(spark, sf001).collect())
-    assert split == plain
+    assert run(20, 3600) == run(10**9, 86400 * 365)
 
 
 def test_carry_forward_many_values_in_one_pass(spark):

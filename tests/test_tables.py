@@ -102,5 +102,5 @@ def test_number_rows_matches_global_rank(spark):
     rnd = random.Random(3)
     keys = rnd.sample(range(10_000_000), 5000)
     df = spark.createDataFrame([(k,) for k in keys], "rid long")
-    got = {r.rid: r.n for r in tables.number_rows(df, "rid", 100, out="n", buckets=7).collect()}
+    got = {r.rid: r.n for r in tables.number_rows(df, "rid", 100, out="n", rows_per_range=700).collect()}
     assert got == {k: 100 + i + 1 for i, k in enumerate(sorted(keys))}
