@@ -18,11 +18,11 @@ from .functions.envelope import decode_envelopes
 from .functions.text import is_blank
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
-from .plans import audits, incremental, publish, runs
+from .plans import audits, incremental, publish, reports, runs
 from .schemas import CUSTOMERS_TOPIC, DEAD_LETTER_TOPIC, ENRICHED_TOPIC
-from .session import scratch_path
+from .session import scratch_path, stage_table
 from .sources import versions
-from .sources.topics import read_table, table_path
+from .sources.topics import read_table, read_topic, table_path
 
 
 def _registry(spark: SparkSession, folder: str) -> dict[int, pb.RegisteredSchema]:
@@ -54,12 +54,19 @@ def _enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return E.enrichment(read_table(spark, folder, "tenant_changes"), decoded_customers(spark, folder))
 
 
+def _write_topics(spark: SparkSession, folder: str, enriched: DataFrame) -> DataFrame:
+    """Write enrichment rows to both output topics in a new folder; return them flat."""
+    rows = stage_table(enriched, "enriched")
+    runs.write_topics(rows, _registry(spark, folder), scratch_path(spark, "output-topics"))
+    return E.flat(rows)
+
+
 # --- enrichment -------------------------------------------------------------
 
 
 def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer record with a value, enriched or dead-lettered (flat)."""
-    return E.flat(_enrichment(spark, folder))
+    """Every customer record with a value, enriched or dead-lettered; writes both output topics."""
+    return _write_topics(spark, folder, _enrichment(spark, folder))
 
 
 def stream_table_left_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,8 +188,9 @@ def entity_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer records that cannot be routed normally, with the first reason."""
+    """Customer records that cannot be routed normally, with the first reason; sets aside their bytes."""
     decoded = decoded_customers(spark, folder)
+    runs.quarantine(read_table(spark, folder, "customer_records"), decoded, scratch_path(spark, "quarantine"))
     return entities.quarantine_reasons(decoded).select("partition", "offset", "reason")
 
 
@@ -231,8 +239,8 @@ def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tenant_lookup_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The tenant lookup table with the position of each winning record."""
-    return cdc.tenant_lookup(read_table(spark, folder, "tenant_changes"))
+    """The tenant lookup table with the position of each winning record, written as a version."""
+    return spark.read.parquet(runs.build_lookup(read_table(spark, folder, "tenant_changes"), scratch_path(spark, "tenant-lookup")))
 
 
 def tenant_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,37 +277,46 @@ def _apply(spark: SparkSession, folder: str, methods=tables.WRITE_METHODS) -> ta
     )
 
 
-def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Create and update requests validated: cleaned name or first error code."""
-    reqs = tables.distinct_requests(read_table(spark, folder, "tenant_requests")).where(
-        F.col("method").isin(*tables.VALIDATED_METHODS)
+def _commit(spark: SparkSession, folder: str, methods=tables.WRITE_METHODS, topic: bool = False) -> runs.WriteRun:
+    """Apply the requests and write table version, rejects, high-water mark and, if asked, the topic."""
+    root = scratch_path(spark, "tenant-writes")
+    return runs.apply_and_write(
+        spark, f"{root}/table", read_table(spark, folder, "tenant_requests"), f"{root}/rejects", f"{root}/state",
+        f"{root}/tenants" if topic else None, read_table(spark, folder, "tenant_rows"), methods,
     )
-    return tables.validate(reqs).select("request_id", "method", "tenant_id", "name", "error")
+
+
+def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Create and update requests validated and written apart: cleaned name or first error code."""
+    root = scratch_path(spark, "validated-requests")
+    outputs = [f"{root}/{name}" for name in ("accepted", "rejected")]
+    runs.validate_and_split(read_table(spark, folder, "tenant_requests"), *outputs)
+    return spark.read.parquet(*outputs).select("request_id", "method", "tenant_id", "name", "error")
 
 
 def table_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The table after applying its create requests."""
-    return _apply(spark, folder, ("POST",)).table
+    return spark.read.parquet(_commit(spark, folder, ("POST",)).table_version)
 
 
 def table_update(spark: SparkSession, folder: str) -> DataFrame:
     """The table after applying its full and partial update requests."""
-    return _apply(spark, folder, ("PUT", "PATCH")).table
+    return spark.read.parquet(_commit(spark, folder, ("PUT", "PATCH")).table_version)
 
 
 def table_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The table after applying its delete requests."""
-    return _apply(spark, folder, ("DELETE",)).table
+    return spark.read.parquet(_commit(spark, folder, ("DELETE",)).table_version)
 
 
 def tenant_table_apply_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The table after a day's mixed requests, applied in arrival order."""
-    return _apply(spark, folder).table
+    return spark.read.parquet(_commit(spark, folder).table_version)
 
 
 def tenant_writes_to_change_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed of the applied writes, with tombstones after deletes."""
-    return tables.flat_feed(_apply(spark, folder).feed)
+    """The change feed of the applied writes, with tombstones after deletes; also published."""
+    return _commit(spark, folder, topic=True).feed
 
 
 def cdc_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,7 +336,8 @@ def table_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole table as JSON documents, one per row."""
+    """The whole table as JSON documents, one per row; also written as a JSON folder."""
+    runs.write_documents(read_table(spark, folder, "tenant_rows"), scratch_path(spark, "tenant-documents"))
     return publish.table_documents(read_table(spark, folder, "tenant_rows"))
 
 
@@ -329,7 +347,8 @@ def cdc_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tenant_snapshot_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot as JSON key and value records for the tenants topic."""
+    """The snapshot as JSON key and value records, appended to a tenants topic."""
+    publish.publish_snapshot(read_table(spark, folder, "tenant_rows"), scratch_path(spark, "tenants-topic"))
     return publish.snapshot_records(read_table(spark, folder, "tenant_rows"))
 
 
@@ -354,10 +373,37 @@ def cdc_topic_route(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tenant_change_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured tenant-table changes as JSON records for the tenants topic."""
+    """Captured tenant-table changes as JSON records, appended to a tenants topic."""
+    _publish(spark, folder)
     return publish.change_records(read_table(spark, folder, "captured_changes"))
 
 
+def _publish(spark: SparkSession, folder: str) -> str:
+    """Publish the captured changes to a new tenants topic and return its folder."""
+    root = scratch_path(spark, "published-changes")
+    publish.publish_changes(spark, read_table(spark, folder, "captured_changes"), f"{root}/tenants", f"{root}/progress")
+    return f"{root}/tenants"
+
+
+def enrich_from_capture(spark: SparkSession, folder: str) -> DataFrame:
+    """From database capture to output topics: publish the changes, then enrich customers from that topic."""
+    changes = read_topic(spark, _publish(spark, folder))
+    return _write_topics(spark, folder, E.enrichment(changes, decoded_customers(spark, folder)))
+
+
+def tenant_writes_to_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the table's snapshot and the changes of its write requests, and build the lookup from that topic."""
+    root = scratch_path(spark, "tenant-flow")
+    rows = read_table(spark, folder, "tenant_rows")
+    publish.publish_snapshot(rows, f"{root}/tenants")
+    runs.apply_and_write(
+        spark, f"{root}/table", read_table(spark, folder, "tenant_requests"), f"{root}/rejects", f"{root}/state",
+        f"{root}/tenants", rows,
+    )
+    lookup = spark.read.parquet(runs.lookup_from_topic(spark, f"{root}/tenants", f"{root}/lookup"))
+    return lookup.select("tenant_id", "name", "created_at", "last_op")
+
+
 def blank_name_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each tenant row classified blank or not by the routing rule."""
     return read_table(spark, folder, "tenant_rows").select("id", is_blank(F.col("name")).alias("blank"))
@@ -408,3 +454,32 @@ def enrichment_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
 def tenant_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: versions, renames, blank-name versions, longest blank period."""
     return audits.tenant_name_history(cdc.kept_images(read_table(spark, folder, "tenant_changes")))
+
+
+def customer_directory_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's latest record with its tenant as it stands now, written as a version."""
+    lookup = cdc.tenant_lookup(read_table(spark, folder, "tenant_changes"))
+    directory = reports.customer_directory(E.customers_keyed(decoded_customers(spark, folder)), lookup)
+    return spark.read.parquet(versions.write_next(directory, scratch_path(spark, "customer-directory")))
+
+
+def customer_tenant_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tenant each customer belonged to, and when."""
+    return reports.customer_stays(E.customers_keyed(decoded_customers(spark, folder)))
+
+
+def deleted_tenant_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenants that went on enriching customer records after their deletion."""
+    images = E.tenant_images(read_table(spark, folder, "tenant_changes"))
+    return reports.deleted_tenant_audit(E.customers_keyed(decoded_customers(spark, folder)), images)
+
+
+def tenant_churn_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, tenants created, renamed and deleted."""
+    return reports.tenant_churn(read_table(spark, folder, "tenant_changes"))
+
+
+def tenant_table_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenants on which the table and its change topic disagree."""
+    lookup = cdc.tenant_lookup(read_table(spark, folder, "tenant_changes"))
+    return reports.reconcile(read_table(spark, folder, "tenant_rows"), lookup)

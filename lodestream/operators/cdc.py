@@ -61,10 +61,10 @@ def _position() -> Column:
     return F.struct(F.unix_micros("timestamp").alias("ts"), F.col("partition"), F.col("offset"))
 
 
-def latest_by_key(images: DataFrame, key: str = "tenant_id") -> DataFrame:
+def latest_by_key(images: DataFrame, key: str = "tenant_id", position: Column | None = None) -> DataFrame:
     """Upsert a keyed change stream into a table: the last arrival per key wins.
 
-    Order is ``(timestamp, partition, offset)``. ``max_by`` is a partial
+    Order is ``(timestamp, partition, offset)`` unless ``position`` gives another. ``max_by`` is a partial
     aggregate, so a hot key is combined map-side before the shuffle.
     """
     payload = F.struct(
@@ -74,7 +74,7 @@ def latest_by_key(images: DataFrame, key: str = "tenant_id") -> DataFrame:
         F.col("partition").alias("last_partition"),
         F.col("offset").alias("last_offset"),
     )
-    last = images.groupBy(key).agg(F.max_by(payload, _position()).alias("_last"))
+    last = images.groupBy(key).agg(F.max_by(payload, _position() if position is None else position).alias("_last"))
     return last.select(key, "_last.*")
 
 

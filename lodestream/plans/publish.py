@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.envelope import parse_document
 from ..schemas import TENANTS_TOPIC
+from ..sources import versions
+from ..sources.topics import next_offset
 
 # Options that keep nulls and microseconds in JSON text.
 JSON_OPTIONS = {
@@ -27,6 +30,8 @@ JSON_OPTIONS = {
     "timeZone": "UTC",
 }
 
+TOPIC_PARTITIONS = 16
+
 DEFAULT_INCLUDE = ("public.tenants_tenant",)
 DEFAULT_PREFIX = "pg_"
 DEFAULT_ROUTER_PATTERN = ".*"
@@ -80,7 +85,28 @@ def topic_route(
 
 
 def _image_json(text: Column) -> Column:
-    return F.from_json(text, IMAGE_TEXT)
+    """A captured row image; stops the job when it is neither null nor a JSON object."""
+    document = F.try_variant_get(parse_document(text), "$", "map<string,variant>")
+    wrong = text.isNotNull() & (F.trim(text) != "null") & document.isNull()
+    where = F.concat(F.lit("captured image that is no JSON object at lsn "), F.col("lsn").cast("string"))
+    return F.when(wrong, F.raise_error(where).cast(IMAGE_TEXT)).when(document.isNotNull(), F.from_json(text, IMAGE_TEXT))
+
+
+def as_topic(records: DataFrame, offset: Column, timestamp: Column, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Published ``key`` and ``value`` texts as records that a topic reader understands.
+
+    A key always goes to the same partition. ``offset`` must rise in publishing
+    order; it may have gaps, as in a compacted topic.
+    """
+    key = F.col("key").cast("binary")
+    return records.select(
+        key.alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(TENANTS_TOPIC).alias("topic"),
+        F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+        offset.cast("long").alias("offset"),
+        timestamp.alias("timestamp"),
+    )
 
 
 def change_records(
@@ -188,21 +214,35 @@ def publish_changes(
     progress_root: str,
     include: Sequence[str] = DEFAULT_INCLUDE,
 ) -> int | None:
-    """Append records for changes after the last published lsn; return the new mark.
+    """Append the changes after the last published lsn to a topic; return the new mark.
 
-    The mark is a one-row versioned table under ``progress_root``; each run
-    writes its new version after the records are appended, so a rerun after a
-    crash between the two steps republishes at most that one run's records.
+    Records carry the time of capture. Each run writes one folder of the topic,
+    then saves its mark as a new version under ``progress_root``. A run that
+    stopped in between is finished by the next one, which repeats no record.
     """
-    from ..sources import versions
-
-    previous = versions.read_latest(spark, progress_root)
-    last = previous.first().lsn if previous is not None else None
+    done = versions.versions(spark, progress_root)
+    last = spark.read.parquet(done[-1]).first().lsn if done else None
     todo = captured if last is None else captured.where(F.col("lsn") > F.lit(last))
-    records = change_records(todo, include)
-    mark = todo.agg(F.max("lsn").alias("lsn")).first().lsn
-    if mark is None:
+    newest = todo.agg(F.max("lsn")).first()[0]
+    if newest is None:
         return last
-    records.write.mode("append").parquet(topic_dir)
-    versions.write_next(spark.createDataFrame([(int(mark),)], "lsn bigint"), progress_root)
-    return int(mark)
+    run = len(done) + 1
+    mark = versions.planned(spark, progress_root, run, lsn=newest)["lsn"]
+    todo = todo.where(F.col("lsn") <= mark)
+    times = todo.groupBy("lsn").agg(F.min("captured_at").alias("captured_at"))
+    records = change_records(todo, include).join(times, "lsn")
+    versions.write_once(as_topic(records, F.col("lsn") * 2 + F.col("sub"), F.col("captured_at")), f"{topic_dir}/run={run}")
+    versions.write_next(spark.createDataFrame([(mark,)], "lsn bigint"), progress_root)
+    return mark
+
+
+def publish_snapshot(table: DataFrame, topic_dir: str, at: Column | None = None) -> None:
+    """Append read events for every row of a table to a topic, once per topic.
+
+    ``at`` is the records' time; by default the time of publishing.
+    """
+    spark = table.sparkSession
+    path = f"{topic_dir}/run=0"
+    if not versions.committed(spark, path):
+        offset = F.col("id") + next_offset(spark, topic_dir)
+        versions.write_once(as_topic(snapshot_records(table), offset, F.current_timestamp() if at is None else at), path)

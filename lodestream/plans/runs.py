@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from ..functions.protobuf import RegisteredSchema
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..operators import cdc, entities, tables
+from ..session import stage_table
 from ..sources import versions
+from ..sources.topics import next_offset, read_topic
 from . import enrich as E
 from . import publish
 
 
 @dataclass
 class WriteRun:
+    """What a run committed; ``feed`` is the typed change feed when it was published."""
+
     table_version: str
     rejects: str
     high_water: int
+    feed: DataFrame | None = None
 
 
 def apply_and_write(
@@ -36,30 +41,59 @@ def apply_and_write(
     state_root: str,
     tenants_topic_dir: str | None = None,
     base_table: DataFrame | None = None,
+    methods: tuple[str, ...] = tables.WRITE_METHODS,
 ) -> WriteRun:
-    """Apply write requests to the latest table version and commit the results.
+    """Apply the write requests that no earlier run applied, and commit the results.
+
+    Writes the new table version, the rejected requests with their error codes
+    and, when ``tenants_topic_dir`` is given, the change feed as records of that
+    topic. ``base_table`` is the table before the first run.
 
-    Writes the new table version, appends the rejected requests with their
-    error codes, saves the new id high-water mark as a new state version and,
-    when ``tenants_topic_dir`` is given, appends the change feed as JSON
-    records (key, value) to that topic folder. ``base_table`` seeds an empty
-    ``table_root``.
+    The last thing written is one record under ``state_root`` that names the
+    table version, the id high-water mark and the last request. Later runs start
+    from that record alone, so a run that stopped earlier counts as not done:
+    the next one covers the same requests and repeats no id, reject or event.
     """
-    table = versions.read_latest(spark, table_root)
-    if table is None:
-        if base_table is None:
-            raise ValueError(f"no table version under {table_root} and no base table")
-        table = base_table
-    state = versions.read_latest(spark, state_root)
-    high = int(state.first().high_water) if state is not None else None
-    result = tables.apply_requests(table, requests, high_water=high)
-    table_path = versions.write_next(result.table, table_root)
-    result.rejects.write.mode("append").parquet(rejects_dir)
+    done = versions.versions(spark, state_root)
+    run = len(done) + 1
+    state = spark.read.parquet(done[-1]).first() if done else None
+    if state is None and base_table is None:
+        raise ValueError(f"no earlier run under {state_root} and no base table")
+    table = spark.read.parquet(state.table_version) if state else base_table
+    if state:
+        requests = requests.where(F.col("request_id") > state.last_request)
+    newest = requests.agg(F.max("request_id")).first()[0]
+    if newest is None:
+        newest = state.last_request if state else -1
+    first_offset = next_offset(spark, tenants_topic_dir) if tenants_topic_dir else 0
+    plan = versions.planned(spark, state_root, run, last_request=newest, first_offset=first_offset)
+    requests = requests.where(F.col("request_id") <= plan["last_request"])
+
+    result = tables.apply_requests(table, requests, high_water=state.high_water if state else None, methods=methods)
+    table_path = os.path.join(table_root, f"{versions.VERSION_PREFIX}{run:010d}")
+    versions.write_once(result.table, table_path)
+    versions.write_once(result.rejects, os.path.join(rejects_dir, f"run={run}"))
+    feed = None
     if tenants_topic_dir is not None:
-        publish.encode_feed(tables.flat_feed(result.feed)).write.mode("append").parquet(tenants_topic_dir)
-    new_high = int(result.new_high_water.first().high_water)
-    versions.write_next(spark.createDataFrame([(new_high,)], "high_water bigint"), state_root)
-    return WriteRun(table_path, rejects_dir, new_high)
+        feed = stage_table(tables.flat_feed(result.feed), "change-feed")
+        received = requests.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+        records = publish.encode_feed(feed).join(received, "request_id")
+        offset = F.col("request_id") * 2 + F.col("sub") + plan["first_offset"]
+        versions.write_once(
+            publish.as_topic(records, offset, F.col("received_at")), os.path.join(tenants_topic_dir, f"run={run}")
+        )
+    high = int(result.new_high_water.first().high_water)
+    commit = spark.createDataFrame(
+        [(table_path, high, plan["last_request"])], "table_version string, high_water bigint, last_request bigint"
+    )
+    versions.write_next(commit, state_root)
+    return WriteRun(table_path, rejects_dir, high, feed)
+
+
+def lookup_from_topic(spark: SparkSession, topic_dir: str, lookup_root: str) -> str:
+    """Build the tenant lookup from a published topic, in publishing order, as a new version."""
+    images = cdc.kept_images(read_topic(spark, topic_dir))
+    return versions.write_next(cdc.latest_by_key(images, position=F.col("offset")), lookup_root)
 
 
 def validate_and_split(requests: DataFrame, accepted_dir: str, rejected_dir: str) -> None:

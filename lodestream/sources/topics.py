@@ -11,8 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .versions import exists
 from ..schemas import CAPTURED_CHANGE, RECORD, TENANT_REQUEST, TENANT_ROW, TOPIC_SCHEMA
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -36,8 +38,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """Batch replay of a topic stored as Parquet records."""
-    return spark.read.schema(RECORD).parquet(path)
+    """Batch replay of a topic stored as Parquet records, in one folder or one per run."""
+    return spark.read.schema(RECORD).parquet(path).select(*RECORD.fieldNames())
+
+
+def next_offset(spark: SparkSession, path: str) -> int:
+    """The first offset above all in a topic folder (0 for a new topic)."""
+    if not exists(spark, path):
+        return 0
+    last = read_topic(spark, path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,13 +62,18 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+def read_kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int = 10_000_000
+) -> DataFrame:
     """A Kafka topic read as a stream from the earliest offset.
 
-    Needs Spark's Kafka package on the classpath; returns the record columns.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so that a first run works
+    through a backlog in steps. Needs Spark's Kafka package on the classpath;
+    returns the record columns.
     """
     return (
         spark.readStream.format("kafka")
+        .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")

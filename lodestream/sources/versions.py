@@ -82,6 +82,18 @@ def write_once(df: DataFrame, path: str) -> None:
         raise OSError(f"could not name the finished write {path}")
 
 
+def planned(spark: SparkSession, root: str, run: int, **bounds: int) -> dict[str, int]:
+    """The bounds of a run, as its first attempt saved them.
+
+    A job that writes several outputs saves how far it will read before it
+    writes any. Started again after a stop, it reads just as far and so makes
+    the same outputs, of which ``write_once`` skips the finished ones.
+    """
+    path = os.path.join(root, "planned", f"run={run}")
+    write_once(spark.createDataFrame([tuple(bounds.values())], ", ".join(f"{name} bigint" for name in bounds)), path)
+    return spark.read.parquet(path).first().asDict()
+
+
 def stamp(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Bytes, number of files and time of the last change of a table: differs after an append."""
     p, fs = _fs(spark, path)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from collections import Counter
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from lodestream import catalog
 from lodestream.plans import enrich as E
 from lodestream.plans import publish, runs
 from lodestream.sources import versions
+from lodestream.sources.topics import read_topic
 
 
 def _tmp() -> str:
@@ -30,7 +34,7 @@ def test_apply_and_write_in_two_runs_equals_one(spark, sf001):
     whole = catalog.tenant_table_apply_requests(spark, sf001)
     assert sorted(map(tuple, spark.read.parquet(second.table_version).collect())) == sorted(map(tuple, whole.collect()))
     assert spark.read.parquet(rej).count() == catalog.request_rejects(spark, sf001).count()
-    published = spark.read.parquet(topic).collect()
+    published = read_topic(spark, topic).collect()
     assert len(published) == catalog.cdc_json_encode(spark, sf001).count()
     for r in published:
         assert "id" in json.loads(r.key)
@@ -91,8 +95,8 @@ def test_publish_resumes_after_last_lsn(spark, sf001):
     publish.publish_changes(spark, captured.where(F.col("lsn") <= mid), f"{root}/topic", f"{root}/progress")
     publish.publish_changes(spark, captured, f"{root}/topic", f"{root}/progress")
     publish.publish_changes(spark, captured, f"{root}/topic", f"{root}/progress")
-    got = sorted(map(tuple, spark.read.parquet(f"{root}/topic").collect()))
-    assert got == sorted(map(tuple, catalog.tenant_change_publish(spark, sf001).collect()))
+    got = Counter((bytes(r.key).decode(), r.value and bytes(r.value).decode()) for r in read_topic(spark, f"{root}/topic").collect())
+    assert got == Counter((r.key, r.value) for r in catalog.tenant_change_publish(spark, sf001).collect())
 
 
 def test_replayed_batch_writes_nothing_twice(spark, sf0001):
@@ -105,3 +109,57 @@ def test_replayed_batch_writes_nothing_twice(spark, sf0001):
     write(enriched, 3)  # the same batch again, as after a restart
     total = sum(spark.read.parquet(os.path.join(out, t)).count() for t in ("customers-enriched", "customers-without-tenant"))
     assert total == enriched.count()
+
+
+@pytest.mark.parametrize("stop", range(1, 6))
+def test_run_stopped_between_writes_repeats_nothing(spark, sf0001, monkeypatch, stop):
+    base = spark.read.parquet(f"{sf0001}/tenant_rows.parquet")
+    reqs = spark.read.parquet(f"{sf0001}/tenant_requests.parquet")
+    cut = reqs.agg(F.percentile_approx("request_id", 0.6)).first()[0]
+    root, real, calls = _tmp(), versions.write_once, []
+    paths = [os.path.join(root, n) for n in ("rejects", "state", "tenants")]
+
+    def failing(df, path):
+        calls.append(path)
+        if len(calls) == stop:
+            raise InterruptedError(path)
+        real(df, path)
+
+    monkeypatch.setattr(versions, "write_once", failing)
+    with pytest.raises(InterruptedError):
+        runs.apply_and_write(spark, f"{root}/table", reqs.where(F.col("request_id") <= cut), *paths, base_table=base)
+    monkeypatch.setattr(versions, "write_once", real)
+    # More requests have arrived by the time the job is started again.
+    runs.apply_and_write(spark, f"{root}/table", reqs, *paths, base_table=base)
+    last = runs.apply_and_write(spark, f"{root}/table", reqs, *paths)
+    whole = catalog._apply(spark, sf0001)
+    assert sorted(map(tuple, spark.read.parquet(last.table_version).collect())) == sorted(map(tuple, whole.table.collect()))
+    rejected = sorted(r.request_id for r in spark.read.parquet(paths[0]).collect())
+    assert rejected == sorted(r.request_id for r in whole.rejects.collect())
+    topic = [(r.partition, r.offset) for r in read_topic(spark, paths[2]).collect()]
+    assert len(topic) == len(set(topic)) == whole.feed.count()
+
+
+def test_half_written_folders_do_not_count(spark):
+    root = _tmp()
+    df = spark.range(10)
+    df.write.parquet(f"{root}/v0000000001")
+    os.remove(f"{root}/v0000000001/_SUCCESS")  # as a killed write leaves it
+    assert versions.versions(spark, root) == []
+    path = versions.write_next(df, root)
+    assert spark.read.parquet(path).count() == 10 and len(versions.versions(spark, root)) == 1
+
+
+def test_published_topic_feeds_the_enrichment(spark, sf0001):
+    customers = catalog.decoded_customers(spark, sf0001)
+    captured = spark.read.parquet(f"{sf0001}/captured_changes.parquet")
+    root = _tmp()
+    publish.publish_changes(spark, captured, f"{root}/topic", f"{root}/progress")
+    first = {}
+    for r in read_topic(spark, f"{root}/topic").collect():
+        tenant = json.loads(bytes(r.key))["id"]
+        first[tenant] = min(first.get(tenant, r.timestamp), r.timestamp)
+    rows = E.enrichment(read_topic(spark, f"{root}/topic"), customers).collect()
+    assert any(r.matched for r in rows)
+    for r in rows:
+        assert r.matched == (r.key_tenant_id in first and first[r.key_tenant_id] <= r.timestamp)
