@@ -73,16 +73,7 @@ def stream_table_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records left-joined to the tenant image current at arrival."""
     customers = E.customers_keyed(decoded_customers(spark, folder))
     joined = E.as_of_join(customers, E.tenant_images(read_table(spark, folder, "tenant_changes")))
-    return joined.select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "join_key",
-        "customer_id",
-        "customer_name",
-        F.col("image.id").alias("tenant_id"),
-        F.col("image.name").alias("tenant_name"),
-        F.col("image.created_at").alias("tenant_created_at"),
-    )
+    return joined.select(*E.join_columns())
 
 
 def tenant_or_default(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,7 +229,9 @@ def apply_requests(
     )
 
     def build_feed() -> DataFrame:
-        return _change_feed(_cut(targeted, "classified-requests"), universe, created, request_bucket)
+        requests_ = _cut(targeted, "classified-requests")
+        touched = requests_.where(F.col("error").isNull()).select(F.col("tenant_id").alias("id")).distinct()
+        return _change_feed(requests_, universe.join(touched, "id", "left_semi"), created, request_bucket)
 
     return WriteResult(new_table, rejects, high_water, new_high_water, build_feed)
 

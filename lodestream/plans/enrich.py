@@ -16,7 +16,7 @@ before its tenant is dead-lettered for good.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import protobuf as pb
@@ -65,6 +65,20 @@ def as_of_join(
     )
 
 
+def join_columns() -> list[Column]:
+    """The flat output shape of the bare as-of join."""
+    return [
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.col("join_key"),
+        F.col("customer_id"),
+        F.col("customer_name"),
+        F.col("image.id").alias("tenant_id"),
+        F.col("image.name").alias("tenant_name"),
+        F.col("image.created_at").alias("tenant_created_at"),
+    ]
+
+
 def enrichment(
     tenant_changes: DataFrame,
     decoded_customers: DataFrame,

@@ -259,27 +259,3 @@ FROM prior
 UNION ALL
 SELECT rid, 1, NULL, id, NULL, NULL FROM prior WHERE method = 'DELETE'
 """
-
-ORACLES: dict[str, str] = {
-    "cdc_drop_empty": CDC_DROP_EMPTY_SQL,
-    "cdc_row_image": CDC_ROW_IMAGE_SQL,
-    "cdc_rekey": CDC_REKEY_SQL,
-    "tenant_lookup_build": TENANT_LOOKUP_BUILD_SQL,
-    "latest_by_key": LATEST_BY_KEY_SQL,
-    "tenant_lookup_as_of": TENANT_LOOKUP_AS_OF_SQL,
-    "tenant_versions": TENANT_VERSIONS_SQL,
-    "cdc_table_filter": CDC_TABLE_FILTER_SQL,
-    "cdc_topic_route": CDC_TOPIC_ROUTE_SQL,
-    "cdc_snapshot": CDC_SNAPSHOT_SQL,
-    "blank_name_filter": BLANK_NAME_FILTER_SQL,
-    "table_lookup": TABLE_LOOKUP_SQL,
-    "validate_rows": VALIDATE_ROWS_SQL,
-    "table_insert": TABLE_INSERT_SQL,
-    "table_update": TABLE_UPDATE_SQL,
-    "table_delete": TABLE_DELETE_SQL,
-    "tenant_lookup_merge": TENANT_LOOKUP_MERGE_SQL,
-    "cdc_json_decode": CDC_JSON_DECODE_SQL,
-    "tenant_table_apply_requests": TENANT_TABLE_APPLY_REQUESTS_SQL,
-    "request_rejects": REQUEST_REJECTS_SQL,
-    "cdc_change_feed": CDC_CHANGE_FEED_SQL,
-}

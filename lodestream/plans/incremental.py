@@ -22,14 +22,14 @@ def save_state(lookup: DataFrame, path: str) -> None:
     lookup.write.mode("errorifexists").parquet(path)
 
 
-def resume(
+def resume_join(
     state: DataFrame,
     cut: Column,
     later_changes: DataFrame,
     later_decoded_customers: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Enrichment rows for the records after ``cut``, starting from ``state``.
+    """As-of joined customers for the records after ``cut``, starting from ``state``.
 
     Every later record has a timestamp after the cut, so the saved images,
     placed at the cut itself, precede all of them in merge order.
@@ -44,5 +44,15 @@ def resume(
         "created_at",
     )
     images = seeded.unionByName(kept_images(later_changes))
-    joined = E.as_of_join(E.customers_keyed(later_decoded_customers), images, bucket_seconds)
-    return E.route(joined)
+    return E.as_of_join(E.customers_keyed(later_decoded_customers), images, bucket_seconds)
+
+
+def resume(
+    state: DataFrame,
+    cut: Column,
+    later_changes: DataFrame,
+    later_decoded_customers: DataFrame,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Enrichment rows for the records after ``cut`` (see ``resume_join``)."""
+    return E.route(resume_join(state, cut, later_changes, later_decoded_customers, bucket_seconds))

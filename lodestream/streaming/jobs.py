@@ -106,16 +106,7 @@ def start_join(
     """Start the bare streaming as-of join into a Parquet folder (file sink)."""
     from ..operators.entities import decode_customers
 
-    joined = as_of_join_stream(tenant_stream, decode_customers(customer_stream, registry)).select(
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        "join_key",
-        "customer_id",
-        "customer_name",
-        F.col("image.id").alias("tenant_id"),
-        F.col("image.name").alias("tenant_name"),
-        F.col("image.created_at").alias("tenant_created_at"),
-    )
+    joined = as_of_join_stream(tenant_stream, decode_customers(customer_stream, registry)).select(*batch_enrich.join_columns())
     return _start(joined.writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 

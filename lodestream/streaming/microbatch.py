@@ -7,31 +7,32 @@ batch. Everything stays in the JVM except the Protobuf decoding, and the join
 keeps the batch job's protection against hot keys (time buckets split per
 key), so one tenant with a third of the records does not end up in one task.
 
-State is the lookup table, one row per tenant id, written after each batch
-under ``<checkpoint>/lookup/batch_id=<id>``. A batch replayed after a failure
-reads the state written before it and skips any output or state it had
-already committed, so replays neither lose nor repeat records. Each batch reads and writes the
-whole lookup, so this suits streams whose batches are large compared with the
-number of tenants; the state-store job suits small, frequent batches.
+State is the tenant lookup. Each batch writes the tenants that it changed under
+``<checkpoint>/lookup/batch_id=<id>``; every ``COMPACT_EVERY`` batches the whole
+lookup is written instead, so that a reader needs few folders. A batch replayed
+after a failure reads the state written before it and skips any output or state
+it had already committed, so replays neither lose nor repeat records.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.protobuf import RegisteredSchema
-from ..operators.cdc import merge_lookup
+from ..operators.cdc import merge_lookup, tenant_lookup
 from ..operators.entities import decode_customers
 from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..sources import versions
 from ..sources.versions import write_once
-from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder
+from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, topic_writer
 
 LOOKUP_SCHEMA = (
     "tenant_id bigint, name string, created_at timestamp, last_op string, last_partition int, last_offset bigint"
@@ -40,21 +41,33 @@ LOOKUP_SCHEMA = (
 STATE_TIME = "0001-01-01 00:00:00"
 
 
+# A lookup folder whose batch number is divisible by this holds all tenants.
+COMPACT_EVERY = 32
+
+
 def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The lookup saved by the latest batch before ``batch_id`` (empty if none)."""
-    done = [
+    """The lookup as the batches before ``batch_id`` left it (empty if none)."""
+    done = sorted(
         int(name.split("=", 1)[1])
         for name in versions.children(spark, root)
         if name.startswith(f"{BATCH_DIR}=") and versions.committed(spark, os.path.join(root, name))
+    )
+    done = [n for n in done if n < batch_id]
+    whole = max((n for n in done if n % COMPACT_EVERY == 0), default=0)
+    parts = [
+        spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(root, f"{BATCH_DIR}={n}")).withColumn("_batch", F.lit(n))
+        for n in done
+        if n >= whole
     ]
-    best = max((n for n in done if n < batch_id), default=None)
-    if best is None:
+    if not parts:
         return spark.createDataFrame([], LOOKUP_SCHEMA)
-    return spark.read.parquet(os.path.join(root, f"{BATCH_DIR}={best}"))
+    columns = parts[0].columns[1:-1]
+    rows = reduce(DataFrame.unionByName, parts).groupBy("tenant_id").agg(F.max_by(F.struct(*columns), "_batch").alias("r"))
+    return rows.select("tenant_id", "r.*")
 
 
-def batch_writer(registry: dict[int, RegisteredSchema], out_root: str, state_root: str):
-    """The ``foreachBatch`` function: join, write both topics, save the lookup."""
+def _batch_job(registry: dict[int, RegisteredSchema], state_root: str, write_rows: Callable[[DataFrame, int], None]):
+    """A ``foreachBatch`` function: as-of join, ``write_rows`` on the joined customers, save the lookup."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -63,28 +76,38 @@ def batch_writer(registry: dict[int, RegisteredSchema], out_root: str, state_roo
             changes = rows.where(F.col("_side") == 0).drop("_side")
             decoded = decode_customers(rows.where(F.col("_side") == 1).drop("_side"), registry).persist()
             state = _state_before(spark, state_root, batch_id)
-            enriched = incremental.resume(
-                state, F.to_timestamp(F.lit(STATE_TIME)), changes, decoded
-            )
-            encoded = batch_enrich.with_encoded(enriched, registry).select(
-                "topic", "source_partition", "source_offset", "key", "value", "key_scope", "key_entity_id",
-                "key_tenant_id", "customer_id", "customer_name", "tenant_id", "tenant_name",
-            ).persist()
-            for topic in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC):
-                write_once(
-                    encoded.where(F.col("topic") == topic).drop("topic"),
-                    os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}"),
-                )
-            encoded.unpersist()
+            write_rows(incremental.resume_join(state, F.to_timestamp(F.lit(STATE_TIME)), changes, decoded), batch_id)
             decoded.unpersist()
-            new_state = merge_lookup(state, changes)
-            write_once(new_state, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
+            saved = merge_lookup(state, changes) if batch_id % COMPACT_EVERY == 0 else tenant_lookup(changes)
+            write_once(saved, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
         finally:
             rows.unpersist()
 
     return write
 
 
+def _start_batched(tenant_stream: DataFrame, customer_stream: DataFrame, job, checkpoint: str, available_now: bool) -> StreamingQuery:
+    both = tenant_stream.withColumn("_side", F.lit(0)).unionByName(customer_stream.withColumn("_side", F.lit(1)))
+    return _start(both.writeStream.foreachBatch(job), checkpoint, available_now)
+
+
+def start_join_batched(
+    tenant_stream: DataFrame,
+    customer_stream: DataFrame,
+    registry: dict[int, RegisteredSchema],
+    out: str,
+    checkpoint: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Start the bare as-of join per micro-batch; one ``batch_id=<n>`` folder each under ``out``."""
+
+    def write_rows(joined: DataFrame, batch_id: int) -> None:
+        write_once(joined.select(*batch_enrich.join_columns()), os.path.join(out, f"{BATCH_DIR}={batch_id}"))
+
+    job = _batch_job(registry, os.path.join(checkpoint, "lookup"), write_rows)
+    return _start_batched(tenant_stream, customer_stream, job, checkpoint, available_now)
+
+
 def start_enrichment_batched(
     tenant_stream: DataFrame,
     customer_stream: DataFrame,
@@ -97,6 +120,10 @@ def start_enrichment_batched(
     spark = tenant_stream.sparkSession
     ensure_folder(spark, os.path.join(out_root, DEAD_LETTER_TOPIC), SINK_SCHEMA)
     ensure_folder(spark, os.path.join(out_root, ENRICHED_TOPIC), SINK_SCHEMA)
-    both = tenant_stream.withColumn("_side", F.lit(0)).unionByName(customer_stream.withColumn("_side", F.lit(1)))
-    writer = both.writeStream.foreachBatch(batch_writer(registry, out_root, os.path.join(checkpoint, "lookup")))
-    return _start(writer, checkpoint, available_now)
+    write_topics = topic_writer(out_root, registry)
+    job = _batch_job(
+        registry,
+        os.path.join(checkpoint, "lookup"),
+        lambda joined, batch_id: write_topics(batch_enrich.route(joined), batch_id),
+    )
+    return _start_batched(tenant_stream, customer_stream, job, checkpoint, available_now)

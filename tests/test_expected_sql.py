@@ -6,8 +6,9 @@ import duckdb
 import pytest
 
 from lodestream import catalog
-from lodestream.plans.oracles import ORACLES
+from lodestream.plans import expected_sql
 
+EXPECTED = {name.removesuffix("_SQL").lower(): sql for name, sql in vars(expected_sql).items() if name.endswith("_SQL") and name[0] != "_"}
 TABLES = ["tenant_rows", "tenant_requests", "tenant_changes", "customer_records", "captured_changes", "topic_schemas"]
 
 
@@ -26,8 +27,8 @@ def con(sf001):
     return c
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_matches_expected_sql(spark, sf001, con, name):
     got = sorted(repr(tuple(_norm(x) for x in r)) for r in getattr(catalog, name)(spark, sf001).collect())
-    exp = sorted(repr(tuple(_norm(x) for x in r)) for r in con.execute(ORACLES[name]).fetchall())
+    exp = sorted(repr(tuple(_norm(x) for x in r)) for r in con.execute(EXPECTED[name]).fetchall())
     assert got == exp
