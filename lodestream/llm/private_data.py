@@ -130,7 +130,8 @@ def find(docs: DataFrame, min_confidence: float = 0.8, min_seeds: int = 3) -> Da
     """
     marked = stage_table(_marked(docs), "private-data")
     found = _discovered(marked, min_confidence, min_seeds)
-    joined = marked.join(found, ["doc_id", "text_key"], "left")
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "more")
+    joined = marked.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
     spans = F.when(F.col("more").isNull(), F.col("spans")).otherwise(F.concat("spans", "more"))
     return joined.select("doc_id", "text_key", F.sort_array("spans").alias("base"), F.sort_array(spans).alias("spans"))
 
@@ -163,5 +164,5 @@ def redact(docs: DataFrame) -> DataFrame:
                 a.parts, array(substring(text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
             a -> array_join(a.parts, '') || substring(text, a.at + 1))"""
     )
-    joined = docs.join(found, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

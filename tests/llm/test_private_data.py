@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from lodestream.llm import private_data
 from tests.llm.helpers import documents
 
@@ -63,6 +65,10 @@ def test_labels_of_known_secrets_reveal_others(spark):
     assert clean[9] == 'TOKEN = "<secret>"!! x' and clean[12] == 'token = "<email>"'
     assert clean[10] == texts[10] and clean[13] is None
     assert private_data.redact(docs).columns == docs.columns
+    nameless = docs.where("doc_id in (9, 10)").withColumn("doc_id", F.lit(None).cast("long"))
+    assert sorted(r.text for r in private_data.redact(docs.unionByName(nameless)).where("doc_id is null").collect()) == sorted(
+        [clean[9], clean[10]]
+    )
 
 
 def test_empty_table(spark):
