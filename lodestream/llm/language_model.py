@@ -284,7 +284,7 @@ def _shared_folder(docs: DataFrame) -> str:
 
 
 def train(
-    docs: DataFrame, folder: str | None = None, shard_bytes: int = 32 << 20, sample: float = 0.01, pairs_at_once: int = 2_000_000
+    docs: DataFrame, folder: str | None = None, shard_bytes: int = 16 << 20, sample: float = 0.01, pairs_at_once: int = 1_000_000
 ) -> Model:
     """Count the texts of ``docs`` and store the model in ``folder``.
 
