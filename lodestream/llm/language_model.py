@@ -155,6 +155,69 @@ def _discounts(totals: np.ndarray) -> np.ndarray:
     return np.array([0.0, *(np.clip(k - (k + 1) * y * b / a, 0.0, k) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))])
 
 
+def _send_pairs(layout: Layout, unit: int, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    return _blocks(layout.of_pairs(before, word) // unit, _pack_pairs, [before, word, count])
+
+
+def _send_words(layout: Layout, unit: int, names: np.ndarray, *sums: np.ndarray) -> pa.RecordBatch:
+    return _blocks(layout.of_words(names) // unit, lambda *columns: _pack(list(columns)), [names, *sums])
+
+
+#: For pairs and for words: how to read a block, how many of its columns are keys, and how to send it on.
+_KINDS = {"pairs": (_unpack_pairs, 2, _send_pairs), "words": (_unpack, 1, _send_words)}
+
+
+def _forward(batches: Iterator[pa.RecordBatch], kind: str, layout: Layout, unit: int, at_once: int) -> Iterator[pa.RecordBatch]:
+    """Merge blocks meant for neighbouring shards and send them on, ``unit`` shards to a block."""
+    unpack, keys, send = _KINDS[kind]
+    held: list = []
+    size = 0
+
+    def flush() -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        names, sums = _sum_by(columns[:keys], columns[keys:])
+        return send(layout, unit, *names, *sums)
+
+    for batch in batches:
+        for row in range(batch.num_rows):
+            if batch["shard"][row].as_py() < 0:
+                yield batch.slice(row, 1)
+                continue
+            held.append(unpack(batch["block"][row].as_py()))
+            size += len(held[-1][0])
+            if size >= at_once:
+                yield flush()
+                held.clear()
+                size = 0
+    if held:
+        yield flush()
+
+
+def _first_unit(shards: int, fan_out: int) -> int:
+    unit = 1
+    while unit * fan_out < shards:
+        unit *= fan_out
+    return unit
+
+
+def _deliver(blocks: DataFrame, kind: str, layout: Layout, fan_out: int, at_once: int) -> DataFrame:
+    """Bring blocks to their shards in steps.
+
+    A task that sent its pairs to every shard at once would make ever smaller
+    blocks as the number of shards grows. So it sends them to at most ``fan_out``
+    ranges of shards, whose tasks merge what arrives and send it on in turn.
+    """
+    unit = _first_unit(layout.shards, fan_out)
+    while unit > 1:
+        unit //= fan_out
+
+        def forward(batches: Iterator[pa.RecordBatch], unit: int = unit) -> Iterator[pa.RecordBatch]:
+            return _forward(batches, kind, layout, unit, at_once)
+
+        blocks = blocks.repartition("shard").mapInArrow(forward, blocks.schema)
+    return blocks
+
+
 @dataclass(frozen=True)
 class Model:
     """Totals of the training texts; the counts themselves lie in ``layout.folder``."""
@@ -200,13 +263,13 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
             yield batch["text"].slice(start, 512)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout, at_once: int) -> Iterator[pa.RecordBatch]:
+def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout, unit: int, at_once: int) -> Iterator[pa.RecordBatch]:
     held: list[np.ndarray] = []
 
     def flush() -> pa.RecordBatch:
         token = np.concatenate(held)
         (before, word), (count,) = _sum_by([contexts(token), token], [np.ones(len(token), np.int64)])
-        return _blocks(layout.of_pairs(before, word), _pack_pairs, [before, word, count])
+        return _send_pairs(layout, unit, before, word, count)
 
     for part in _parts(batches):
         held.append(tokens(part)[0])
@@ -217,7 +280,7 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout, at_once: int
         yield flush()
 
 
-def _store_pairs(group: pa.Table, layout: Layout) -> pa.Table:
+def _store_pairs(group: pa.Table, layout: Layout, unit: int) -> pa.Table:
     """Merge the blocks of one shard, store its pairs and pass on what they say about words."""
     parts = [_unpack_pairs(block.as_py()) for block in group["block"]]
     (before, word), (count,) = _sum_by(
@@ -236,7 +299,7 @@ def _store_pairs(group: pa.Table, layout: Layout) -> pa.Table:
     firsts, after = _sum_by([before], [count, count == 1, count == 2, count > 2])
     fill = [[*columns, *[zero[: len(words[0])]] * 4], [*[zero[: len(firsts[0])]] * 2, *(c.astype(np.int64) for c in after)]]
     (names,), sums = _sum_by([np.concatenate([words[0], firsts[0]])], [np.concatenate(c) for c in zip(*fill)])
-    blocks = _blocks(layout.of_words(names), lambda *c: _pack(list(c)), [names, *(s.astype(np.uint32) for s in sums)])
+    blocks = _send_words(layout, unit, names, *sums)
     totals = pa.record_batch([pa.array([-1], pa.int32()), pa.array([_pack([of])], pa.binary())], names=["shard", "block"])
     return pa.Table.from_batches([blocks, totals])
 
@@ -284,36 +347,41 @@ def _shared_folder(docs: DataFrame) -> str:
 
 
 def train(
-    docs: DataFrame, folder: str | None = None, shard_bytes: int = 16 << 20, sample: float = 0.01, pairs_at_once: int = 1_000_000
+    docs: DataFrame,
+    folder: str | None = None,
+    shard_bytes: int = 16 << 20,
+    sample: float = 0.01,
+    pairs_at_once: int = 1_000_000,
+    fan_out: int = 1024,
 ) -> Model:
     """Count the texts of ``docs`` and store the model in ``folder``.
 
     The folder must be mounted under the same path on all machines; without
     one, a new folder below ``spark.checkpoint.dir`` is used. ``shard_bytes`` is
     the text that feeds one shard, ``pairs_at_once`` what a task holds before it
-    sends a block to each shard. ``sample`` only decides how frequent words are
+    sends a block to each of up to ``fan_out`` ranges of shards. ``sample`` only decides how frequent words are
     spread, not what is counted. Null texts count as empty: an END alone.
     """
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(4, size // shard_bytes)
+    unit = _first_unit(shards, fan_out)
     layout = Layout(folder or _shared_folder(docs), shards, _frequent(texts, shards, sample))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_pairs(batches, layout, pairs_at_once)
+        return _count_pairs(batches, layout, unit, pairs_at_once)
 
     def store_pairs(group: pa.Table) -> pa.Table:
-        return _store_pairs(group, layout)
+        return _store_pairs(group, layout, unit)
 
     def store_words(group: pa.Table) -> pa.Table:
         return _store_words(group, layout)
 
     blocks = "shard int, block binary"
+    pairs = _deliver(texts.mapInArrow(count_pairs, blocks), "pairs", layout, fan_out, pairs_at_once)
+    words = _deliver(pairs.groupBy("shard").applyInArrow(store_pairs, blocks), "words", layout, fan_out, pairs_at_once)
     totals = (
-        texts.mapInArrow(count_pairs, blocks)
-        .groupBy("shard")
-        .applyInArrow(store_pairs, blocks)
-        .groupBy("shard")
+        words.groupBy("shard")
         .applyInArrow(store_words, "pairs array<long>, words array<long>, sums array<long>")
         .select(*(F.sum(F.get(c, F.lit(i))).alias(f"{c}{i}") for c, n in (("pairs", 4), ("words", 4), ("sums", 3)) for i in range(n)))
         .first()
