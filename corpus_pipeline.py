@@ -26,14 +26,18 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    copies = simhash.near_duplicates(docs, shingle=3, bits=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return simhash.drop_copies(docs, shingle=3, bits=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold benchmark passages."""
-    leaks = decontaminate.contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop the documents that hold benchmark passages.
+
+    They are named by a hash of their text, so null and repeated ids do no harm.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = decontaminate.contaminated(texts, corpus_table(spark, sf_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct()
+    return docs.join(leaks, F.xxhash64("text") == F.col("_key"), "left_anti")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,17 +51,23 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[p
         for start in range(0, batch.num_rows, 512):
             part = batch.slice(start, 512)
             found = np.array([fingerprint(t.as_buffer().to_pybytes(), shingle) for t in part["text"]], np.uint64)
-            yield pa.record_batch([part["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch(
+                [part["doc_id"], part["text_key"], pa.array(found.view(np.int64))], names=["doc_id", "text_key", "fingerprint"]
+            )
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of every text."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    """``doc_id``, ``text_key`` (a hash of the text) and ``fingerprint`` (the 64 bits as a signed long) of every text."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_key"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _fingerprints(batches, shingle)
 
-    return texts.mapInArrow(run, "doc_id long, fingerprint long")
+    return texts.mapInArrow(run, "doc_id long, text_key long, fingerprint long")
 
 
 def _block_keys(bits: int) -> list[Column]:
@@ -136,17 +142,43 @@ def links(distinct: DataFrame, bits: int = 3, part_rows: int = 4096) -> DataFram
 def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
-    Returns ``doc_id``, ``fingerprint`` (long) and ``component_id``, the smallest
-    ``doc_id`` of the group. Null and empty texts have fingerprint 0 and are
-    grouped by it. Repeated rows stay, each with its group; an empty table gives
-    an empty result. Only ``doc_id`` and ``text`` of ``docs`` are read.
+    Returns ``doc_id``, ``text_key`` (a hash of the text), ``fingerprint`` (long),
+    ``component_id`` (the smallest ``doc_id`` of the group), ``group_rows`` and
+    ``is_first``, true for the row that stands for its group: the one with the
+    smallest ``doc_id``, null last. Null and empty texts have fingerprint 0 and
+    are grouped by it. Repeated rows stay, each with its group; an empty table
+    gives an empty result. Only ``doc_id`` and ``text`` of ``docs`` are read.
     """
     marked = stage_table(fingerprints(docs, shingle), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    distinct = marked.groupBy("fingerprint").agg(F.min(row).alias("first"), F.count("*").alias("n"))
     joined = connected_components(links(distinct.select("fingerprint"), bits))
     grouped = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = grouped.groupBy("component").agg(F.min("first").alias("head"), F.sum("n").alias("group_rows"))
+    named = grouped.join(groups, "component").select("fingerprint", "head", "group_rows")
+    return marked.join(named, "fingerprint").select(
+        "doc_id",
+        "text_key",
+        "fingerprint",
+        F.col("head.doc_id").alias("component_id"),
+        "group_rows",
+        (row == F.col("head")).alias("is_first"),
+    )
+
+
+def drop_copies(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, all columns kept.
+
+    The row with the smallest ``doc_id`` stays. Rows are told apart by id and
+    text, so a null id, or one id on different texts, loses no group; of rows that
+    repeat both, one stays. Only texts that stand for a group are shuffled.
+    """
+    groups = near_duplicates(docs, shingle, bits).where("group_rows > 1")
+    groups = stage_table(groups.groupBy("doc_id", "text_key").agg(F.first("is_first").alias("is_first")), "copies")
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    alone = keyed.join(groups, same, "left_anti")
+    first = keyed.join(groups.where("is_first"), same, "left_semi").dropDuplicates(["id", "key"])
+    return alone.unionByName(first).select("row.*")

@@ -35,3 +35,11 @@ def test_stages_drop_redact_and_encode(spark, tmp_path):
     assert rows[len(texts) - 1].endswith(" <email>") and rows[3] == texts[3]
     encoded = {r.doc_id: r.n_tokens for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert encoded.keys() == rows.keys() and min(encoded.values()) > 80
+
+
+def test_leaks_go_whatever_their_id(spark, tmp_path):
+    passage = " ".join(f"p{i}" for i in range(30))
+    docs = spark.createDataFrame([(None, f"x {passage} y"), (1, passage), (1, "clean text"), (None, None)], "doc_id long, text string")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(kept.collect(), key=str) == [(1, "clean text"), (None, None)]

@@ -69,7 +69,21 @@ def test_long_chain_and_no_edges(spark):
 
 
 def test_empty_table(spark):
-    assert simhash.near_duplicates(documents(spark, ["a"]).where("false")).count() == 0
+    none = documents(spark, ["a"]).where("false")
+    assert simhash.near_duplicates(none).count() == 0
+    assert simhash.drop_copies(none).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = ("a b c d e f", "g h i j k l", "m n o p q r")
+    rows = [(5, one), (7, one.upper()), (3, two), (5, two), (None, three), (None, three), (9, "s t u"), (None, "s t u"), (4, "v w x")]
+    docs = spark.createDataFrame([(i, t, "keep") for i, t in rows], "doc_id long, text string, row string").repartition(3)
+    kept = simhash.drop_copies(docs)
+    assert kept.columns == docs.columns
+    want = [(5, one), (3, two), (None, three), (9, "s t u"), (4, "v w x")]
+    assert sorted(map(str, kept.select("doc_id", "text").collect())) == sorted(
+        str(r) for r in spark.createDataFrame(want, "doc_id long, text string").collect()
+    )
 
 
 def test_group_bucket_ignores_order():
