@@ -37,6 +37,9 @@ FEATURES = {
     "repeated_word_share": "coalesce(try_divide(n_repeat_words, n_words), 0d)",
 }
 
+#: Texts that are rejected whatever the learned rules say.
+BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
+
 
 def _per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(mask), offsets))
@@ -193,7 +196,11 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> list[Rule]:
-    """Learn rules from at most ``max_labels`` labelled documents, picked by a hash of their id."""
+    """Learn rules from at most ``max_labels`` labelled documents, picked by a hash of their id.
+
+    Documents that fail the base checks are left out: the rules are only asked
+    about the others.
+    """
     sample = (
         labels.where("quality is not null and doc_id is not null")
         .groupBy("doc_id")
@@ -204,6 +211,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000) -> l
     rows = (
         with_statistics(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
         .select("doc_id", "quality", "text_statistics.*")
+        .where(f"not ({BASE_FAILED})")
         .selectExpr("doc_id", "quality", *(f"cast({e} as double) {name}" for name, e in FEATURES.items()))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_labels)
@@ -221,8 +229,7 @@ def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     and columns stay; a column already named ``quality`` is replaced.
     """
     statistics = with_statistics(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col("_row.text").alias("text")))
-    failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
-    flat = statistics.select("_row", "text_statistics.*").withColumn("base_failed", failed)
+    flat = statistics.select("_row", "text_statistics.*").withColumn("base_failed", F.expr(BASE_FAILED))
     flat = flat.withColumn("kept", ~F.col("base_failed") & accepted(rules))
     verdict = F.struct(*STATISTICS, "base_failed", "kept").alias("quality")
     return flat.select(*(F.col("_row")[c].alias(c) for c in docs.columns if c != "quality"), verdict)

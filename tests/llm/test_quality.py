@@ -64,6 +64,17 @@ def test_learned_list_keeps_other_columns_and_rejects_marked_up_text(spark):
     assert {r.doc_id for r in judged.where("quality.kept").collect()} == set(range(80))
 
 
+def test_good_short_texts_do_not_keep_rules_from_being_learned(spark):
+    rng = random.Random(4)
+    plain = [" ".join(f"w{rng.randrange(999)}" for _ in range(60)) for _ in range(80)]
+    marked = [t.replace(" ", "$$$ ") for t in plain[:20]]
+    short = ["few words here"] * 60
+    docs = documents(spark, plain + marked + short)
+    labels = docs.select("doc_id", (~F.col("doc_id").between(80, 99) & (F.col("doc_id") < 130)).cast("int").alias("quality"))
+    judged = quality.judge(docs, quality.fit_rules(docs, labels))
+    assert {r.doc_id for r in judged.where("quality.kept").collect()} == set(range(80))
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, ["a b"])
     labels = spark.createDataFrame([], "doc_id long, quality int")
