@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lodestream.llm.words import SPACE, hashed_spans, mix, text_buffer, windows
 
-STATISTICS = "n_words n_lines word_chars n_symbols n_capitals n_dup_lines n_repeat_words".split()
+STATISTICS = "n_words n_lines word_chars n_symbols n_capitals n_dup_lines n_repeat_words n_stutters".split()
 REPEAT_WINDOW = 8
 
 _LINE_FEED, _SYMBOL, _CAPITAL, _CONTINUED = np.zeros((4, 256), dtype=bool)
@@ -35,6 +35,7 @@ FEATURES = {
     "capital_share": "coalesce(try_divide(n_capitals, word_chars), 0d)",
     "repeated_line_share": "coalesce(try_divide(n_dup_lines, n_lines), 0d)",
     "repeated_word_share": "coalesce(try_divide(n_repeat_words, n_words), 0d)",
+    "stutter_share": "coalesce(try_divide(n_stutters, n_words), 0d)",
 }
 
 #: Texts that are rejected whatever the learned rules say.
@@ -52,7 +53,10 @@ def _repeats(keys: np.ndarray) -> np.ndarray:
 
 
 def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
-    """The STATISTICS of each text in a string column (null: as empty)."""
+    """The STATISTICS of each text in a string column (null: as empty).
+
+    ``n_stutters`` counts the words that repeat the word right before them.
+    """
     data, offsets = text_buffer(column)
     texts = np.arange(len(offsets) - 1)
     own = mix(texts.astype(np.uint64) + np.uint64(1))
@@ -70,6 +74,8 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     change = np.bincount(repeated, minlength=len(words) + 1) - np.bincount(
         repeated + REPEAT_WINDOW, minlength=len(words) + 1
     )
+    word_text = np.repeat(texts, np.diff(first))
+    stutters = word_text[1:][(words[1:] == words[:-1]) & (word_text[1:] == word_text[:-1])]
     return {
         "n_words": np.diff(first),
         "n_lines": n_lines,
@@ -78,6 +84,7 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
         "n_capitals": _per_text(_CAPITAL[data], offsets),
         "n_dup_lines": n_lines - n_distinct,
         "n_repeat_words": _per_text(np.cumsum(change)[:-1] > 0, first),
+        "n_stutters": np.bincount(stutters, minlength=len(texts)),
     }
 
 

@@ -24,6 +24,7 @@ def plain_statistics(text: str | None) -> dict[str, int]:
         "n_capitals": sum("A" <= c <= "Z" for c in text),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": len(covered),
+        "n_stutters": sum(a == b for a, b in zip(words, words[1:])),
     }
 
 
