@@ -153,16 +153,17 @@ def redact(docs: DataFrame) -> DataFrame:
         .where("size(spans) > 0")
         .groupBy("doc_id", "text_key")
         .agg(F.first("spans").alias("spans"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("spans").alias("_spans"))
     )
     names = ", ".join(f"'<{k}>'" for k in KINDS)
     clean = F.expr(
         f"""aggregate(
-            array_sort(_spans, (a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.end - a.end end),
+            array_sort(found.spans, (a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.end - a.end end),
             named_struct('at', 0, 'parts', cast(array() as array<string>)),
             (a, s) -> named_struct('at', greatest(a.at, s.end), 'parts', if(s.start < a.at, a.parts, concat(
-                a.parts, array(substring(text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
-            a -> array_join(a.parts, '') || substring(text, a.at + 1))"""
+                a.parts, array(substring(docs.text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
+            a -> array_join(a.parts, '') || substring(docs.text, a.at + 1))"""
     )
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)
+    same = F.expr("docs.doc_id <=> found.doc_id and xxhash64(docs.text) = found.text_key")
+    text = F.when(F.col("found.spans").isNull(), F.col("docs.text")).otherwise(clean).alias("text")
+    joined = docs.alias("docs").join(found.alias("found"), same, "left")
+    return joined.select(*(text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))
