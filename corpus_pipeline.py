@@ -36,8 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     leaks = decontaminate.contaminated(texts, corpus_table(spark, sf_dir, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("_key")).distinct()
-    return docs.join(leaks, F.xxhash64("text") == F.col("_key"), "left_anti")
+    leaks = leaks.select("doc_id").distinct()
+    return docs.alias("docs").join(leaks.alias("leaks"), F.expr("xxhash64(docs.text) = leaks.doc_id"), "left_anti")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
