@@ -442,6 +442,12 @@ def enrichment_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     return audits.daily_stats(_enrichment(spark, folder))
 
 
+def dead_letter_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and reason: dead letters and the tenants behind them."""
+    images = E.tenant_images(read_table(spark, folder, "tenant_changes"))
+    return audits.dead_letter_trend(E.with_reason(_enrichment(spark, folder), images))
+
+
 def tenant_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant: versions, renames, blank-name versions, longest blank period."""
     return audits.tenant_name_history(cdc.kept_images(read_table(spark, folder, "tenant_changes")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import SIDE_STREAM, SIDE_TABLE, merge_position
@@ -73,12 +73,22 @@ def dead_letter_replay(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(timestamp: str) -> Column:
+    """The UTC calendar day, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / F.lit(86_400_000_000)).cast("int"))
+
+
+def dead_letter_trend(dead_letters: DataFrame) -> DataFrame:
+    """Per UTC day and reason: dead letters and the distinct tenants that they asked for."""
+    return dead_letters.groupBy(_utc_day("timestamp").alias("day"), "reason").agg(
+        F.count("*").alias("dead_letters"), F.countDistinct("key_tenant_id").alias("tenants")
+    )
+
+
 def daily_stats(enriched: DataFrame) -> DataFrame:
     """Per requested tenant and UTC day: enriched, dead-lettered, distinct customers."""
-    # The UTC calendar day, whatever the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
     return (
-        enriched.groupBy(F.col("key_tenant_id").alias("tenant_id"), day.alias("day"))
+        enriched.groupBy(F.col("key_tenant_id").alias("tenant_id"), _utc_day("timestamp").alias("day"))
         .agg(
             F.count(F.when(F.col("topic") == ENRICHED_TOPIC, 1)).alias("enriched"),
             F.count(F.when(F.col("topic") == DEAD_LETTER_TOPIC, 1)).alias("dead_letters"),

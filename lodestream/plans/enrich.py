@@ -159,8 +159,8 @@ def encode_outputs(enriched: DataFrame, registry: dict[int, RegisteredSchema]) -
     return with_encoded(enriched, registry).select("source_partition", "source_offset", "topic", "key", "value")
 
 
-def dead_letter_reasons(enriched: DataFrame, images: DataFrame) -> DataFrame:
-    """Why each dead letter was dead-lettered.
+def with_reason(enriched: DataFrame, images: DataFrame) -> DataFrame:
+    """The dead letters of ``enriched`` with the column ``reason``.
 
     ``blank_name``: a tenant was seen but its name is null or blank;
     ``tenant_not_yet``: none was seen, but an image with that id arrives
@@ -174,7 +174,14 @@ def dead_letter_reasons(enriched: DataFrame, images: DataFrame) -> DataFrame:
         .when(F.col("_known"), F.lit("tenant_not_yet"))
         .otherwise(F.lit("no_tenant"))
     )
-    return marked.select("source_partition", "source_offset", "key_tenant_id", "customer_id", reason.alias("reason"))
+    return marked.withColumn("reason", reason).drop("_known")
+
+
+def dead_letter_reasons(enriched: DataFrame, images: DataFrame) -> DataFrame:
+    """Why each dead letter was dead-lettered (see :func:`with_reason`)."""
+    return with_reason(enriched, images).select(
+        "source_partition", "source_offset", "key_tenant_id", "customer_id", "reason"
+    )
 
 
 def blank_tenant_audit(enriched: DataFrame, images: DataFrame, lookup: DataFrame) -> DataFrame:
