@@ -1,8 +1,10 @@
 """Find benchmark passages in training documents, edited copies included.
 
-The rare word triples of each benchmark item are its seeds. A document that
-holds a seed is aligned with the item around it by Smith-Waterman over words,
-so replaced, added or lost words lower the score instead of hiding the copy.
+All word triples of a benchmark item are its seeds. A document that holds a
+seed is aligned with the item around it by Smith-Waterman over words, so
+replaced, added or lost words lower the score instead of hiding the copy.
+Passages that share too few words with the item to reach the least score are
+not aligned, which keeps common triples cheap and changes no result.
 Benchmark items are a query set: they are worked on in blocks of bounded size,
 each sent to all tasks, and every document is compared with every block where
 it stands. No text is shuffled.
@@ -38,16 +40,6 @@ class Items:
     seeds: np.ndarray
     items: np.ndarray
 
-    def rarest(self, seen: dict[int, int]) -> Items:
-        """Keep the half of each item's seeds that occur least often (``seen``: seed to count)."""
-        often = np.array([seen.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        order = np.lexsort((self.seeds, often, self.items))
-        first = np.searchsorted(self.items[order], self.items[order])
-        size = np.bincount(self.items)[self.items[order]]
-        keep = order[np.arange(len(order)) - first < (size + 1) // 2]
-        keep = keep[np.argsort(self.seeds[keep], kind="stable")]
-        return Items(self.words, self.seeds[keep], self.items[keep])
-
 
 def hashed_items(texts: list[str]) -> Items:
     """Words and seeds of benchmark texts; items under three words have no seed and match nothing."""
@@ -69,6 +61,11 @@ def align(item: np.ndarray, passage: np.ndarray) -> float:
     return best / (MATCH * len(item))
 
 
+def most_possible(item: np.ndarray, passage: np.ndarray) -> float:
+    """A score that ``align`` cannot exceed: all words of the item that stand in the passage match."""
+    return int(np.isin(item, passage).sum()) / len(item)
+
+
 def _hits(batch: pa.RecordBatch, seeds: np.ndarray):
     """Hashed words of a batch, and for each seed found its text, word index and position in ``seeds``."""
     hashes, _, _, first = hashed_spans(*text_buffer(batch["text"]), gap=_NOT_WORD)
@@ -84,14 +81,6 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, 1024)
 
 
-def _count(batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(len(seeds), np.int64)
-    for part in _parts(batches):
-        total += np.bincount(_hits(part, seeds)[4], minlength=len(seeds))
-    seen = np.flatnonzero(total)
-    yield pa.record_batch([pa.array(seeds[seen].view(np.int64)), pa.array(total[seen])], names=["seed", "n"])
-
-
 def _compare(batches: Iterator[pa.RecordBatch], known: Items, least: float) -> Iterator[pa.RecordBatch]:
     for part in _parts(batches):
         hashes, first, text, at, place = _hits(part, known.seeds)
@@ -110,7 +99,8 @@ def _compare(batches: Iterator[pa.RecordBatch], known: Items, least: float) -> I
         for a, b in zip(starts, [*starts[1:], len(at)]):
             t, i = int(text[a]), int(item[a])
             passage = hashes[max(first[t], at[a] - reach[a]) : min(first[t + 1], at[b - 1] + reach[a])]
-            best[t, i] = max(best.get((t, i), 0.0), align(known.words[i], passage))
+            if most_possible(known.words[i], passage) >= least:
+                best[t, i] = max(best.get((t, i), 0.0), align(known.words[i], passage))
         ids = part["doc_id"].to_pylist()
         rows = [(ids[t], i, s) for (t, i), s in best.items() if s >= least]
         yield pa.record_batch(
@@ -123,9 +113,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
     """Pairs ``doc_id``, ``item_id``, ``score`` where a document holds (an edited copy of) an item.
 
     ``score`` is 1 for a full copy; case, punctuation and line breaks do not
-    count. At most ``block_items`` items are held on the driver and in a task at
-    once. Null and empty texts and items match nothing; a repeated document or
-    item gives repeated pairs. Other columns are ignored.
+    count. A copy has to share three words in a row with the item. At most
+    ``block_items`` items are held on the driver and in a task at once. Null and
+    empty texts and items match nothing; a repeated document or item gives
+    repeated pairs. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text"))
@@ -135,11 +126,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5,
         known = hashed_items([r.text for r in block])
         if len(known.seeds) == 0:
             continue
-        counts = texts.mapInArrow(partial(_count, seeds=np.unique(known.seeds)), "seed long, n long")
-        seen = {r.seed: r.n for r in counts.groupBy("seed").agg(F.sum("n").alias("n")).toLocalIterator()}
-        pairs = texts.mapInArrow(
-            partial(_compare, known=known.rarest(seen), least=min_score), "doc_id long, item int, score double"
-        )
+        pairs = texts.mapInArrow(partial(_compare, known=known, least=min_score), "doc_id long, item int, score double")
         names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(block)], f"item int, item_id {benchmark.schema['item_id'].dataType.simpleString()}")
         found.append(pairs.join(F.broadcast(names), "item").select("doc_id", "item_id", "score"))
     kind = benchmark.schema["item_id"].dataType.simpleString()

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from lodestream.llm.decontaminate import align, contaminated
+from lodestream.llm.decontaminate import align, contaminated, most_possible
 from tests.llm.helpers import documents
 
 
@@ -20,7 +20,8 @@ def test_alignment_equals_plain_dynamic_program():
     rng = random.Random(4)
     for _ in range(200):
         a, b = (rng.choices(range(5), k=rng.randrange(1, 15)) for _ in range(2))
-        assert align(np.array(a, np.uint64), np.array(b, np.uint64)) == plain_align(a, b)
+        item, passage = np.array(a, np.uint64), np.array(b, np.uint64)
+        assert align(item, passage) == plain_align(a, b) <= most_possible(item, passage)
 
 
 def test_finds_full_and_edited_copies_only(spark):
@@ -51,6 +52,18 @@ def test_a_passage_in_every_document_is_found_everywhere(spark):
     assert contaminated(documents(spark, [f"x{i} {passage} y{i}" for i in range(50)]), frame).count() == 50
 
 
+def test_finds_copies_that_keep_less_than_half_of_the_triples(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = " ".join(w if k % 5 else "new" for k, w in enumerate(item))
+    half = " ".join(item[10:30])
+    frame = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for others in ([], [" ".join(item)] * 3):
+        for copy in (edited, half):
+            texts = [f"before it {copy} after it", "nothing here", *others]
+            found = {r.doc_id for r in contaminated(documents(spark, texts), frame).collect()}
+            assert found == {0, *range(2, len(texts))}
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
     docs = documents(spark, ["a b c d"])
