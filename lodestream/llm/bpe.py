@@ -4,9 +4,11 @@ Long texts are cut into overlapping chunks that are pre-tokenised in parallel.
 A chunk starts at an arbitrary character, so its first pre-tokens may be wrong,
 but the split pattern looks only forwards: once a chunk and its predecessor
 share a boundary, they agree from there on. The chunks are stitched at the
-first shared boundary in each overlap, which cuts the text into pieces that can
-be encoded one by one with the same result as the whole text. Texts that fit
-into one chunk are encoded where they stand, without a shuffle.
+first shared boundary in each overlap that does not follow white space (how a
+run of white space splits depends on what comes after it). This cuts the text
+into pieces that can be encoded one by one with the same result as the whole
+text. Texts that fit into one chunk are encoded where they stand, without a
+shuffle.
 """
 
 from __future__ import annotations
@@ -60,10 +62,16 @@ def boundaries(text: str) -> np.ndarray:
     return np.fromiter((0, *(m.end() for m in _splitter().finditer(text))), np.int64)
 
 
+def safe_cuts(text: str) -> np.ndarray:
+    """The start of ``text`` and all boundaries at which both sides split as they do in the whole text."""
+    ends = (m.end() for m in _splitter().finditer(text))
+    return np.fromiter((0, *(end for end in ends if not text[end - 1].isspace())), np.int64)
+
+
 def stitch(chunks: list[str], breaks: list[np.ndarray], size: int) -> list[str]:
     """Cut overlapping chunks into pieces that join to the text at true pre-token boundaries.
 
-    Chunk ``i`` starts at character ``i * size``. Where two chunks share no
+    Chunk ``i`` starts at character ``i * size``; ``breaks`` are its safe cuts. Where two chunks share no
     boundary in their overlap (one pre-token fills it, for example), the part
     from the last sure boundary is split anew together with the next chunk.
     """
@@ -83,7 +91,7 @@ def stitch(chunks: list[str], breaks: list[np.ndarray], size: int) -> list[str]:
             pieces.append(text[:cut])
             text = text[cut : at - base] + chunks[i] if cut < at - base else chunks[i][cut + base - at :]
             base += cut
-            cuts = boundaries(text)
+            cuts = safe_cuts(text)
     return [*pieces, text]
 
 
@@ -129,8 +137,8 @@ _CHUNK = pa.schema([("doc_id", pa.int64()), ("digest", pa.binary()), ("chunk", p
 
 
 def edge_boundaries(text: str, size: int, overlap: int) -> np.ndarray:
-    """The boundaries that stitching needs: those in both overlaps, and the last one between them."""
-    breaks = boundaries(text)
+    """The safe cuts that stitching needs: those in both overlaps, and the last one between them."""
+    breaks = safe_cuts(text)
     last = np.searchsorted(breaks, size) - 1
     return np.concatenate([breaks[breaks <= overlap], breaks[max(last, np.searchsorted(breaks, overlap, "right")) :]])
 

@@ -28,6 +28,14 @@ def test_equals_whole_text_encoding_and_decodes_back(spark, ranks):
         assert r.decoded.decode() == text
 
 
+def test_white_space_before_a_chunk_start_splits_as_in_the_whole_text(spark, ranks):
+    gaps = ["\n\n", "\n\n\n", " \n", "\t\t", "\n" * 30, "\n\n" * 80]
+    texts = [("word " * 200)[: 100 * k - len(gap)] + gap + "next words " * 30 for gap in gaps for k in (2, 3)]
+    whole = bpe._encoding(ranks)
+    for r in bpe.encode(documents(spark, texts), ranks, chunk_chars=100, overlap=20).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == whole.encode_ordinary(texts[r.doc_id])
+
+
 def test_empty_table(spark, ranks):
     assert bpe.encode(documents(spark, ["a"]).where("false"), ranks).count() == 0
 
