@@ -1,12 +1,14 @@
-"""Shards of equal size that keep linked documents together.
+"""Shards of equal size that keep documents with equal texts together.
 
-Documents with equal texts are linked. Labels start spread evenly; in each round
-every linked document looks at where its group stands and asks to move to the
-shard that holds most of it, and as many moves are granted as the shard's quota
-has room for. Documents without links then fill every shard up to its quota, so
-the numbers of documents differ by one at most whatever the groups look like.
+Groups of equal texts are dealt out whole, the largest first, each to the shard
+with the least room that can hold it. A group that fits nowhere is cut into as
+few parts as the room allows. Single documents are the smallest groups, so they
+fill every shard up to its quota, and the numbers of documents differ by one at
+most whatever the groups look like.
 
-All steps are DataFrame operations over ids and hashes; texts are never shuffled.
+What goes where follows from the number of groups of each size alone. That is a
+short list even for large inputs, so it is worked out on the driver. All other
+steps are DataFrame operations over ids and hashes; texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -17,19 +19,21 @@ from pyspark.sql import functions as F
 from lodestream.session import stage_table
 
 
-def numbered(rows: DataFrame, group: Column, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
-    """Number the rows of each group from 0 without gaps, in an order set by ``doc_id``.
+def numbered(
+    rows: DataFrame, group: Column, out: str, by: tuple[str, ...] = ("doc_id", "text_key"), rows_per_bucket: int = 1_000_000
+) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, in an order set by the columns ``by``.
 
     Rows are numbered inside hash buckets of bounded size and shifted by a
     running count of the buckets, so no task sees a whole group.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, rows.count() // rows_per_bucket)
-    cut = rows.withColumn("_group", group).withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(buckets)))
+    cut = rows.withColumn("_group", group).withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
     before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     counts = cut.groupBy("_group", "_bucket").agg(F.count("*").alias("_n"))
     shift = counts.select("_group", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
-    place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy("doc_id", "text_crc32"))
+    place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(*by))
     return (
         cut.withColumn("_place", place)
         .join(shift, ["_group", "_bucket"])
@@ -38,44 +42,46 @@ def numbered(rows: DataFrame, group: Column, out: str, rows_per_bucket: int = 1_
     )
 
 
-def _pick(values: list[int], index: str) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), F.col(index).cast("int") + 1)
+def deal(groups: dict[int, int], quotas: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """Deal out groups of rows (``groups``: size to number of groups) until all quotas are full.
 
+    The first list has ``size``, ``ends``, ``goals``: of the groups of that size,
+    those numbered below ``ends[0]`` go to shard ``goals[0]``, the next ones below
+    ``ends[1]`` to ``goals[1]``, and so on. The second list has the groups that fit
+    into no shard: ``size``, the group's number, and the same two lists for its rows.
+    """
+    room, whole, cut = list(quotas), [], []
 
-def _room(linked: DataFrame, quotas: list[int]) -> list[int]:
-    held = {r.shard: r.n for r in linked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    return [quota - held.get(i, 0) for i, quota in enumerate(quotas)]
+    def fill(order: list[int], count: int, size: int) -> tuple[list[int], list[int]]:
+        ends, goals, done = [], [], 0
+        for shard in order:
+            if take := min(room[shard] // size, count - done):
+                room[shard] -= take * size
+                done += take
+                ends.append(done)
+                goals.append(shard)
+        return ends, goals
 
+    for size in sorted(groups, reverse=True):
+        ends, goals = fill(sorted(range(len(room)), key=room.__getitem__), groups[size], size)
+        whole.append((size, ends, goals))
+        for number in range(ends[-1] if ends else 0, groups[size]):
+            cut.append((size, number, *fill(sorted(range(len(room)), key=room.__getitem__, reverse=True), size, 1)))
+    return whole, cut
 
-def _propagate(linked: DataFrame, room: list[int]) -> DataFrame | None:
-    """One round: each group's documents move towards the fullest shard that still has room.
 
-    Returns None when no document wants to move.
-    """
-    votes = linked.groupBy("text_key", "shard").agg(F.count("*").alias("votes"))
-    open_ = votes.where(_pick(room, "shard") > 0)
-    best = open_.groupBy("text_key").agg(F.max(F.struct("votes", (-F.col("shard")).alias("goal"))).alias("best"))
-    wishes = (
-        linked.join(votes, ["text_key", "shard"])
-        .join(best, "text_key", "left")
-        .withColumn("goal", F.when(F.struct("votes", (-F.col("shard")).alias("goal")) < F.col("best"), -F.col("best.goal")))
-        .drop("votes", "best")
-    )
-    wishes = stage_table(wishes, "shard-wishes")
-    if not wishes.where("goal is not null").take(1):
-        return None
-    moves = numbered(wishes.where("goal is not null"), F.col("goal"), "turn")
-    moved = moves.withColumn("shard", F.when(F.col("turn") < _pick(room, "goal"), F.col("goal")).otherwise(F.col("shard")))
-    return stage_table(wishes.where("goal is null").select(*linked.columns).unionByName(moved.select(*linked.columns)), "shard-labels")
+def _goal(ends: str, goals: str) -> Column:
+    """The shard for number ``turn``; null behind the last end."""
+    return F.get(goals, F.size(F.filter(ends, lambda end: end <= F.col("turn"))))
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 8) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every document into one of ``shards`` shards.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard`` and ``slot`` (its place in the shard, from 0 without gaps). Shards
     differ by one document at most. Null texts count as empty in ``size`` and
-    ``text_crc32`` and are linked with each other; repeated rows are placed one
+    ``text_crc32`` and form one group; repeated rows are placed one
     by one.
     """
     nodes = stage_table(
@@ -89,21 +95,19 @@ def assign_shards(docs: DataFrame, shards: int = 16, rounds: int = 8) -> DataFra
     )
     total = nodes.count()
     quotas = [total // shards + (i < total % shards) for i in range(shards)]
-    groups = nodes.groupBy("text_key").agg((F.count("*") > 1).alias("linked"))
-    marked = stage_table(nodes.join(groups, "text_key"), "shard-groups")
-    linked = numbered(marked.where("linked"), F.lit(0), "turn").withColumn("shard", (F.col("turn") % shards).cast("int"))
-    linked = stage_table(linked.drop("turn", "linked"), "shard-labels")
-    for _ in range(rounds):
-        moved = _propagate(linked, _room(linked, quotas))
-        if moved is None:
-            break
-        linked = moved
-
-    ends, end = [], 0
-    for free in _room(linked, quotas):
-        end += free
-        ends.append(end)
-    single = numbered(marked.where("not linked"), F.lit(0), "turn")
-    shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e <= F.col("turn")))
-    placed = linked.unionByName(single.withColumn("shard", shard).select(*linked.columns))
+    groups = stage_table(nodes.groupBy("text_key").agg(F.count("*").alias("n")), "shard-groups")
+    whole, cut = deal({r.n: r.groups for r in groups.groupBy("n").agg(F.count("*").alias("groups")).collect()}, quotas)
+    spark = docs.sparkSession
+    whole = spark.createDataFrame(whole, "n long, ends array<long>, goals array<int>")
+    cut = spark.createDataFrame(cut, "n long, turn long, row_ends array<long>, row_goals array<int>")
+    dealt = (
+        numbered(groups, F.col("n"), "turn", by=("text_key",))
+        .join(F.broadcast(whole), "n")
+        .join(F.broadcast(cut), ["n", "turn"], "left")
+        .select("text_key", _goal("ends", "goals").alias("shard"), "row_ends", "row_goals")
+    )
+    rows = stage_table(nodes.join(dealt, "text_key"), "shard-goals")
+    parts = numbered(rows.where("shard is null"), F.col("text_key"), "turn").withColumn("shard", _goal("row_ends", "row_goals"))
+    columns = [*nodes.columns, "shard"]
+    placed = rows.where("shard is not null").select(*columns).unionByName(parts.select(*columns))
     return numbered(stage_table(placed, "shards"), F.col("shard"), "slot").drop("text_key")

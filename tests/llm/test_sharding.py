@@ -30,6 +30,26 @@ def test_even_shards_that_keep_equal_texts_together(spark):
     assert split <= 3 and len(where["hot"]) <= 5
 
 
+def shards_of_texts(docs, shards):
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    where = defaultdict(set)
+    for r in placed(docs, shards):
+        where[texts[r.doc_id]].add(r.shard)
+    return where
+
+
+def test_copies_meet_when_every_text_has_one(spark):
+    docs = documents(spark, [f"text {i}" for i in range(80)])
+    where = shards_of_texts(docs.union(docs), 8)
+    assert len(where) == 80 and all(len(s) == 1 for s in where.values())
+
+
+def test_a_group_larger_than_a_shard_parts_no_other(spark):
+    where = shards_of_texts(documents(spark, ["hot"] * 100 + [f"pair {i // 2}" for i in range(160)] + [f"one {i}" for i in range(40)]), 8)
+    assert len(where.pop("hot")) == 3
+    assert all(len(s) == 1 for s in where.values())
+
+
 def test_all_equal_and_few_and_none(spark):
     assert len(placed(documents(spark, ["same"] * 21), 4)) == 21
     assert len(placed(documents(spark, ["a", "b"]), 4)) == 2
