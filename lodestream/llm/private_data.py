@@ -3,9 +3,10 @@
 Emails, IP addresses, card and phone numbers are matched by their form. They,
 and long hexadecimal strings, are also seeds: where they stand behind a label
 (``token = "..."``), the label becomes a pattern. Patterns and the values behind
-them form a graph that is scored in rounds: a pattern is trusted by the share of
+them form a graph that is scored in rounds: a label is trusted by the share of
 trusted values it introduces, a value by the best pattern that introduces it.
-Patterns that end with high confidence mark values that no form describes.
+Labels with high confidence become patterns and mark values that no form
+describes. These values can make further labels patterns in the next round.
 
 Everything is built from DataFrame and SQL functions. Texts are scanned where
 they stand; only spans and labelled values are grouped and joined.
@@ -73,23 +74,46 @@ def _marked(docs: DataFrame) -> DataFrame:
     return texts.selectExpr("doc_id", "text_key", f"concat({forms}) as spans", f"{labelled} as labelled")
 
 
-def score_patterns(values: DataFrame, rounds: int = 3) -> DataFrame:
-    """Confidence of each label from the values that follow it.
+def _like_an_identifier() -> Column:
+    return (F.length("value") >= 6) & F.col("value").rlike("[0-9]")
+
+
+def score_patterns(values: DataFrame, min_confidence: float = 0.8, min_seeds: int = 3) -> DataFrame:
+    """Labels that introduce personal data, judged by the values that follow them.
 
     ``values`` has ``label``, ``value`` and ``kind`` (null unless the value is a
-    seed). Returns ``label``, ``kind`` (its most frequent seed kind), ``seeds``
-    and ``confidence`` between 0 and 1; labels without seeds are left out.
+    seed). Returns ``label``, ``kind`` (the most frequent one of its trusted
+    values), ``seeds`` (how many values were trusted) and ``confidence`` between 0
+    and 1. Identifiers behind a pattern are trusted as much as the pattern, and
+    count as seeds of other labels. A label is judged before its own values are
+    trusted, so it never supports itself. Ends when a round finds no new pattern.
     """
     pairs = stage_table(values.groupBy("label", "value").agg(F.min("kind").alias("kind")), "pattern-values")
-    trust = F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
-    scored = pairs.withColumn("found", F.lit(0.0))
-    for step in range(rounds):
-        labels = scored.groupBy("label").agg((F.sum(trust) / F.count("*")).alias("confidence"))
-        if step + 1 < rounds:
-            reached = pairs.join(labels, "label").groupBy("value").agg(F.max("confidence").alias("found"))
-            scored = stage_table(pairs.join(reached, "value"), "pattern-scores")
-    seeds = pairs.where("kind is not null").groupBy("label").agg(F.mode("kind", True).alias("kind"), F.count("*").alias("seeds"))
-    return labels.join(seeds, "label")
+    scored = pairs.withColumn("trust", F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0))
+    patterns = None
+    while True:
+        labels = scored.groupBy("label").agg(
+            F.mode("kind", True).alias("kind"), F.count("kind").alias("seeds"), (F.sum("trust") / F.count("*")).alias("confidence")
+        )
+        new = labels.where((F.col("confidence") >= min_confidence) & (F.col("seeds") >= min_seeds))
+        if patterns is not None:
+            new = new.join(patterns, "label", "left_anti")
+        new = stage_table(new, "patterns")
+        if not new.take(1):
+            return new if patterns is None else patterns
+        patterns = new if patterns is None else patterns.unionByName(new)
+        found = (
+            pairs.where(F.col("kind").isNull() & _like_an_identifier())
+            .drop("kind")
+            .join(patterns, "label")
+            .groupBy("value")
+            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+        )
+        scored = pairs.join(found, "value", "left").select(
+            "label",
+            F.coalesce("kind", "best.kind").alias("kind"),
+            F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best.confidence", F.lit(0.0))).alias("trust"),
+        )
 
 
 def _discovered(marked: DataFrame, min_confidence: float, min_seeds: int) -> DataFrame:
@@ -106,12 +130,9 @@ def _discovered(marked: DataFrame, min_confidence: float, min_seeds: int) -> Dat
     )
     secret = F.when(F.col("value").rlike(_SEED), KINDS.index("secret"))
     values = values.withColumn("kind", F.coalesce("form", secret))
-    trusted = score_patterns(values.select("label", "value", "kind")).where(
-        (F.col("confidence") >= min_confidence) & (F.col("seeds") >= min_seeds)
-    )
-    like_an_identifier = (F.length("value") >= 6) & F.col("value").rlike("[0-9]")
+    trusted = score_patterns(values.select("label", "value", "kind"), min_confidence, min_seeds)
     return (
-        values.where(F.col("form").isNull() & like_an_identifier)
+        values.where(F.col("form").isNull() & _like_an_identifier())
         .drop("kind")
         .join(trusted.select("label", "kind"), "label")
         .groupBy("doc_id", "text_key")

@@ -71,6 +71,30 @@ def test_labels_of_known_secrets_reveal_others(spark):
     )
 
 
+def secrets_and_more(spark, texts):
+    found = private_data.find(documents(spark, texts)).select("doc_id", private_data.written("spans").alias("s"))
+    return {texts[r.doc_id]: r.s for r in found.collect()}
+
+
+def test_values_behind_known_labels_reveal_further_labels(spark):
+    # Made-up secrets for the test.
+    texts = [f"token: {hashlib.sha1(bytes([i])).hexdigest()}" for i in range(200)]
+    shared = [f"pa55-{i}-word" for i in range(12)]
+    texts += [f"{label}: {value}" for label in ("token", "login") for value in shared]
+    texts += ["login: other-7-word", "note: other-8-word"]
+    spans = secrets_and_more(spark, texts)
+    assert spans["login: other-7-word"] == "secret:7:19"
+    assert spans["note: other-8-word"] == ""
+
+
+def test_a_label_does_not_support_itself(spark):
+    # Made-up addresses for the test.
+    texts = [f"contact: user{i}@a.example.org" for i in range(5)]
+    texts += [f"contact: {place}" for place in ("room1204b", "room1205b", "desk", "front", "hall", "office")]
+    spans = secrets_and_more(spark, texts)
+    assert spans["contact: room1204b"] == "" and spans[texts[0]].startswith("email:")
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).where("false")
     assert private_data.find(docs).count() == private_data.redact(docs).count() == 0
