@@ -20,26 +20,40 @@ from lodestream.session import stage_table
 
 
 def numbered(
-    rows: DataFrame, group: Column, out: str, by: tuple[str, ...] = ("doc_id", "text_key"), rows_per_bucket: int = 1_000_000
+    rows: DataFrame,
+    group: Column,
+    out: str,
+    by: tuple[str, ...] = ("doc_id", "text_key"),
+    rows_per_bucket: int = 1_000_000,
+    copies_per_range: int = 100_000,
 ) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in an order set by the columns ``by``.
 
     Rows are numbered inside hash buckets of bounded size and shifted by a
-    running count of the buckets, so no task sees a whole group.
+    running count of the buckets, so no task sees a whole group. Fully repeated
+    rows are numbered as one and written out again in ranges of bounded size.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, rows.count() // rows_per_bucket)
-    cut = rows.withColumn("_group", group).withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
-    before = Window.partitionBy("_group").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = cut.groupBy("_group", "_bucket").agg(F.count("*").alias("_n"))
-    shift = counts.select("_group", "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
-    place = F.row_number().over(Window.partitionBy("_group", "_bucket").orderBy(*by))
-    return (
+    cut = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    cut = cut.withColumn("_group", group).withColumn("_bucket", F.pmod(F.xxhash64(*by), F.lit(buckets)))
+
+    def before(window):
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    counts = cut.groupBy("_group", "_bucket").agg(F.sum("_copies").alias("_n"))
+    shift = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_group").orderBy("_bucket"))), F.lit(0))
+    place = F.coalesce(F.sum("_copies").over(before(Window.partitionBy("_group", "_bucket").orderBy(*by))), F.lit(0))
+    ranges = (
         cut.withColumn("_place", place)
-        .join(shift, ["_group", "_bucket"])
-        .withColumn(out, (F.col("_shift") + F.col("_place") - 1).cast("long"))
-        .drop("_group", "_bucket", "_place", "_shift")
+        .join(counts.select("_group", "_bucket", shift.alias("_shift")), ["_group", "_bucket"])
+        .withColumn("_from", F.explode(F.expr(f"sequence(0L, _copies - 1, {copies_per_range}L)")))
     )
+    many = F.col("_copies") > copies_per_range
+    spread = ranges.where(many).repartition(partitions, "_from", *by)
+    each = F.explode(F.expr(f"sequence(_from, least(_from + {copies_per_range}L, _copies) - 1)"))
+    numbers = ranges.where(~many).unionByName(spread).withColumn("_copy", each)
+    return numbers.select(*rows.columns, (F.col("_shift") + F.col("_place") + F.col("_copy")).cast("long").alias(out))
 
 
 def deal(groups: dict[int, int], quotas: list[int]) -> tuple[list[tuple], list[tuple]]:

@@ -1,7 +1,9 @@
 import random
 from collections import Counter, defaultdict
 
-from lodestream.llm.sharding import assign_shards
+from pyspark.sql import functions as F
+
+from lodestream.llm.sharding import assign_shards, numbered
 from tests.llm.helpers import documents
 
 
@@ -50,6 +52,13 @@ def test_a_group_larger_than_a_shard_parts_no_other(spark):
     assert all(len(s) == 1 for s in where.values())
 
 
+def test_repeated_rows_are_numbered_in_several_tasks(spark):
+    rows = spark.range(1000).selectExpr("cast(null as long) as doc_id", "'same' as text_key")
+    found = numbered(rows, F.lit(0), "turn", copies_per_range=30).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.turn for r in found) == [*range(1000)]
+    assert max(Counter(r.task for r in found).values()) < 600
+
+
 def test_all_equal_and_few_and_none(spark):
     assert len(placed(documents(spark, ["same"] * 21), 4)) == 21
     assert len(placed(documents(spark, ["a", "b"]), 4)) == 2
