@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodestream.session import stage_table
 
 
-def _follow_to_roots(parents: DataFrame) -> DataFrame:
+def follow_to_roots(parents: DataFrame) -> DataFrame:
     """Replace each node's parent by the last node on its way up (doubling the steps each time)."""
     while True:
         up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
     while edges.take(1):
         parents = edges.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("parent"))
-        roots = _follow_to_roots(parents)
+        roots = follow_to_roots(parents)
         moved = roots.select(F.col("node").alias("component"), "parent")
         labels = stage_table(
             labels.join(moved, "component", "left").select("node", F.coalesce("parent", "component").alias("component")),

@@ -11,6 +11,7 @@ from lodestream.llm import (
     bpe,
     decontaminate,
     language_model,
+    lines,
     neighbours,
     private_data,
     quality,
@@ -94,3 +95,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of lines, those that an earlier document holds, and a digest of the rest."""
+    reduced = lines.drop_repeated_lines(corpus_table(spark, folder, "documents"), min_chars=10)
+    return reduced.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -56,6 +56,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def prefix_hashes(word: str) -> np.ndarray:
+    """A hash of each prefix of ``word`` as a signed long, from the empty one (0) to the whole word."""
+    points = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    power, _ = _powers(1 << max(10, len(points).bit_length()))
+    sums = np.cumsum(mix((points + np.uint64(1)) * _MIX) * power[: len(points)], dtype=np.uint64)
+    return mix(np.append(np.uint64(0), sums)).view(np.int64)
+
+
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its texts (null: empty)."""
     if isinstance(column, pa.ChunkedArray):
