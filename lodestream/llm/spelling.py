@@ -8,7 +8,7 @@ the way. Where a spent state ends with its word at the end of another word, the
 two are neighbours. Chains without branches are single edges, so the number of
 rounds is the number of branchings on a path, not the length of a word.
 
-Only replaced characters of one direction and characters left out are tried: the
+Only replacements by a later character, and characters left out, are tried: the
 other cases are the same pairs seen from the other word.
 """
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from lodestream.llm.components import follow_to_roots
 from lodestream.llm.words import prefix_hashes
-from lodestream.session import stage_table
+from lodestream.session import scratch_path, stage_table
 
 LETTERS = "A-Za-zÀ-ÿ"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -62,16 +62,17 @@ def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
 
 
 def _path(words: pa.Array) -> pa.Array:
-    """The trie nodes on the way through each word; the last step has an empty symbol."""
-    parents, nodes, symbols, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [0]
+    """The prefixes of each word from its first character on, each with its last and the next character."""
+    nodes, ups, labels, nexts, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [], [0]
     for word in words.to_pylist():
         prefixes = prefix_hashes(word)
-        parents.append(prefixes)
-        nodes.append(np.append(prefixes[1:], 0))
-        symbols.extend([*word, ""])
-        offsets.append(len(symbols))
-    steps = [pa.array(np.concatenate(parents)), pa.array(np.concatenate(nodes)), pa.array(symbols, pa.string())]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(steps, ["parent", "node", "symbol"]))
+        nodes.append(prefixes[1:])
+        ups.append(prefixes[:-1])
+        labels.extend(word)
+        nexts.extend([*word[1:], ""])
+        offsets.append(len(labels))
+    columns = [pa.array(np.concatenate(nodes)), pa.array(np.concatenate(ups)), pa.array(labels, pa.string()), pa.array(nexts, pa.string())]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "up", "label", "next"]))
 
 
 def trie_edges(words: DataFrame) -> DataFrame:
@@ -79,17 +80,18 @@ def trie_edges(words: DataFrame) -> DataFrame:
 
     A node is a prefix behind which words branch or end, named by its hash; the root
     is 0. ``end`` is the word that ends at ``child``, if one does, and ``below`` the
-    number of words below ``node`` (null for the root).
+    number of words below ``child``.
     """
-    path = F.arrow_udf(_path, "array<struct<parent: long, node: long, symbol: string>>")
-    steps = words.select("word", F.explode(path("word")).alias("step")).select("word", "step.*")
-    ends = F.col("symbol") == ""
-    entered = steps.where(~ends).groupBy("node").agg(F.min("parent").alias("up"), F.min("symbol").alias("label"), F.count("*").alias("words"))
-    left = steps.groupBy(F.col("parent").alias("node")).agg(
-        (F.min("symbol") != F.max("symbol")).alias("branches"), F.max(F.when(ends, F.col("word"))).alias("end")
+    path = F.arrow_udf(_path, "array<struct<node: long, up: long, label: string, next: string>>")
+    prefixes = words.select("word", F.explode(path("word")).alias("p")).select("word", "p.*").groupBy("node").agg(
+        F.min("up").alias("up"),
+        F.min("label").alias("label"),
+        F.count("*").alias("below"),
+        F.max(F.when(F.col("next") == "", F.col("word"))).alias("end"),
+        (F.min("next") != F.max("next")).alias("branches"),
     )
-    prefixes = entered.join(left, "node").withColumn("kept", F.col("branches") | F.col("end").isNotNull()).drop("branches")
-    prefixes = stage_table(prefixes, "trie-prefixes")
+    kept = F.col("branches") | F.col("end").isNotNull()
+    prefixes = stage_table(prefixes.withColumn("kept", kept).drop("branches"), "trie-prefixes")
 
     # Every prefix points to the one before it. Pointers to prefixes that are no node are followed, twice as far each time.
     stops = prefixes.select(F.col("node").alias("up"), F.col("kept").alias("done"))
@@ -99,54 +101,65 @@ def trie_edges(words: DataFrame) -> DataFrame:
         moved = pointers.where("not done").drop("done").join(steps, "up")
         moved = moved.withColumn("up", F.col("further")).withColumn("label", F.concat("before", "label")).withColumn("done", F.col("there"))
         pointers = stage_table(pointers.where("done").unionByName(moved.select(*pointers.columns)), "trie-pointers")
-    edges = pointers.where("kept").select(F.col("up").alias("node"), "label", F.col("node").alias("child"), "end")
-    return edges.join(prefixes.select("node", F.col("words").alias("below")), "node", "left")
+    return pointers.where("kept").select(F.col("up").alias("node"), "label", F.col("node").alias("child"), "end", "below")
 
 
 def _moves(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one edge further on."""
-    at = F.col("position")
-    length = F.char_length("label")
+    """The states one edge further on. An edit is spent only where the edge reaches the second half of the word."""
+    at, length, label = F.col("position"), F.col("length"), F.col("label")
     same, longer = F.substring("word", at + 1, length), F.substring("word", at + 1, length + 1)
-    follow = states.withColumn("first", F.substring("word", at + 1, F.lit(1))).join(edges, ["node", "copy", "first"]).where(same == F.col("label"))
-    followed = follow.withColumn("position", at + length)
+    columns = ["word", F.col("child").alias("node"), F.col("child_copies").alias("copies"), F.col("child_reach").alias("reach"), "end"]
+
+    follow = states.withColumn("first", F.substring("word", at + 1, F.lit(1))).join(edges, ["node", "copy", "first"])
+    followed = follow.where(same == label).select(*columns, (at + length).alias("position"), "edited")
+
+    half = F.floor(F.char_length("word") / 2)
+    replaced = (F.char_length(same) == length) & (same < label) & (F.levenshtein(same, label, 1) == 1)
+    removed = (F.char_length(longer) > length) & (same != label) & (F.levenshtein(longer, label, 1) == 1)
+    edit = states.where(~F.col("edited") & (at + F.col("reach") > half)).join(edges.drop("first"), ["node", "copy"]).where(at + length > half)
+    spent = F.explode(F.array(F.when(replaced, at + length), F.when(removed, at + length + 1)))
+    edited = edit.select(*columns, spent.alias("position"), F.lit(True).alias("edited")).where("position is not null")
+    return followed.unionByName(edited)
+
+
+def _alike_in_front(words: DataFrame, states_per_task: int) -> DataFrame:
+    """Pairs ``word``, ``near`` with one edit, in the second half of ``word``, each in one direction."""
+    edges = stage_table(trie_edges(words), "trie-edges").withColumn("length", F.char_length("label"))
+    # Many words pass the nodes near the root. The edges there are repeated, and each word uses one of the copies.
+    nodes = edges.groupBy("node").agg(F.max("length").alias("reach"), F.ceil(F.sum("below") / states_per_task).cast("int").alias("copies"))
+    root = nodes.where("node = 0").first()
+    if root is None:
+        return words.select("word", F.col("word").alias("near"))
+    children = nodes.select(F.col("node").alias("child"), F.col("reach").alias("child_reach"), F.col("copies").alias("child_copies"))
+    edges = edges.join(children, "child", "left").join(nodes.drop("reach"), "node")
+    edges = edges.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)"))).withColumn("first", F.substring("label", 1, 1))
+    edges = stage_table(edges.drop("below", "copies"), "trie-edges")
 
-    replaced = (F.char_length(same) == length) & (same < F.col("label")) & (F.levenshtein(same, "label", 1) == 1)
-    removed = (F.char_length(longer) > length) & (same != F.col("label")) & (F.levenshtein(longer, "label", 1) == 1)
-    spent = F.array_compact(F.array(F.when(replaced, at + length), F.when(removed, at + length + 1)))
-    edit = states.where("not edited").join(edges, ["node", "copy"])
-    edited = edit.withColumn("position", F.explode(spent)).withColumn("edited", F.lit(True))
-    columns = ["word", "position", F.col("child").alias("node"), F.col("child_copies").alias("copies"), "edited", "end"]
-    return followed.select(*columns).unionByName(edited.select(*columns))
+    states = words.selectExpr("word", "0 as position", "0L as node", f"{root.copies} as copies", f"{root.reach} as reach", "false as edited")
+    rounds = scratch_path(words.sparkSession, "trie-states")
+    for number in count():
+        salted = states.withColumn("copy", F.pmod(F.xxhash64("word"), "copies").cast("int")).drop("copies")
+        moved = _moves(salted, edges)
+        left = F.char_length("word") - F.col("position")
+        moved.write.parquet(f"{rounds}/round={number}")
+        states = words.sparkSession.read.schema(moved.schema).parquet(f"{rounds}/round={number}")
+        states = states.where((left > 0) & F.col("copies").isNotNull()).drop("end")
+        if not states.take(1):
+            ended = F.col("end").isNotNull() & (left == F.when(F.col("edited"), 0).otherwise(1))
+            return words.sparkSession.read.schema(moved.schema).parquet(rounds).where(ended).select("word", F.col("end").alias("near"))
 
 
 def near_words(words: DataFrame, states_per_task: int = 100_000) -> DataFrame:
     """Pairs ``word``, ``near`` that differ by one inserted, deleted or replaced character, in both directions.
 
-    ``words`` has each ``word`` once. Many states meet at the nodes near the root.
-    The edges there are repeated, and each word uses one of the copies.
+    ``words`` has each ``word`` once. Two such words are equal in front of the edit
+    and behind it. One trie finds the pairs that are equal in the first half, a trie
+    of the reversed words those that are equal in the second half. So no edit is
+    tried near a root, where it would lead to most of the trie.
     """
-    edges = stage_table(trie_edges(words), "trie-edges")
-    # States come to a node mostly from words below the node before it.
-    copies = F.ceil(F.coalesce("below", F.lit(words.count())) / states_per_task).cast("int")
-    into = edges.select(F.col("child").alias("node"), copies.alias("copies"))
-    edges = edges.withColumn("child_copies", copies).join(into, "node", "left").withColumn("copies", F.coalesce("copies", copies))
-    edges = edges.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)"))).withColumn("first", F.substring("label", 1, 1))
-    root = edges.where("node = 0").select(F.coalesce(F.max("copies"), F.lit(1))).first()[0]
-    edges = stage_table(edges.drop("below", "copies"), "trie-edges")
-
-    states = words.selectExpr("word", "0 as position", "0L as node", f"{root} as copies", "false as edited")
-    found = []
-    while True:
-        salted = states.withColumn("copy", F.pmod(F.xxhash64("word"), "copies").cast("int")).drop("copies")
-        moved = stage_table(_moves(salted, edges), "trie-states")
-        if not moved.take(1):
-            break
-        over = F.char_length("word") - F.col("position")
-        found.append(moved.where(F.col("end").isNotNull() & (over == F.when(F.col("edited"), 0).otherwise(1))).select("word", F.col("end").alias("near")))
-        states = moved.where(over > 0).drop("end")
-    none = words.select("word", F.col("word").alias("near")).limit(0)
-    pairs = reduce(DataFrame.unionByName, found, none).where(F.levenshtein("word", "near", 1) == 1)
+    behind = _alike_in_front(words.select(F.reverse("word").alias("word")), states_per_task)
+    pairs = _alike_in_front(words, states_per_task).unionByName(behind.select(F.reverse("word").alias("word"), F.reverse("near").alias("near")))
+    pairs = pairs.where(F.levenshtein("word", "near", 1) == 1)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
