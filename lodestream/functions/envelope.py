@@ -36,14 +36,12 @@ def parse_document(text: Column) -> Column:
     """A text parsed as one JSON document; null when it is not valid JSON.
 
     The parser stops after the first document, so text behind it would pass.
-    Parsed as an array of the text and a 0, anything but one document shows.
+    Therefore the text must parse both as the field of an object and as the item
+    of an array: text behind a document can close one of them early, never both.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    whole = lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "int") == 0) & F.variant_get(v, "$[2]", "variant").isNull(),
-        F.variant_get(v, "$[0]", "variant"),
-    )
-    return F.element_at(F.transform(F.array(pair), whole), 1)
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(item.isNotNull(), F.variant_get(field, "$.d", "variant"))
 
 
 # A date, and optionally a time with an offset, as ISO-8601 writes them.
