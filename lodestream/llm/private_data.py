@@ -14,7 +14,7 @@ they stand; only spans and labelled values are grouped and joined.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestream.session import stage_table
@@ -44,17 +44,41 @@ _LABELLED = r"""(?<![\p{L}_-])[\p{L}_-]++\x20*+[:=]\x20*+["']?+[\p{L}\p{N}_+/@-]
 _SEED = "^[0-9a-fA-F]{32,}$"
 
 
+#: Matches whose places are added up together; longer lists are cut into blocks of this size.
+_BLOCK = 256
+#: Characters of the pieces that a text is cut into, so that a place in it is found at once.
+_PIECE = 1024
+
+
+def _let(name: str, value: str, result: str) -> str:
+    """SQL for ``result``, in which ``name`` stands for ``value``, worked out once."""
+    return f"transform(array({value}), {name} -> {result})[0]"
+
+
+def _running_sum(numbers: str) -> str:
+    """SQL for the sum of all numbers before each one, in time that follows the length of the array.
+
+    Appending to an array copies it, so sums are built in blocks and then shifted.
+    """
+
+    def sums(array: str, value: str) -> str:
+        return f"aggregate({array}, array(0), (a, x) -> array_append(a, element_at(a, -1) + {value}))"
+
+    blocks = f"transform(sequence(0, size({numbers}) div {_BLOCK}), b -> {sums(f'slice({numbers}, b * {_BLOCK} + 1, {_BLOCK})', 'x')})"
+    shifted = "transform(slice(b, 1, size(b) - 1), x -> x + s)"
+    return _let("blocks", blocks, f"flatten(zip_with(blocks, slice({sums('blocks', 'element_at(x, -1)')}, 1, size(blocks)), (b, s) -> {shifted}))")
+
+
 def _spans(pattern: str, hint: str = "%") -> str:
     """SQL for all matches of ``pattern`` in ``text`` with their place in code points."""
     quoted = "r'" + pattern.replace("'", r"\x27") + "'"
-    return f"""coalesce(if(text like '{hint}', aggregate(
-        zip_with(regexp_extract_all(text, {quoted}, 0), split(text, {quoted}), (v, g) -> named_struct('value', v, 'gap', length(g))),
-        named_struct('at', 0, 'found', cast(array() as array<struct<start: int, end: int, value: string>>)),
-        (a, x) -> named_struct(
-            'at', a.at + x.gap + coalesce(length(x.value), 0),
-            'found', if(x.value is null, a.found, concat(a.found, array(named_struct(
-                'start', a.at + x.gap, 'end', a.at + x.gap + length(x.value), 'value', x.value))))),
-        a -> a.found), null), array())"""
+    lengths = "zip_with(m.found, m.gaps, (v, g) -> length(g) + coalesce(length(v), 0))"
+    placed = f"""transform(m.found, (v, i) -> named_struct(
+        'start', before[i] + length(m.gaps[i]), 'end', before[i] + length(m.gaps[i]) + length(v), 'value', v))"""
+    located = _let("before", _let("lengths", lengths, _running_sum("lengths")), placed)
+    matches = f"struct(regexp_extract_all(text, {quoted}, 0) as found, split(text, {quoted}) as gaps)"
+    none = "cast(array() as array<struct<start: int, end: int, value: string>>)"
+    return f"if(text like '{hint}', {_let('m', matches, f'if(size(m.found) = 0, {none}, {located})')}, {none})"
 
 
 def _of_form(kind: str) -> str:
@@ -118,16 +142,18 @@ def score_patterns(values: DataFrame, min_confidence: float = 0.8, min_seeds: in
 
 def _discovered(marked: DataFrame, min_confidence: float, min_seeds: int) -> DataFrame:
     """Spans of labelled values behind trusted labels, one row per text."""
-    item = F.col("item")
-    values = marked.select("doc_id", "text_key", "spans", F.explode("labelled").alias("item")).select(
-        "doc_id",
-        "text_key",
-        item.label.alias("label"),
-        item.value.alias("value"),
-        (item.end - F.length(item.value)).alias("start"),
-        item.end.alias("end"),
-        F.expr("get(filter(spans, s -> s.start < item.end and s.end > item.end - length(item.value)), 0).kind").alias("form"),
+    document = ["doc_id", "text_key"]
+    texts = marked.where("size(labelled) > 0").dropDuplicates(document)
+    values = texts.select(*document, F.explode("labelled").alias("item")).selectExpr(
+        *document, "item.label", "item.value", "item.end - length(item.value) as start", "item.end"
     )
+    forms = texts.select(*document, F.explode("spans").alias("s")).selectExpr(*document, "s.start", "s.end", "s.kind as form")
+    # Sorted by where values end and forms start, a form overlaps a value if one before it ends behind the value's start.
+    both = values.unionByName(forms, allowMissingColumns=True)
+    earlier = Window.partitionBy(*document).orderBy(F.when(F.col("form").isNull(), F.col("end")).otherwise(F.col("start")), F.col("form").isNotNull())
+    ends = {kind: F.max(F.when(F.col("form") == kind, F.col("end"))).over(earlier) for kind in range(len(PATTERNS))}
+    overlapped = F.coalesce(*(F.when(end > F.col("start"), kind) for kind, end in ends.items()))
+    values = both.withColumn("overlapped", overlapped).where("form is null").drop("form").withColumnRenamed("overlapped", "form")
     secret = F.when(F.col("value").rlike(_SEED), KINDS.index("secret"))
     values = values.withColumn("kind", F.coalesce("form", secret))
     trusted = score_patterns(values.select("label", "value", "kind"), min_confidence, min_seeds)
@@ -169,21 +195,25 @@ def redact(docs: DataFrame) -> DataFrame:
     All rows and columns stay. Overlapping spans are replaced as one, named for
     the one that starts first.
     """
-    found = (
-        find(docs.select("doc_id", "text"))
-        .where("size(spans) > 0")
-        .groupBy("doc_id", "text_key")
-        .agg(F.first("spans").alias("spans"))
-    )
+    document = ["doc_id", "text_key"]
+    found = find(docs.select("doc_id", "text")).where("size(spans) > 0").dropDuplicates(document)
+    spans = found.select(*document, F.explode("spans").alias("s")).select(*document, "s.*")
+    in_order = Window.partitionBy(*document).orderBy("start", F.desc("end"), "kind")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    parts = spans.withColumn("first", F.when(F.col("start") < covered, 0).otherwise(1))
+    parts = parts.withColumn("part", F.sum("first").over(in_order)).groupBy(*document, "part")
+    merged = parts.agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max(F.when(F.col("first") == 1, F.col("kind"))).alias("kind"))
+    found = merged.groupBy(*document).agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+
+    def between(start: str, end: str) -> str:
+        pieces = f"array_join(slice(t.pieces, {start} div {_PIECE} + 1, {end} div {_PIECE} - {start} div {_PIECE} + 1), '')"
+        return f"substring({pieces}, {start} % {_PIECE} + 1, {end} - {start})"
+
     names = ", ".join(f"'<{k}>'" for k in KINDS)
-    clean = F.expr(
-        f"""aggregate(
-            array_sort(found.spans, (a, b) -> case when a.start < b.start then -1 when a.start > b.start then 1 else b.end - a.end end),
-            named_struct('at', 0, 'parts', cast(array() as array<string>)),
-            (a, s) -> named_struct('at', greatest(a.at, s.end), 'parts', if(s.start < a.at, a.parts, concat(
-                a.parts, array(substring(docs.text, a.at + 1, s.start - a.at), array({names})[s.kind])))),
-            a -> array_join(a.parts, '') || substring(docs.text, a.at + 1))"""
-    )
+    end_before = "if(i = 0, 0, t.spans[i - 1].end)"
+    replaced = f"transform(t.spans, (s, i) -> {between(end_before, 's.start')} || array({names})[s.kind])"
+    text = f"struct(regexp_extract_all(docs.text, '(?s).{{1,{_PIECE}}}', 0) as pieces, length(docs.text) as length, found.spans as spans)"
+    clean = F.expr(_let("t", text, f"array_join({replaced}, '') || {between('element_at(t.spans, -1).end', 't.length')}"))
     same = F.expr("docs.doc_id <=> found.doc_id and xxhash64(docs.text) = found.text_key")
     text = F.when(F.col("found.spans").isNull(), F.col("docs.text")).otherwise(clean).alias("text")
     joined = docs.alias("docs").join(found.alias("found"), same, "left")

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -98,3 +99,14 @@ def test_a_label_does_not_support_itself(spark):
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).where("false")
     assert private_data.find(docs).count() == private_data.redact(docs).count() == 0
+
+
+def test_time_follows_the_number_of_values(spark):
+    """A text with 200,000 labelled values and a thousand addresses, made up for the test."""
+    items = [f"key{i % 7 * 'x'}: v{i:06}" if i % 200 else f"mail: a{i}@b.example" for i in range(200_000)]
+    text = " é ".join(items)
+    start = time.monotonic()
+    clean = private_data.redact(documents(spark, [text, "nothing to find"])).where("doc_id = 0").first().text
+    taken = time.monotonic() - start
+    assert clean == " é ".join(x if i % 200 else "mail: <email>" for i, x in enumerate(items))
+    assert taken < 60
