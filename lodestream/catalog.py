@@ -281,8 +281,9 @@ def validate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Create and update requests validated and written apart: cleaned name or first error code."""
     root = scratch_path(spark, "validated-requests")
     outputs = [f"{root}/{name}" for name in ("accepted", "rejected")]
-    runs.validate_and_split(read_table(spark, folder, "tenant_requests"), *outputs)
-    return spark.read.parquet(*outputs).select("request_id", "method", "tenant_id", "name", "error")
+    runs.validate_and_split(spark, read_table(spark, folder, "tenant_requests"), *outputs, f"{root}/state")
+    accepted, rejected = (spark.read.parquet(path).select("request_id", "method", "tenant_id", "name", "error") for path in outputs)
+    return accepted.unionByName(rejected)
 
 
 def table_insert(spark: SparkSession, folder: str) -> DataFrame:

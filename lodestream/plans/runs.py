@@ -2,7 +2,8 @@
 
 Each function reads its inputs, runs one of the plans and commits the outputs
 to folders (Parquet, or JSON for documents). Table outputs are versioned
-(see ``sources.versions``); topic outputs are appended.
+(see ``sources.versions``); other outputs grow by one ``run=<n>`` folder a run.
+Every job may be stopped at any point and started again without repeating a row.
 """
 
 from __future__ import annotations
@@ -96,13 +97,25 @@ def lookup_from_topic(spark: SparkSession, topic_dir: str, lookup_root: str) ->
     return versions.write_next(cdc.latest_by_key(images, position=F.col("offset")), lookup_root)
 
 
-def validate_and_split(requests: DataFrame, accepted_dir: str, rejected_dir: str) -> None:
-    """Validate create and update requests; write accepted and rejected apart."""
-    checked = tables.validate(
-        tables.distinct_requests(requests).where(F.col("method").isin(*tables.VALIDATED_METHODS))
-    ).select("request_id", "method", "tenant_id", "body", "name", "error")
-    checked.where(F.col("error").isNull()).write.mode("append").parquet(accepted_dir)
-    checked.where(F.col("error").isNotNull()).write.mode("append").parquet(rejected_dir)
+def validate_and_split(spark: SparkSession, requests: DataFrame, accepted_dir: str, rejected_dir: str, state_root: str) -> None:
+    """Validate the create and update requests that no earlier run did; write accepted and rejected apart.
+
+    The last thing written is the id of the last request, under ``state_root``. A
+    run that stopped before is finished by the next one.
+    """
+    done = versions.versions(spark, state_root)
+    if done:
+        requests = requests.where(F.col("request_id") > spark.read.parquet(done[-1]).first().last_request)
+    newest = requests.agg(F.max("request_id")).first()[0]
+    if newest is None:
+        return
+    run = len(done) + 1
+    last = versions.planned(spark, state_root, run, last_request=newest)["last_request"]
+    requests = requests.where((F.col("request_id") <= last) & F.col("method").isin(*tables.VALIDATED_METHODS))
+    checked = tables.validate(tables.distinct_requests(requests)).select("request_id", "method", "tenant_id", "body", "name", "error")
+    versions.write_once(checked.where(F.col("error").isNull()), os.path.join(accepted_dir, f"run={run}"))
+    versions.write_once(checked.where(F.col("error").isNotNull()), os.path.join(rejected_dir, f"run={run}"))
+    versions.write_next(spark.createDataFrame([(last,)], "last_request bigint"), state_root)
 
 
 def build_lookup(changes: DataFrame, lookup_root: str) -> str:
@@ -123,22 +136,27 @@ def write_documents(table: DataFrame, out_dir: str) -> None:
     publish.table_documents(table).select(F.col("doc").alias("value")).write.mode("errorifexists").text(out_dir)
 
 
-def quarantine(records: DataFrame, decoded: DataFrame, out_dir: str) -> DataFrame:
+def quarantine(records: DataFrame, decoded: DataFrame, out_dir: str, run: int = 1) -> DataFrame:
     """Set aside customer records that cannot be routed, with raw bytes.
 
     ``decoded`` is the decoded form of ``records`` (see
-    ``enrich.decode``; staged once). The failing records are appended to
+    ``enrich.decode``; staged once). The failing records are written under
     ``out_dir`` with their first reason and raw key and value bytes; the
     decoded records that pass every check are returned for the enrichment.
+    ``run`` numbers the input: the same input under the same number is written once.
     """
     reasons = entities.quarantine_reasons(decoded).select("partition", "offset", "reason")
     raw = records.select("partition", "offset", "timestamp", "key", "value")
-    raw.join(reasons, ["partition", "offset"]).write.mode("append").parquet(out_dir)
+    versions.write_once(raw.join(reasons, ["partition", "offset"]), os.path.join(out_dir, f"run={run}"))
     return decoded.join(reasons.select("partition", "offset"), ["partition", "offset"], "left_anti")
 
 
-def write_topics(enriched: DataFrame, registry: dict[int, RegisteredSchema], out_root: str) -> dict[str, str]:
-    """Append routed enrichment rows as framed Protobuf to both topic folders."""
+def write_topics(enriched: DataFrame, registry: dict[int, RegisteredSchema], out_root: str, run: int = 1) -> dict[str, str]:
+    """Add routed enrichment rows as framed Protobuf to both topic folders.
+
+    ``run`` numbers the input: started again under the same number, a stopped run
+    writes only what is missing.
+    """
     enc = E.with_encoded(enriched, registry).select(
         "topic", "source_partition", "source_offset", "key", "value"
     ).persist()
@@ -146,7 +164,7 @@ def write_topics(enriched: DataFrame, registry: dict[int, RegisteredSchema], out
     try:
         for topic in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC):
             path = os.path.join(out_root, topic)
-            enc.where(F.col("topic") == topic).drop("topic").write.mode("append").parquet(path)
+            versions.write_once(enc.where(F.col("topic") == topic).drop("topic"), os.path.join(path, f"run={run}"))
             paths[topic] = path
     finally:
         enc.unpersist()

@@ -40,13 +40,63 @@ def test_apply_and_write_in_two_runs_equals_one(spark, sf001):
         assert "id" in json.loads(r.key)
 
 
-def test_validate_and_split(spark, sf001):
+@pytest.fixture
+def stopped(monkeypatch):
+    """``stopped(n)`` makes the n-th write fail, as when a job is killed; ``stopped(None)`` lets all pass."""
+    real = versions.write_once
+
+    def set_stop(stop):
+        calls = []
+
+        def write(df, path):
+            calls.append(path)
+            if len(calls) == stop:
+                raise InterruptedError(path)
+            real(df, path)
+
+        monkeypatch.setattr(versions, "write_once", write)
+
+    return set_stop
+
+
+@pytest.mark.parametrize("stop", [1, 2, 3, 4])
+def test_stopped_validation_repeats_nothing(spark, sf0001, stopped, stop):
     root = _tmp()
-    runs.validate_and_split(spark.read.parquet(f"{sf001}/tenant_requests.parquet"), f"{root}/ok", f"{root}/bad")
-    ok, bad = spark.read.parquet(f"{root}/ok"), spark.read.parquet(f"{root}/bad")
-    expected = catalog.validate_rows(spark, sf001)
-    assert ok.count() == expected.where("error IS NULL").count()
-    assert bad.count() == expected.where("error IS NOT NULL").count()
+    requests = spark.read.parquet(f"{sf0001}/tenant_requests.parquet")
+    cut = requests.agg(F.percentile_approx("request_id", 0.5)).first()[0]
+    outputs = [f"{root}/{name}" for name in ("ok", "bad", "state")]
+    stopped(stop)
+    with pytest.raises(InterruptedError):
+        runs.validate_and_split(spark, requests.where(F.col("request_id") <= cut), *outputs)
+    stopped(None)
+    for _ in range(3):  # finish, take what has arrived since, and find nothing new
+        runs.validate_and_split(spark, requests, *outputs)
+    expected = catalog.validate_rows(spark, sf0001).select("request_id", "error").collect()
+    for path, wanted in ((outputs[0], True), (outputs[1], False)):
+        got = sorted(r.request_id for r in spark.read.parquet(path).collect())
+        assert got == sorted(r.request_id for r in expected if (r.error is None) == wanted)
+
+
+@pytest.mark.parametrize("stop", [1, 2, 3])
+def test_stopped_topic_and_quarantine_writes_repeat_nothing(spark, sf0001, stopped, stop):
+    root = _tmp()
+    records = spark.read.parquet(f"{sf0001}/customer_records.parquet")
+    decoded = catalog.decoded_customers(spark, sf0001)
+    enriched = catalog._enrichment(spark, sf0001)
+
+    def write():
+        runs.quarantine(records, decoded, f"{root}/quarantine")
+        runs.write_topics(enriched, catalog._registry(spark, sf0001), f"{root}/topics")
+
+    stopped(stop)
+    with pytest.raises(InterruptedError):
+        write()
+    stopped(None)
+    write()
+    write()
+    assert spark.read.parquet(f"{root}/quarantine").count() == catalog.customer_topic_quarantine(spark, sf0001).count()
+    topics = [spark.read.parquet(f"{root}/topics/{t}") for t in ("customers-enriched", "customers-without-tenant")]
+    assert sum(t.count() for t in topics) == enriched.count()
 
 
 def test_lookup_build_then_merge_equals_full_build(spark, sf001):
