@@ -13,6 +13,7 @@ neither skipping nor repeating input. Output is exactly once:
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.protobuf import RegisteredSchema, to_hex
 from ..operators.cdc import kept_images
+from ..operators.tables import number_rows
 from ..plans import enrich as batch_enrich
 from ..plans import publish
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
@@ -159,6 +161,59 @@ def start_change_publish(captured_stream: DataFrame, out: str, checkpoint: str,
     return _start(records.writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 
+CAPTURE_STATE = "lsn bigint, next_offset bigint"
+
+
+def capture_writer(topic_dir: str, state_root: str, include: Sequence[str] = publish.DEFAULT_INCLUDE):
+    """A ``foreachBatch`` function that adds captured changes to a topic folder.
+
+    Every batch saves the last published lsn and the next offset under its number;
+    the next batch starts from there. So a replayed batch writes the same records
+    again or finds them written, and rows that were captured twice are passed over.
+    """
+
+    def state_path(batch_id: int) -> str:
+        return os.path.join(state_root, f"{BATCH_DIR}={batch_id}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = spark.read.schema(CAPTURE_STATE).parquet(state_path(batch_id - 1)).first() if batch_id else None
+        lsn, offset = (before.lsn, before.next_offset) if before else (None, 0)
+        new = batch if lsn is None else batch.where(F.col("lsn") > lsn)
+        new = new.dropDuplicates(["lsn"])
+        times = new.select("lsn", F.col("captured_at").alias("timestamp"))
+        records = publish.change_records(new, include).join(times, "lsn").withColumn("_place", F.col("lsn") * 2 + F.col("sub"))
+        topic = number_rows(records, "_place", offset - 1, out="offset").select(
+            F.col("key").cast("binary").alias("key"),
+            F.col("value").cast("binary").alias("value"),
+            "topic",
+            F.lit(0).alias("partition"),
+            "offset",
+            "timestamp",
+            "lsn",
+            "sub",
+            F.when(F.col("sub") == 0, F.col("op")).alias("op"),
+        )
+        path = os.path.join(topic_dir, f"{BATCH_DIR}={batch_id}")
+        write_once(topic, path)
+        last = spark.read.schema(topic.schema).parquet(path).agg(F.max("lsn").alias("lsn"), F.max("offset").alias("offset")).first()
+        state = (lsn, offset) if last.lsn is None else (last.lsn, last.offset + 1)
+        write_once(spark.createDataFrame([state], CAPTURE_STATE), state_path(batch_id))
+
+    return write
+
+
+def start_capture_topic(captured_stream: DataFrame, topic_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Publish captured tenant changes continuously as a tenants topic with one partition.
+
+    The capture log must arrive in lsn order, however it is cut into batches.
+    Offsets number the records from 0 without gaps. ``sources.topics.read_topic`` and
+    ``read_topic_stream`` read the topic.
+    """
+    writer = captured_stream.writeStream.foreachBatch(capture_writer(topic_dir, os.path.join(checkpoint, "published")))
+    return _start(writer, checkpoint, available_now)
+
+
 def kafka_writer(registry: dict[int, RegisteredSchema], bootstrap_servers: str):
     """A ``foreachBatch`` function that produces both output topics to Kafka.
 

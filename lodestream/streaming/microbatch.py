@@ -30,7 +30,6 @@ from ..operators.entities import decode_customers
 from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
-from ..sources import versions
 from ..sources.versions import write_once
 from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, topic_writer
 
@@ -46,18 +45,14 @@ COMPACT_EVERY = 32
 
 
 def _state_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The lookup as the batches before ``batch_id`` left it (empty if none)."""
-    done = sorted(
-        int(name.split("=", 1)[1])
-        for name in versions.children(spark, root)
-        if name.startswith(f"{BATCH_DIR}=") and versions.committed(spark, os.path.join(root, name))
-    )
-    done = [n for n in done if n < batch_id]
-    whole = max((n for n in done if n % COMPACT_EVERY == 0), default=0)
+    """The lookup as the batches before ``batch_id`` left it (empty if none).
+
+    Every batch writes its folder, so the ones to read follow from the number alone.
+    """
+    whole = max(batch_id - 1, 0) // COMPACT_EVERY * COMPACT_EVERY
     parts = [
         spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(root, f"{BATCH_DIR}={n}")).withColumn("_batch", F.lit(n))
-        for n in done
-        if n >= whole
+        for n in range(whole, batch_id)
     ]
     if not parts:
         return spark.createDataFrame([], LOOKUP_SCHEMA)
