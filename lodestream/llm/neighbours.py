@@ -21,6 +21,7 @@ from lodestream.llm.words import hashed_words, text_buffer
 TRIPLES = 2048
 TERMS = TRIPLES + 1
 BLOCK = 256
+WINDOW = 1 << 20
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
@@ -28,19 +29,23 @@ def term_counts(column: pa.Array) -> np.ndarray:
     data, offsets = text_buffer(column)
     texts = len(offsets) - 1
     counts = np.zeros((texts, TERMS), np.float32)
-    if len(data) > 2:
-        wide = data.astype(np.uint32)
+    for lo in range(0, len(data) - 2, WINDOW):  # memory follows the window, not the texts
+        wide = data[lo : lo + WINDOW + 2].astype(np.uint32)
         code = wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]
         term = (code * np.uint32(2654435761)) >> np.uint32(21)
-        text = np.repeat(np.arange(texts), np.diff(offsets))[:-2]
-        inside = np.arange(len(term)) + 2 < offsets[text + 1]
-        cell = text[inside] * TRIPLES + term[inside]
-        counts[:, :TRIPLES] = np.bincount(cell, minlength=texts * TRIPLES).reshape(texts, TRIPLES)
+        at = np.arange(lo, lo + len(term))
+        a, b = np.searchsorted(offsets, [at[0], at[-1] + 1], side="right") - 1
+        text = np.searchsorted(offsets, at, side="right") - 1
+        inside = at + 2 < offsets[text + 1]
+        cell = (text[inside] - a) * TRIPLES + term[inside]
+        rows = min(b + 1, texts) - a
+        counts[a : a + rows, :TRIPLES] += np.bincount(cell, minlength=rows * TRIPLES).reshape(rows, TRIPLES)
     counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
     words, first = hashed_words(data, offsets)
-    owner = np.repeat(np.arange(texts), np.diff(first))
-    again = np.flatnonzero((words[1:] == words[:-1]) & (owner[1:] == owner[:-1])) + 1
-    counts[:, TRIPLES] = np.bincount(owner[again], minlength=texts) / np.maximum(np.diff(first), 1)
+    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    owner = np.searchsorted(first, again, side="right") - 1
+    owner = owner[first[owner] < again]
+    counts[:, TRIPLES] = np.bincount(owner, minlength=texts) / np.maximum(np.diff(first), 1)
     return np.sqrt(counts)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestream.llm.words import SPACE, hashed_spans, mix, text_buffer, windows
+from lodestream.llm.words import BLOCK, SPACE, hashed_spans, mix, text_buffer, windows
 
 STATISTICS = "n_words n_lines word_chars n_symbols n_capitals n_dup_lines n_repeat_words n_stutters".split()
 REPEAT_WINDOW = 8
@@ -42,14 +42,37 @@ FEATURES = {
 BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 
 
-def _per_text(mask: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.searchsorted(np.flatnonzero(mask), offsets))
+def _per_text(marked: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many ``values`` of each text are marked in a table, counted block by block."""
+    counts = np.zeros(len(offsets) - 1, np.int64)
+    for lo in range(0, len(values), BLOCK):
+        running = np.concatenate([[0], np.cumsum(marked[values[lo : lo + BLOCK]])])
+        a, b = np.searchsorted(offsets, lo, side="right") - 1, np.searchsorted(offsets, lo + len(running) - 1)
+        counts[a:b] += np.diff(running[np.clip(offsets[a : b + 1] - lo, 0, len(running) - 1)])
+    return counts
 
 
-def _repeats(keys: np.ndarray) -> np.ndarray:
-    """Marks the keys that occur more than once."""
-    ordered = np.sort(keys)
-    return np.isin(keys, np.unique(ordered[1:][ordered[1:] == ordered[:-1]]))
+def _in_repeats(words: np.ndarray, own: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Marks the words in runs of REPEAT_WINDOW words that stand twice or more in their text.
+
+    ``own`` has a random number for each text. Runs are compared in parts of
+    bounded size, chosen by their hash.
+    """
+    inside = np.zeros(len(words), bool)
+    runs, at, run_first = windows(words, first, REPEAT_WINDOW)
+    if len(first) > 2:
+        runs = runs ^ np.repeat(own, np.diff(run_first))
+    parts = np.uint64(len(runs) // (4 * BLOCK) + 1)
+    for part in range(int(parts)):
+        chosen = np.flatnonzero(runs % parts == part) if parts > 1 else slice(None)
+        keys = runs[chosen]
+        ordered = np.sort(keys)
+        twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        if len(twice):
+            starts = at[chosen][np.isin(keys, twice)]
+            for k in range(REPEAT_WINDOW):
+                inside[starts + k] = True
+    return inside
 
 
 def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
@@ -69,21 +92,17 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     n_lines = np.bincount(line_text, minlength=len(texts))
     n_distinct = np.bincount(line_text[np.unique(keys, return_index=True)[1]], minlength=len(texts))
 
-    runs, at, run_first = windows(words, first, REPEAT_WINDOW)
-    repeated = at[_repeats(runs ^ np.repeat(own, np.diff(run_first)))]
-    change = np.bincount(repeated, minlength=len(words) + 1) - np.bincount(
-        repeated + REPEAT_WINDOW, minlength=len(words) + 1
-    )
-    word_text = np.repeat(texts, np.diff(first))
-    stutters = word_text[1:][(words[1:] == words[:-1]) & (word_text[1:] == word_text[:-1])]
+    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    stutters = np.searchsorted(first, again, side="right") - 1
+    stutters = stutters[first[stutters] < again]
     return {
         "n_words": np.diff(first),
         "n_lines": n_lines,
-        "word_chars": _per_text(~(SPACE | _CONTINUED)[data], offsets),
-        "n_symbols": _per_text(_SYMBOL[data], offsets),
-        "n_capitals": _per_text(_CAPITAL[data], offsets),
+        "word_chars": _per_text(~(SPACE | _CONTINUED), data, offsets),
+        "n_symbols": _per_text(_SYMBOL, data, offsets),
+        "n_capitals": _per_text(_CAPITAL, data, offsets),
         "n_dup_lines": n_lines - n_distinct,
-        "n_repeat_words": _per_text(np.cumsum(change)[:-1] > 0, first),
+        "n_repeat_words": _per_text(np.array([0, 1]), _in_repeats(words, own, first).view(np.uint8), first),
         "n_stutters": np.bincount(stutters, minlength=len(texts)),
     }
 

@@ -7,8 +7,9 @@ that buffer: with ``S`` the running sum of ``value[byte] * r**position``
 (modulo 2**64, ``r`` odd), the hash of bytes ``a..b`` is
 ``(S[b] - S[a]) * r**-a``, which does not depend on where the word stands.
 
-Texts are worked on in blocks of about a megabyte, cut only between words, so
-memory stays a small multiple of the block plus eight bytes per word.
+Texts are worked on in blocks of a megabyte. Where a block ends inside a word, the
+sums of its parts are joined, so memory stays a small multiple of the block plus
+16 bytes per word, however long a word is.
 """
 
 from __future__ import annotations
@@ -80,22 +81,6 @@ def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def _blocks(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray):
-    """Ranges of about BLOCK bytes that end at a separator or at the end of a text."""
-    start, total = 0, len(data)
-    while start < total:
-        end = min(start + BLOCK, total)
-        while end < total:
-            text_end = int(offsets[np.searchsorted(offsets, end)])
-            found = np.flatnonzero(gap[data[end : min(end + 4096, text_end)]])
-            if len(found) or text_end <= end + 4096:
-                end = end + int(found[0]) if len(found) else text_end
-                break
-            end += 4096
-        yield start, end
-        start = end
-
-
 def hashed_spans(
     data: np.ndarray, offsets: np.ndarray, fold: bool = True, gap: np.ndarray = SPACE
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,26 +91,34 @@ def hashed_spans(
     ``first[i] .. first[i + 1] - 1``.
     """
     values, hashes, starts, ends = _byte_values(fold), [], [], []
-    for lo, hi in _blocks(data, offsets, gap):
-        part = data[lo:hi]
-        n = hi - lo
-        power, inverse = _powers(1 << max(20, (n - 1).bit_length()))
+    index = np.int32 if len(data) < 1 << 31 else np.int64
+    for lo in range(0, len(data), BLOCK):
+        part = data[lo : lo + BLOCK]
+        n = len(part)
+        power, inverse = _powers(1 << max(12, (n - 1).bit_length()))
         inside = ~gap[part]
         edge = np.zeros(n + 1, bool)
-        edge[offsets[np.searchsorted(offsets, lo) : np.searchsorted(offsets, hi, side="right")] - lo] = True
+        edge[offsets[np.searchsorted(offsets, lo) : np.searchsorted(offsets, lo + n, side="right")] - lo] = True
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1] | edge[1:n]
         closes[:-1] &= ~inside[1:] | edge[1:n]
         a, b = np.flatnonzero(opens), np.flatnonzero(closes)
         total = np.concatenate([[np.uint64(0)], np.cumsum(values[part] * power[:n], dtype=np.uint64)])
-        hashes.append(mix((total[b + 1] - total[a]) * inverse[a]))
-        starts.append(a + lo)
-        ends.append(b + lo + 1)
+        found, a, b = (total[b + 1] - total[a]) * inverse[a], (a + lo).astype(index), (b + lo + 1).astype(index)
+        if len(a) and ends and a[0] == lo == ends[-1][-1] and not edge[0]:  # the last word goes on
+            shift = np.uint64(pow(_RATIO, int(lo - starts[-1][-1]), 1 << 64))
+            hashes[-1][-1:] += found[:1] * shift
+            ends[-1][-1] = b[0]
+            found, a, b = found[1:], a[1:], b[1:]
+        if len(a):
+            hashes.append(found)
+            starts.append(a)
+            ends.append(b)
     if not hashes:
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
     start = np.concatenate(starts)
-    return np.concatenate(hashes), start, np.concatenate(ends), np.searchsorted(start, offsets).astype(np.int64)
+    return mix(np.concatenate(hashes)), start, np.concatenate(ends), np.searchsorted(start, offsets).astype(np.int64)
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
