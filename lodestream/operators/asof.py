@@ -44,23 +44,19 @@ def with_time_bucket(
     ts: str,
     out: str,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-    sampled: DataFrame | None = None,
-    sampled_key: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     fraction: float = SAMPLED,
 ) -> DataFrame:
     """Add ``out``: a time bucket of ``ts``, narrower for keys with many rows.
 
     A key whose busiest bucket would hold ``m > rows_per_bucket`` rows gets
-    buckets ``m / rows_per_bucket`` times as narrow. ``sampled`` may name the
-    side to estimate from when ``df`` is a union. Each narrowed key stands for
+    buckets ``m / rows_per_bucket`` times as narrow. Each narrowed key stands for
     over ``rows_per_bucket`` rows, so their table is a millionth of the input at
     most, and is broadcast.
     """
     base = bucket_seconds * 1_000_000
-    source = df if sampled is None else sampled
     widths = (
-        source.select(F.col(sampled_key or key).alias("_hot"), F.floor(F.unix_micros(ts) / base).alias("_slice"))
+        df.select(F.col(key).alias("_hot"), F.floor(F.unix_micros(ts) / base).alias("_slice"))
         .sample(fraction=fraction, seed=17)
         .groupBy("_hot", "_slice")
         .agg((F.count("*") / fraction).alias("_rows"))
@@ -185,8 +181,7 @@ def asof_left_join(
     ).where(F.col("_key").isNotNull())
     s = s.withColumn("_image", F.lit(None).cast(t.schema["_image"].dataType))
     u = with_time_bucket(
-        s.unionByName(t, allowMissingColumns=True), "_key", ts, "_bucket", bucket_seconds,
-        sampled=stream, sampled_key=stream_key, rows_per_bucket=rows_per_bucket,
+        s.unionByName(t, allowMissingColumns=True), "_key", ts, "_bucket", bucket_seconds, rows_per_bucket=rows_per_bucket
     )
     joined = carry_forward(
         u,

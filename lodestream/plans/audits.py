@@ -33,8 +33,7 @@ def tenant_change_lag(
         F.lit(SIDE_STREAM).alias("_side"), F.col("timestamp").alias("_cust_ts"),
     )
     u = with_time_bucket(
-        t.unionByName(c, allowMissingColumns=True), "_key", "timestamp", "_bucket", bucket_seconds,
-        sampled=customers, sampled_key="join_key",
+        t.unionByName(c, allowMissingColumns=True), "_key", "timestamp", "_bucket", bucket_seconds
     )
     order = merge_position(F.col("timestamp"), F.col("_side"), F.col("partition"), F.col("offset"))
     # Next customer and next change after each change, in one backward pass.

@@ -56,6 +56,20 @@ def test_busy_keys_get_finer_buckets(spark):
     assert 300 < max(groups.values()) < 700
 
 
+def test_keys_with_many_changes_are_split_like_busy_streams(spark, monkeypatch):
+    """Key 1 has 20,000 changes and one stream row: its changes are spread over many groups."""
+    from lodestream.operators import asof
+
+    place = "timestamp_micros(id * 100000) timestamp", "0 partition", "id offset"
+    changes = spark.range(20_000).selectExpr("1L k", "id v", *place)
+    stream = spark.range(19_000, 19_001).selectExpr("1L key", *place)
+    seen, real = [], asof.carry_forward
+    monkeypatch.setattr(asof, "carry_forward", lambda df, **how: seen.append(df) or real(df, **how))
+    joined = asof.asof_left_join(stream, changes, "key", "k", F.col("v"), rows_per_bucket=1000)
+    assert joined.first().image == 19_000
+    assert seen[0].groupBy("_key", "_bucket").count().agg(F.max("count")).first()[0] < 2000
+
+
 def test_asof_join_same_with_and_without_split(spark, sf001):
     from lodestream import catalog
     from lodestream.plans import enrich as E
