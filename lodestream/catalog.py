@@ -466,6 +466,16 @@ def customer_tenant_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_stays(E.customers_keyed(decoded_customers(spark, folder)))
 
 
+def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's names over time, with the tenant that the records named."""
+    return reports.customer_name_history(E.customers_keyed(decoded_customers(spark, folder)))
+
+
+def capture_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured changes that do not start from the row which the previous change left."""
+    return reports.capture_gaps(read_table(spark, folder, "captured_changes"))
+
+
 def deleted_tenant_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Tenants that went on enriching customer records after their deletion."""
     images = E.tenant_images(read_table(spark, folder, "tenant_changes"))

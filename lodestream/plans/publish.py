@@ -84,7 +84,7 @@ def topic_route(
     return captured.withColumn("raw_topic", raw).withColumn("topic", topic)
 
 
-def _image_json(text: Column) -> Column:
+def captured_image(text: Column) -> Column:
     """A captured row image; stops the job when it is neither null nor a JSON object."""
     document = F.try_variant_get(parse_document(text), "$", "map<string,variant>")
     wrong = text.isNotNull() & (F.trim(text) != "null") & document.isNull()
@@ -133,8 +133,8 @@ def change_records(
         F.unix_millis(F.col("captured_at")).alias("ts_ms"),
     )
     envelope = F.struct(
-        _image_json(F.col("before_json")).alias("before"),
-        _image_json(F.col("after_json")).alias("after"),
+        captured_image(F.col("before_json")).alias("before"),
+        captured_image(F.col("after_json")).alias("after"),
         F.col("op").alias("op"),
         source.alias("source"),
         F.unix_millis(F.col("captured_at")).alias("ts_ms"),

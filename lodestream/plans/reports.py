@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.envelope import decode_envelopes
+from ..functions.envelope import decode_envelopes, iso_timestamp
 from ..operators import cdc
 from ..operators.asof import asof_left_join, carry_forward, with_time_bucket
 from ..schemas import ENRICHED_TOPIC
 from ..session import stage_table
 from .enrich import route
+from .publish import DEFAULT_INCLUDE, captured_image, table_filter
 
 
 def _position():
@@ -33,28 +36,39 @@ def customer_directory(customers: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def customer_stays(customers: DataFrame) -> DataFrame:
-    """One row per unbroken run of a customer's records with the same tenant.
+def _periods(customers: DataFrame, same: list[str], number: str) -> DataFrame:
+    """One row per unbroken run of a customer's records that agree in the columns ``same``.
 
-    Two fills split by time bucket find where each stay begins and to which one
+    Two fills split by time bucket find where each run begins and to which one
     a record belongs, so a customer with very many records is spread over tasks.
     """
-    rows = customers.select("customer_id", "key_tenant_id", "timestamp", "partition", "offset")
+    rows = customers.select("customer_id", F.struct(*same).alias("_same"), "timestamp", "partition", "offset")
     rows = with_time_bucket(rows, "customer_id", "timestamp", "_bucket")
-    before = carry_forward(
-        rows, ["customer_id"], _position(), F.col("_bucket"), F.col("key_tenant_id"), "_before", strict=True
-    )
-    marked = stage_table(before.withColumn("_starts", ~F.col("_before").eqNullSafe(F.col("key_tenant_id"))), "customer-stays")
+    before = carry_forward(rows, ["customer_id"], _position(), F.col("_bucket"), F.col("_same"), "_before", strict=True)
+    marked = stage_table(before.withColumn("_starts", ~F.col("_before").eqNullSafe(F.col("_same"))), "customer-periods")
     start = F.when(F.col("_starts"), _position())
     placed = carry_forward(marked, ["customer_id"], _position(), F.col("_bucket"), start, "_start")
-    stays = placed.groupBy("customer_id", "_start").agg(
-        F.first("key_tenant_id").alias("tenant_id"),
+    periods = placed.groupBy("customer_id", "_start").agg(
+        F.first("_same").alias("_same"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.count("*").alias("records"),
     )
-    number = F.row_number().over(Window.partitionBy("customer_id").orderBy("_start")).cast("long")
-    return stays.select("customer_id", number.alias("stay"), "tenant_id", "first_seen", "last_seen", "records")
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("_start")).cast("long")
+    return periods.select("customer_id", place.alias(number), "_same.*", "first_seen", "last_seen", "records")
+
+
+def customer_stays(customers: DataFrame) -> DataFrame:
+    """One row per unbroken run of a customer's records with the same tenant."""
+    return _periods(customers, ["key_tenant_id"], "stay").withColumnRenamed("key_tenant_id", "tenant_id")
+
+
+def customer_name_history(customers: DataFrame) -> DataFrame:
+    """One row per unbroken run of a customer's records with the same name and tenant.
+
+    A name that returns begins a new period.
+    """
+    return _periods(customers, ["customer_name", "key_tenant_id"], "period").withColumnRenamed("key_tenant_id", "tenant_id")
 
 
 def deleted_tenant_audit(customers: DataFrame, images: DataFrame) -> DataFrame:
@@ -109,3 +123,31 @@ def reconcile(table: DataFrame, lookup: DataFrame) -> DataFrame:
         .select(F.col("id").alias("tenant_id"), difference.alias("difference"), "table_name", "topic_name", "table_created_at", "topic_created_at")
         .where("difference is not null")
     )
+
+
+def capture_gaps(captured: DataFrame, include: Sequence[str] = DEFAULT_INCLUDE, lsns_per_bucket: int = 1 << 20) -> DataFrame:
+    """Captured changes that do not start from the row which the tenant's previous change left.
+
+    Each stands for changes that the capture lost: ``missing`` is ``delete`` when a row
+    was left but the change found none, ``create`` when it found one that nobody
+    left, else ``update``. Tables are followed apart. First changes and snapshot rows
+    start afresh.
+    """
+    kept = table_filter(captured, include).where("op <> 't'").dropDuplicates(["lsn"])
+    images = kept.select("lsn", "op", "schema_name", "table_name", *(captured_image(F.col(f"{side}_json")).alias(side) for side in ("before", "after")))
+    for side in ("before", "after"):
+        image = F.struct(f"{side}.id", f"{side}.name", iso_timestamp(F.col(f"{side}.created_at")).alias("created_at"))
+        images = images.withColumn(side, F.when(F.col(side).isNotNull(), image))
+    tenant = F.when(F.col("after").isNotNull(), F.col("after.id")).otherwise(F.col("before.id"))
+    changes = images.withColumn("tenant_id", tenant).where("tenant_id is not null")
+    followed = carry_forward(
+        changes, ["schema_name", "table_name", "tenant_id"], F.col("lsn"), F.floor(F.col("lsn") / lsns_per_bucket),
+        F.struct("lsn", "after"), "previous", strict=True,
+    )
+    left, found = F.col("previous.after"), F.col("before")
+    missing = F.when(found.isNull(), "delete").when(left.isNull(), "create").otherwise("update")
+    gaps = followed.where(F.col("previous").isNotNull() & (F.col("op") != "r") & ~left.eqNullSafe(found))
+    return gaps.select(
+        "lsn", F.col("previous.lsn").alias("previous_lsn"), "tenant_id", missing.alias("missing"),
+        left["name"].alias("left_name"), F.col("before.name").alias("before_name"),
+    )
