@@ -185,6 +185,18 @@ def customer_topic_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return entities.quarantine_reasons(decoded).select("partition", "offset", "reason")
 
 
+def deleted_tenant_purge(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers topic without the records of deleted tenants; both output topics are written anew too."""
+    root = scratch_path(spark, "tenant-purge")
+    lookup = cdc.tenant_lookup(read_table(spark, folder, "tenant_changes"))
+    kept = runs.purge_deleted_tenants(
+        read_table(spark, folder, "customer_records"), decoded_customers(spark, folder), _enrichment(spark, folder), lookup,
+        _registry(spark, folder), f"{root}/customers", f"{root}/topics",
+    )
+    hexed = [pb.to_hex(F.col(c)).alias(f"{c}_hex") for c in ("key", "value")]
+    return read_topic(spark, kept).select("partition", "offset", "timestamp", *hexed)
+
+
 # --- tenant change topic -------------------------------------------------------
 
 

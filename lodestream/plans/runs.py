@@ -169,3 +169,29 @@ def write_topics(enriched: DataFrame, registry: dict[int, RegisteredSchema], out
     finally:
         enc.unpersist()
     return paths
+
+
+def purge_deleted_tenants(
+    records: DataFrame,
+    decoded: DataFrame,
+    enriched: DataFrame,
+    lookup: DataFrame,
+    registry: dict[int, RegisteredSchema],
+    customers_root: str,
+    out_root: str,
+) -> str:
+    """Erase the customer data of deleted tenants; return the new version of the customers topic.
+
+    A record goes when its key names a tenant whose last change in ``lookup`` is a
+    delete, whenever it arrived and even if its value is null. The records that stay
+    keep their place and bytes. Both output topics are written anew under
+    ``out_root`` without those tenants. The old versions are left to whoever keeps
+    the folders. A key that is null or cannot be decoded stops the job.
+    """
+    deleted = stage_table(lookup.where("last_op = 'd'").select(F.col("tenant_id").alias("key_tenant_id")), "deleted-tenants")
+    place = ["partition", "offset"]
+    removed = entities.require_routable(decoded).select(*place, "key_tenant_id").join(deleted, "key_tenant_id", "left_semi")
+    kept = records.join(removed.select(*place), place, "left_anti").select(*records.columns)
+    path = versions.write_next(kept, customers_root)
+    write_topics(enriched.join(deleted, "key_tenant_id", "left_anti"), registry, out_root)
+    return path
