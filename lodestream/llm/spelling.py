@@ -1,15 +1,15 @@
 """Group spelling variants of the words in a corpus.
 
 Words that differ in one character are found with a trie whose edges are a
-distributed table. Every word starts at the root; in each round its states (word,
-position, node, edits) are joined with the edges below their nodes. A state
-follows an edge whose characters come next in the word, or spends its one edit on
-the way. Where a spent state ends with its word at the end of another word, the
-two are neighbours. Chains without branches are single edges, so the number of
-rounds is the number of branchings on a path, not the length of a word.
-
-Only replacements by a later character, and characters left out, are tried: the
-other cases are the same pairs seen from the other word.
+distributed table. A word that has not been changed yet can only stand on its own
+path, and the nodes of that path are named by hashes of the word's prefixes. So the
+states (word, position, node) of all levels are known at once, and one join with the
+edges spends the one edit on each of them. What follows the edit has to be equal, so
+a second join takes every spent state to the word that ends there, if one does.
+
+Near the root an edit would lead to most of the trie. So the first half of a word is
+changed in a second trie, of the words read backwards. Every number of characters has
+tries of its own.
 """
 
 from __future__ import annotations
@@ -17,16 +17,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestream.llm.components import follow_to_roots
-from lodestream.llm.words import prefix_hashes
-from lodestream.session import scratch_path, stage_table
+from lodestream.llm.words import BLOCK, character_sums, mix
+from lodestream.session import stage_table
 
 LETTERS = "A-Za-zÀ-ÿ"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -34,6 +34,9 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 #: Distinct words that a task counts before it hands them on.
 COUNTED = 500_000
 
+#: Keys of words have 62 bits, so that two of them can be added.
+KEY_BITS = np.uint64((1 << 62) - 1)
+
 
 def _count(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     word = re.compile(f"[{LETTERS}]{{{min_length},}}+")
@@ -61,106 +64,83 @@ def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
-def _path(words: pa.Array) -> pa.Array:
-    """The prefixes of each word from its first character on, each with its last and the next character."""
-    nodes, ups, labels, nexts, offsets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [], [], [0]
-    for word in words.to_pylist():
-        prefixes = prefix_hashes(word)
-        nodes.append(prefixes[1:])
-        ups.append(prefixes[:-1])
-        labels.extend(word)
-        nexts.extend([*word[1:], ""])
-        offsets.append(len(labels))
-    columns = [pa.array(np.concatenate(nodes)), pa.array(np.concatenate(ups)), pa.array(labels, pa.string()), pa.array(nexts, pa.string())]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(columns, ["node", "up", "label", "next"]))
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every character of every word as a state of the search.
 
+    ``key`` names the word, ``node`` what precedes the character (in the first half of a
+    word: what follows it), ``label`` the character at its place, ``rest`` the word
+    without it, and ``shorter`` the word that is left when the gap is closed. Of equal
+    characters in a row only the last has a ``shorter``, as all leave the same word.
+    """
+    for words in _blocks(batches):
+        first, length, points = _characters(words)
+        at = np.arange(len(points)) - first
+        label, sums, back = character_sums(points, at)
+        before = sums[:-1] - sums[first]
+        after = sums[first + length] - sums[1:]
+        late = 2 * at >= length
+        place = mix((2 * at + late).astype(np.uint64) + (length.astype(np.uint64) << np.uint64(32)))
+        last = at + 1 == length
+        last[:-1] |= points[1:] != points[:-1]
+        yield pa.record_batch(
+            [
+                pa.array(mix(np.where(late, before, after) + place).view(np.int64)),
+                _numbers(before + label + after),
+                _numbers(label),
+                _numbers(before + after),
+                _numbers(before + after * back, ~last),
+            ],
+            names=["node", "key", "label", "rest", "shorter"],
+        )
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with the number that names it."""
+    for words in _blocks(batches):
+        first, _, points = _characters(words)
+        _, sums, _ = character_sums(points, np.arange(len(points)) - first)
+        ends = np.append(np.unique(first), len(points))
+        yield pa.record_batch([words, _numbers(np.diff(sums[ends]))], names=["word", "key"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The words in parts of about a million characters; a longer word is a part of its own."""
+    for batch in batches:
+        block = np.cumsum(pc.utf8_length(batch["word"]).to_numpy()) // BLOCK
+        cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+        yield from (batch["word"][a:b] for a, b in zip(cuts, cuts[1:]))
 
-def trie_edges(words: DataFrame) -> DataFrame:
-    """Edges of the trie of all ``word``: from ``node`` by the characters ``label`` to ``child``.
 
-    A node is a prefix behind which words branch or end, named by its hash; the root
-    is 0. ``end`` is the word that ends at ``child``, if one does, and ``below`` the
-    number of words below ``child``.
-    """
-    path = F.arrow_udf(_path, "array<struct<node: long, up: long, label: string, next: string>>")
-    prefixes = words.select("word", F.explode(path("word")).alias("p")).select("word", "p.*").groupBy("node").agg(
-        F.min("up").alias("up"),
-        F.min("label").alias("label"),
-        F.count("*").alias("below"),
-        F.max(F.when(F.col("next") == "", F.col("word"))).alias("end"),
-        (F.min("next") != F.max("next")).alias("branches"),
-    )
-    kept = F.col("branches") | F.col("end").isNotNull()
-    prefixes = stage_table(prefixes.withColumn("kept", kept).drop("branches"), "trie-prefixes")
-
-    # Every prefix points to the one before it. Pointers to prefixes that are no node are followed, twice as far each time.
-    stops = prefixes.select(F.col("node").alias("up"), F.col("kept").alias("done"))
-    pointers = stage_table(prefixes.join(stops, "up", "left").withColumn("done", F.coalesce("done", F.lit(True))), "trie-pointers")
-    while pointers.where("not done").take(1):
-        steps = pointers.where("not kept").selectExpr("node as up", "up as further", "label as before", "done as there")
-        moved = pointers.where("not done").drop("done").join(steps, "up")
-        moved = moved.withColumn("up", F.col("further")).withColumn("label", F.concat("before", "label")).withColumn("done", F.col("there"))
-        pointers = stage_table(pointers.where("done").unionByName(moved.select(*pointers.columns)), "trie-pointers")
-    return pointers.where("kept").select(F.col("up").alias("node"), "label", F.col("node").alias("child"), "end", "below")
-
-
-def _moves(states: DataFrame, edges: DataFrame) -> DataFrame:
-    """The states one edge further on. An edit is spent only where the edge reaches the second half of the word."""
-    at, length, label = F.col("position"), F.col("length"), F.col("label")
-    same, longer = F.substring("word", at + 1, length), F.substring("word", at + 1, length + 1)
-    columns = ["word", F.col("child").alias("node"), F.col("child_copies").alias("copies"), F.col("child_reach").alias("reach"), "end"]
-
-    follow = states.withColumn("first", F.substring("word", at + 1, F.lit(1))).join(edges, ["node", "copy", "first"])
-    followed = follow.where(same == label).select(*columns, (at + length).alias("position"), "edited")
-
-    half = F.floor(F.char_length("word") / 2)
-    replaced = (F.char_length(same) == length) & (same < label) & (F.levenshtein(same, label, 1) == 1)
-    removed = (F.char_length(longer) > length) & (same != label) & (F.levenshtein(longer, label, 1) == 1)
-    edit = states.where(~F.col("edited") & (at + F.col("reach") > half)).join(edges.drop("first"), ["node", "copy"]).where(at + length > half)
-    spent = F.explode(F.array(F.when(replaced, at + length), F.when(removed, at + length + 1)))
-    edited = edit.select(*columns, spent.alias("position"), F.lit(True).alias("edited")).where("position is not null")
-    return followed.unionByName(edited)
-
-
-def _alike_in_front(words: DataFrame, states_per_task: int) -> DataFrame:
-    """Pairs ``word``, ``near`` with one edit, in the second half of ``word``, each in one direction."""
-    edges = stage_table(trie_edges(words), "trie-edges").withColumn("length", F.char_length("label"))
-    # Many words pass the nodes near the root. The edges there are repeated, and each word uses one of the copies.
-    nodes = edges.groupBy("node").agg(F.max("length").alias("reach"), F.ceil(F.sum("below") / states_per_task).cast("int").alias("copies"))
-    root = nodes.where("node = 0").first()
-    if root is None:
-        return words.select("word", F.col("word").alias("near"))
-    children = nodes.select(F.col("node").alias("child"), F.col("reach").alias("child_reach"), F.col("copies").alias("child_copies"))
-    edges = edges.join(children, "child", "left").join(nodes.drop("reach"), "node")
-    edges = edges.withColumn("copy", F.explode(F.expr("sequence(0, copies - 1)"))).withColumn("first", F.substring("label", 1, 1))
-    edges = stage_table(edges.drop("below", "copies"), "trie-edges")
-
-    states = words.selectExpr("word", "0 as position", "0L as node", f"{root.copies} as copies", f"{root.reach} as reach", "false as edited")
-    rounds = scratch_path(words.sparkSession, "trie-states")
-    for number in count():
-        salted = states.withColumn("copy", F.pmod(F.xxhash64("word"), "copies").cast("int")).drop("copies")
-        moved = _moves(salted, edges)
-        left = F.char_length("word") - F.col("position")
-        moved.write.parquet(f"{rounds}/round={number}")
-        states = words.sparkSession.read.schema(moved.schema).parquet(f"{rounds}/round={number}")
-        states = states.where((left > 0) & F.col("copies").isNotNull()).drop("end")
-        if not states.take(1):
-            ended = F.col("end").isNotNull() & (left == F.when(F.col("edited"), 0).otherwise(1))
-            return words.sparkSession.read.schema(moved.schema).parquet(rounds).where(ended).select("word", F.col("end").alias("near"))
-
-
-def near_words(words: DataFrame, states_per_task: int = 100_000) -> DataFrame:
+def _characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of all words: where its word starts, the word's length, and the code point."""
+    lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
+    points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), np.uint32)
+    return np.repeat(np.cumsum(lengths) - lengths, lengths), np.repeat(lengths, lengths), points
+
+
+def _numbers(values: np.ndarray, null: np.ndarray | None = None) -> pa.Array:
+    return pa.array((values & KEY_BITS).view(np.int64), mask=null)
+
+
+def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``word``, ``near`` that differ by one inserted, deleted or replaced character, in both directions.
 
-    ``words`` has each ``word`` once. Two such words are equal in front of the edit
-    and behind it. One trie finds the pairs that are equal in the first half, a trie
-    of the reversed words those that are equal in the second half. So no edit is
-    tried near a root, where it would lead to most of the trie.
+    ``words`` has each ``word`` once; empty and null words are near to none. A node has at
+    most as many edges as there are different characters, however many words pass it.
     """
-    behind = _alike_in_front(words.select(F.reverse("word").alias("word")), states_per_task)
-    pairs = _alike_in_front(words, states_per_task).unionByName(behind.select(F.reverse("word").alias("word"), F.reverse("near").alias("near")))
-    pairs = pairs.where(F.levenshtein("word", "near", 1) == 1)
-    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+    steps = words.select("word").where("word <> ''").mapInArrow(_steps, "node long, key long, label long, rest long, shorter long")
+    edges = steps.groupBy("node").agg(F.collect_set("label").alias("labels")).where(F.size("labels") > 1)
+    # A replacement by a smaller label is the same pair seen from the other word, as is an inserted character.
+    other = F.explode(F.filter("labels", lambda label: label > F.col("label")))
+    replaced = steps.select("node", "key", "label", "rest").join(edges, "node").select("key", "rest", other.alias("other"))
+    replaced = replaced.select("key", (F.col("rest") + F.col("other")).bitwiseAND(int(KEY_BITS)).alias("near_key"))
+    removed = steps.where("shorter is not null").select("key", F.col("shorter").alias("near_key"))
+
+    ends = words.select("word").where("word <> ''").mapInArrow(_keys, "word string, key long")
+    pairs = replaced.unionByName(removed).join(ends.select(F.col("word").alias("near"), F.col("key").alias("near_key")), "near_key")
+    pairs = pairs.join(ends, "key").where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+    both = F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"))))
+    return pairs.select(both.alias("pair")).select("pair.*").distinct()
 
 
 def variants(counts: DataFrame, ratio: int = 5) -> DataFrame:

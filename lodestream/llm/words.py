@@ -57,12 +57,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-def prefix_hashes(word: str) -> np.ndarray:
-    """A hash of each prefix of ``word`` as a signed long, from the empty one (0) to the whole word."""
-    points = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    power, _ = _powers(1 << max(10, len(points).bit_length()))
-    sums = np.cumsum(mix((points + np.uint64(1)) * _MIX) * power[: len(points)], dtype=np.uint64)
-    return mix(np.append(np.uint64(0), sums)).view(np.int64)
+def character_sums(points: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+    """``value[character] * r**at`` of each character, their running sum from 0 on, and ``r**-1``.
+
+    The difference of two sums names the characters between them and their places.
+    Multiplied by ``r**-1`` it names the same characters one place further to the left.
+    """
+    power, inverse = _powers(1 << max(10, int(at.max(initial=0) + 1).bit_length()))
+    values = mix((points.astype(np.uint64) + np.uint64(1)) * _MIX) * power[at]
+    return values, np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)]), inverse[1]
 
 
 def text_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -52,9 +52,11 @@ def test_equals_all_pairs(spark, counts):
     assert Counter(map(tuple, rows)) == Counter(plain(counts))
 
 
-def test_crowded_nodes_are_shared_out(spark):
-    words = spark.createDataFrame([(w,) for w in random_words("abc", 300, 3)], "word string")
-    assert set(map(tuple, near_words(words).collect())) == set(map(tuple, near_words(words, states_per_task=7).collect()))
+def test_many_words_behind_one_beginning(spark):
+    words = ["common" + w for w in random_words("abcdefghij", 400, 3)] + ["", None]
+    found = list(map(tuple, near_words(spark.createDataFrame([(w,) for w in words], "word string")).collect()))
+    want = {(a, b) for a in words for b in words if a and b and is_near(a, b)}
+    assert set(found) == want and len(found) == len(want)
 
 
 def test_words_of_whole_texts(spark):
