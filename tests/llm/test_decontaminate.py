@@ -64,6 +64,25 @@ def test_finds_copies_that_keep_less_than_half_of_the_triples(spark):
             assert found == {0, *range(2, len(texts))}
 
 
+def test_equals_an_alignment_of_all_pairs(spark):
+    """Items share a phrase, and words are replaced, lost or added at random in their copies."""
+    rng = random.Random(8)
+    phrase = [f"s{i}" for i in range(8)]
+    items = [[*phrase, *(f"w{rng.randrange(300)}" for _ in range(rng.randrange(4, 30)))] for _ in range(60)]
+    texts = []
+    for item in items * 2:
+        share = rng.choice([0.05, 0.15, 0.3])
+        copy = [w for word in item for w in rng.choice([["new"], [], [word, "more"]] if rng.random() < share else [[word]])]
+        texts.append([f"w{rng.randrange(300)}" for _ in range(rng.randrange(150))] + copy + phrase)
+    texts.append(texts[0] * 30)
+    number = {w: i for i, w in enumerate({w for words in items + texts for w in words})}
+    coded = [[np.array([number[w] for w in words], np.uint64) for words in group] for group in (texts, items)]
+    want = {(d, i): s for d, text in enumerate(coded[0]) for i, item in enumerate(coded[1]) if (s := align(item, text)) >= 0.5}
+    frame = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in contaminated(documents(spark, [" ".join(t) for t in texts]), frame).collect()}
+    assert found.items() <= want.items() and len(found) >= 0.9 * len(want)
+
+
 def test_empty_tables(spark):
     frame = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
     docs = documents(spark, ["a b c d"])
