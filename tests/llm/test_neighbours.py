@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lodestream.llm import neighbours
@@ -29,3 +30,24 @@ def test_no_labels_and_no_rows(spark):
     model = neighbours.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert docs.select(neighbours.quality_score(model).alias("s")).first().s == 0.5
     assert docs.where(F.lit(False)).select(neighbours.quality_score(model)).count() == 0
+
+
+def test_votes_equal_a_plain_count(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices(["alpha", "beta", "gamma", "delta", "eta"], k=rng.randrange(1, 30))) for _ in range(80)]
+    docs = documents(spark, [*texts, texts[0], None, "", "é" * 40])
+    labels = spark.createDataFrame([(i, i % 3 // 2) for i in range(40)], "doc_id long, quality int")
+    model = neighbours.fit(docs, labels, dimensions=8, neighbours=5)
+
+    def plain(text: str | None) -> float:
+        [place] = model.embed(neighbours.term_counts(pa.array([text], pa.string()))).astype(float)
+        cosines = [sum(a * b for a, b in zip(place, vector)) for vector in model.vectors.astype(float)]
+        votes = sorted(zip(cosines, model.labels), reverse=True)[:5]
+        weights = [max(cosine, 1e-6) ** 4 for cosine, _ in votes]
+        return sum(w * label for w, (_, label) in zip(weights, votes)) / sum(weights)
+
+    for row in docs.select("text", neighbours.quality_score(model).alias("score")).collect():
+        if "a" in (row.text or ""):
+            assert abs(row.score - plain(row.text)) < 1e-3
+        else:  # near to no labelled text: all are equally far, and any of them may vote
+            assert 0 <= row.score <= 1

@@ -1,9 +1,10 @@
 import random
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 from pyspark.sql import functions as F
 
-from lodestream.llm.sharding import assign_shards, numbered
+from lodestream.llm.sharding import assign_shards, deal, numbered
 from tests.llm.helpers import documents
 
 
@@ -65,3 +66,29 @@ def test_all_equal_and_few_and_none(spark):
     assert placed(documents(spark, ["a"]).where("false"), 4) == []
     twice = documents(spark, ["a", "b"])
     assert len(placed(twice.union(twice), 3)) == 4
+
+
+@lru_cache(None)
+def most_whole(groups: tuple[int, ...], room: tuple[int, ...]) -> int:
+    """The largest number of groups that fit whole into the room, over all ways to place them."""
+    if not groups:
+        return 0
+    size, rest = groups[0], groups[1:]
+    tries = [most_whole(rest, room)]
+    for i, free in enumerate(room):
+        if free >= size:
+            tries.append(1 + most_whole(rest, tuple(sorted([*room[:i], free - size, *room[i + 1 :]]))))
+    return max(tries)
+
+
+def test_at_most_one_group_more_is_cut_than_in_the_best_way_of_all():
+    rng = random.Random(1)
+    best = 0
+    for _ in range(300):
+        groups = sorted((rng.choice([1, 1, 1, 2, 2, 3, 4, 5]) for _ in range(rng.randrange(1, 12))), reverse=True)
+        shards = rng.randrange(2, 5)
+        quotas = [sum(groups) // shards + (i < sum(groups) % shards) for i in range(shards)]
+        cut = len(deal(dict(Counter(groups)), quotas)[1]) - (len(groups) - most_whole(tuple(groups), tuple(sorted(quotas))))
+        assert 0 <= cut <= 1
+        best += cut == 0
+    assert best > 270
