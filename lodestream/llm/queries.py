@@ -75,8 +75,9 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Pre-tokens and unigram tokens of every document."""
-    return token_counts.count_tokens(corpus_table(spark, folder, "documents"), bpe.read_ranks(_rank_file()))
+    """Pre-tokens and unigram tokens of every document, with piece probabilities learned from all of them."""
+    docs, ranks = corpus_table(spark, folder, "documents"), bpe.read_ranks(_rank_file())
+    return token_counts.count_tokens(docs, ranks, token_counts.learn_uses(docs, ranks))
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
