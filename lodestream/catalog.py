@@ -18,7 +18,7 @@ from .functions.envelope import decode_envelopes
 from .functions.text import is_blank
 from .operators import cdc, entities, routing, tables
 from .plans import enrich as E
-from .plans import audits, incremental, publish, reports, runs
+from .plans import audits, incremental, publish, refresh, reports, runs
 from .schemas import CUSTOMERS_TOPIC, DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from .session import scratch_path, stage_table
 from .sources import versions
@@ -69,6 +69,14 @@ def enrich_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _write_topics(spark, folder, _enrichment(spark, folder))
 
 
+def enriched_name_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers published again under the new name of a tenant that arrived late or was renamed."""
+    images = E.tenant_images(read_table(spark, folder, "tenant_changes"))
+    rows = stage_table(refresh.refreshed_customers(E.customers_keyed(decoded_customers(spark, folder)), images), "refreshed")
+    refresh.publish_refreshed(rows, _registry(spark, folder), scratch_path(spark, "output-topics"))
+    return rows.drop("customer_payload")
+
+
 def stream_table_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Customer records left-joined to the tenant image current at arrival."""
     customers = E.customers_keyed(decoded_customers(spark, folder))
