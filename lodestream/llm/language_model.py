@@ -1,9 +1,10 @@
 """A word-pair language model with interpolated modified Kneser-Ney smoothing.
 
 Pairs of neighbouring words are counted in Spark and stored as sorted arrays of
-hashes with their counts, one file per shard, in a folder that all machines
-share. Workers map the files into memory, so scoring reads only the pages it
-needs and the model may be larger than any machine's memory.
+hashes with their counts in a folder that all machines share. Neighbouring shards
+lie in one file, so the number of files has a bound that does not follow the texts.
+Workers map the files into memory, so scoring reads only the pages it needs and
+the model may be larger than any machine's memory.
 
 Each task sorts and counts the pairs of its texts and sends one packed block to
 every shard. Pairs are sharded by their first word, which puts what is needed
@@ -18,7 +19,9 @@ import pickle
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +107,7 @@ class Layout:
 
     folder: str
     shards: int
+    per_file: int
     frequent: np.ndarray = field(repr=False)
 
     def of_words(self, words: np.ndarray) -> np.ndarray:
@@ -112,19 +116,48 @@ class Layout:
     def of_pairs(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         return self.of_words(np.where(np.isin(before, self.frequent), before ^ mix(word), before))
 
-    def write(self, name: str, array: np.ndarray) -> None:
-        """Write an array under a new name and rename it, so that a repeated task does no harm."""
-        target = os.path.join(self.folder, f"{name}.npy")
-        part = f"{target}.{uuid.uuid4().hex}"
-        with open(part, "wb") as file:
-            np.save(file, array)
-        os.replace(part, target)
+    def path(self, kind: str, shard: int) -> str:
+        """The file that holds a shard."""
+        return os.path.join(self.folder, f"{kind}-{shard // self.per_file}")
 
 
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str) -> np.ndarray | None:
-    path = os.path.join(folder, f"{name}.npy")
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+class _ShardFile:
+    """The file of some neighbouring shards, written one shard after the other.
+
+    Each shard has its sorted keys and then their counts, filled up to 8 bytes. Behind
+    the last one stand each shard's first place, number of keys and bytes per count.
+    The file gets its name when it is complete, so a repeated task does no harm.
+    """
+
+    def __init__(self, layout: Layout, path: str):
+        self.path, self.part = path, f"{path}.{uuid.uuid4().hex}"
+        self.file = open(self.part, "wb")
+        self.index = np.zeros((layout.per_file, 3), np.int64)
+
+    def add(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.index[shard % len(self.index)] = self.file.tell() // 8, len(keys), counts.nbytes // max(len(keys), 1)
+        self.file.write(keys.tobytes())
+        self.file.write(counts.tobytes() + bytes(-counts.nbytes % 8))
+
+    def close(self) -> None:
+        with self.file:
+            self.file.write(self.index.tobytes())
+        os.replace(self.part, self.path)
+
+
+@lru_cache(maxsize=512)
+def _mapped(path: str) -> np.ndarray | None:
+    return np.memmap(path, np.int64, "r") if os.path.exists(path) else None
+
+
+def _stored(layout: Layout, kind: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a shard and their ``width`` counts each."""
+    whole = _mapped(layout.path(kind, shard))
+    if whole is None:
+        return np.zeros(0, np.uint64), np.zeros((0, width), np.int64)
+    start, n, size = whole[len(whole) - 3 * layout.per_file :].reshape(-1, 3)[shard % layout.per_file].tolist()
+    counts = whole[start + n :].view(np.uint8)[: n * size]
+    return whole[start : start + n].view(np.uint64), counts.view(f"u{max(size // width, 1)}").reshape(n, width)
 
 
 def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -138,13 +171,12 @@ def _look_up(layout: Layout, kind: str, shard: np.ndarray, keys: np.ndarray, wid
     cuts = np.flatnonzero(np.diff(shard[order], prepend=-1))
     for a, b in zip(cuts, [*cuts[1:], len(order)]):
         rows = order[a:b]
-        stored = _mapped(layout.folder, f"{kind}-{shard[rows[0]]}")
-        if stored is None or not len(stored):
+        stored, counts = _stored(layout, kind, int(shard[rows[0]]), width)
+        if not len(stored):
             continue
         at = np.minimum(np.searchsorted(stored, keys[rows]), len(stored) - 1)
         known = stored[at] == keys[rows]
-        counts = _mapped(layout.folder, f"{kind}-{shard[rows[0]]}-counts")
-        out[rows[known]] = counts[at[known]].reshape(-1, width)
+        out[rows[known]] = counts[at[known]]
     return out
 
 
@@ -280,18 +312,43 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], layout: Layout, unit: int, a
         yield flush()
 
 
-def _store_pairs(group: pa.Table, layout: Layout, unit: int) -> pa.Table:
-    """Merge the blocks of one shard, store its pairs and pass on what they say about words."""
-    parts = [_unpack_pairs(block.as_py()) for block in group["block"]]
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """The blocks of each shard, from rows sorted by shard; blocks of totals one by one."""
+    rows = ((shard.as_py(), block.as_py()) for batch in batches for shard, block in zip(batch["shard"], batch["block"]))
+    for shard, group in groupby(rows, key=itemgetter(0)):
+        if shard < 0:
+            yield from ((shard, [block]) for _, block in group)
+        else:
+            yield shard, [block for _, block in group]
+
+
+def _store(batches: Iterator[pa.RecordBatch], layout: Layout, kind: str, merge) -> Iterator[pa.RecordBatch]:
+    """Merge the blocks of one shard after the other, store them and pass on what ``merge`` says about them."""
+    file = None
+    for shard, blocks in _by_shard(batches):
+        keys, counts, found = merge(shard, blocks)
+        yield from found
+        if shard < 0:
+            continue
+        path = layout.path(kind, shard)
+        if file is not None and file.path != path:
+            file.close()
+            file = None
+        file = file or _ShardFile(layout, path)
+        file.add(shard, keys, counts)
+    if file is not None:
+        file.close()
+
+
+def _merge_pairs(shard: int, blocks: list[bytes], layout: Layout, unit: int) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
+    """The pairs of a shard, and blocks with what they say about words."""
+    parts = [_unpack_pairs(block) for block in blocks]
     (before, word), (count,) = _sum_by(
         [np.concatenate([p[k] for p in parts]) for k in (0, 1)], [np.concatenate([p[2] for p in parts])]
     )
     keys = _pair_keys(before, word)
     order = np.argsort(keys)
-    shard = group["shard"][0].as_py()
-    layout.write(f"pairs-{shard}", keys[order])
     small = np.uint8 if count.max() < 256 else np.uint32 if count.max() < 1 << 32 else np.uint64
-    layout.write(f"pairs-{shard}-counts", count[order].astype(small))
 
     of = np.array([(count == k).sum() for k in (1, 2, 3, 4)])
     zero, one = np.zeros_like(count), np.ones_like(count)
@@ -299,28 +356,27 @@ def _store_pairs(group: pa.Table, layout: Layout, unit: int) -> pa.Table:
     firsts, after = _sum_by([before], [count, count == 1, count == 2, count > 2])
     fill = [[*columns, *[zero[: len(words[0])]] * 4], [*[zero[: len(firsts[0])]] * 2, *(c.astype(np.int64) for c in after)]]
     (names,), sums = _sum_by([np.concatenate([words[0], firsts[0]])], [np.concatenate(c) for c in zip(*fill)])
-    blocks = _send_words(layout, unit, names, *sums)
-    totals = pa.record_batch([pa.array([-1], pa.int32()), pa.array([_pack([of])], pa.binary())], names=["shard", "block"])
-    return pa.Table.from_batches([blocks, totals])
+    # Totals go under negative numbers, which spread them over tasks as well.
+    totals = pa.record_batch([pa.array([-1 - shard], pa.int32()), pa.array([_pack([of])], pa.binary())], names=["shard", "block"])
+    return keys[order], count[order].astype(small), [_send_words(layout, unit, names, *sums), totals]
 
 
-def _store_words(group: pa.Table, layout: Layout) -> pa.Table:
-    """Merge and store the counts of one shard of words; return their totals."""
-    shard = group["shard"][0].as_py()
-    parts = [_unpack(block.as_py()) for block in group["block"]]
+def _merge_words(shard: int, blocks: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
+    """The counts of a shard of words, and their totals."""
+    parts = [_unpack(block) for block in blocks]
     if shard < 0:
         of = np.sum([p[0] for p in parts], axis=0).tolist()
-        return pa.table({"pairs": [of], "words": [[0] * 4], "sums": [[0] * 3]}, schema=_TOTALS)
+        return _NONE, _NONE, [pa.record_batch({"pairs": [of], "words": [[0] * 4], "sums": [[0] * 3]}, schema=_TOTALS)]
     (names,), sums = _sum_by(
         [np.concatenate([p[0] for p in parts])],
         [np.concatenate([p[k] for p in parts]).astype(np.int64) for k in range(1, len(WORD_COUNTS) + 1)],
     )
-    layout.write(f"words-{shard}", names)
-    layout.write(f"words-{shard}-counts", np.column_stack(sums))
     of = [int((sums[1] == k).sum()) for k in (1, 2, 3, 4)]
-    return pa.table({"pairs": [[0] * 4], "words": [of], "sums": [[int(sums[0].sum()), len(names), int(sums[1].sum())]]}, schema=_TOTALS)
+    totals = {"pairs": [[0] * 4], "words": [of], "sums": [[int(sums[0].sum()), len(names), int(sums[1].sum())]]}
+    return names, np.column_stack(sums), [pa.record_batch(totals, schema=_TOTALS)]
 
 
+_NONE = np.zeros(0, np.uint64)
 _TOTALS = pa.schema([(name, pa.list_(pa.int64())) for name in ("pairs", "words", "sums")])
 
 
@@ -353,36 +409,41 @@ def train(
     sample: float = 0.01,
     pairs_at_once: int = 1_000_000,
     fan_out: int = 1024,
+    max_files: int = 8192,
 ) -> Model:
     """Count the texts of ``docs`` and store the model in ``folder``.
 
     The folder must be mounted under the same path on all machines; without
     one, a new folder below ``spark.checkpoint.dir`` is used. ``shard_bytes`` is
     the text that feeds one shard, ``pairs_at_once`` what a task holds before it
-    sends a block to each of up to ``fan_out`` ranges of shards. ``sample`` only decides how frequent words are
+    sends a block to each of up to ``fan_out`` ranges of shards. Pairs and words lie in
+    up to ``max_files`` files each. ``sample`` only decides how frequent words are
     spread, not what is counted. Null texts count as empty: an END alone.
     """
     texts = docs.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(4, size // shard_bytes)
     unit = _first_unit(shards, fan_out)
-    layout = Layout(folder or _shared_folder(docs), shards, _frequent(texts, shards, sample))
+    layout = Layout(folder or _shared_folder(docs), shards, -(-shards // max_files), _frequent(texts, shards, sample))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_pairs(batches, layout, unit, pairs_at_once)
 
-    def store_pairs(group: pa.Table) -> pa.Table:
-        return _store_pairs(group, layout, unit)
+    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _store(batches, layout, "pairs", partial(_merge_pairs, layout=layout, unit=unit))
+
+    def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _store(batches, layout, "words", _merge_words)
 
-    def store_words(group: pa.Table) -> pa.Table:
-        return _store_words(group, layout)
+    def by_file(sent: DataFrame) -> DataFrame:
+        return sent.repartition(F.floor(F.col("shard") / layout.per_file)).sortWithinPartitions("shard")
 
     blocks = "shard int, block binary"
     pairs = _deliver(texts.mapInArrow(count_pairs, blocks), "pairs", layout, fan_out, pairs_at_once)
-    words = _deliver(pairs.groupBy("shard").applyInArrow(store_pairs, blocks), "words", layout, fan_out, pairs_at_once)
+    words = _deliver(by_file(pairs).mapInArrow(store_pairs, blocks), "words", layout, fan_out, pairs_at_once)
     totals = (
-        words.groupBy("shard")
-        .applyInArrow(store_words, "pairs array<long>, words array<long>, sums array<long>")
+        by_file(words)
+        .mapInArrow(store_words, "pairs array<long>, words array<long>, sums array<long>")
         .select(*(F.sum(F.get(c, F.lit(i))).alias(f"{c}{i}") for c, n in (("pairs", 4), ("words", 4), ("sums", 3)) for i in range(n)))
         .first()
     )

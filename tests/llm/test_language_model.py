@@ -44,15 +44,17 @@ class Plain:
         return (max(n - self.d2[min(n, 3)], 0) + sum(self.d2[min(c, 3)] for c in seen) * lower) / sum(seen)
 
 
-@pytest.mark.parametrize("pairs_at_once, fan_out", [(50, 3), (60, 1024), (1_000_000, 1024)])
-def test_scores_equal_a_plain_model(spark, pairs_at_once, fan_out):
+@pytest.mark.parametrize("pairs_at_once, fan_out, max_files", [(50, 3, 3), (60, 1024, 4), (1_000_000, 1024, 8192)])
+def test_scores_equal_a_plain_model(spark, tmp_path, pairs_at_once, fan_out, max_files):
     rng = random.Random(11)
     vocabulary = [f"W{int(rng.paretovariate(0.8))}" for _ in range(4000)]
     texts = [None, "", "\n", "É x"] + [" ".join(rng.choices(vocabulary, k=rng.randrange(60))) for _ in range(150)]
     training, new = texts[:120], [*texts, "never seen words"]
     plain = Plain(training)
     assert isclose(sum(plain.chance("w1", w) for w in [*plain.words, "unknown"]), 1)
-    model = language_model.train(documents(spark, training), shard_bytes=1000, sample=0.5, pairs_at_once=pairs_at_once, fan_out=fan_out)
+    limits = {"pairs_at_once": pairs_at_once, "fan_out": fan_out, "max_files": max_files}
+    model = language_model.train(documents(spark, training), str(tmp_path), shard_bytes=1000, sample=0.5, **limits)
+    assert model.layout.shards > 8 and len(list(tmp_path.iterdir())) <= 2 * min(max_files, model.layout.shards)
     assert (model.tokens, model.vocabulary) == (plain.words.total(), len(plain.words))
     rows = language_model.score(documents(spark, new), model).collect()
     assert len(rows) == len(new)
