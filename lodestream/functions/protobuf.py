@@ -7,7 +7,7 @@ Encoding runs in the JVM: varints, tags and length prefixes are plain column
 expressions, so encoding stays inside whole-stage code generation.
 
 Decoding needs a wire-format reader, which Spark only ships as an optional
-package. Here it runs as an Arrow-batched pandas UDF that hands each batch to
+package. Here it runs as a UDF over Arrow batches that hands each record to
 the ``protobuf`` runtime, with message classes built from the registered
 definitions. The registry itself is a handful of rows; it travels with the UDF.
 """
@@ -17,11 +17,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 MAGIC_BYTE = 0
 MESSAGE_INDEX_BYTE = 0
@@ -136,6 +139,22 @@ def _field_name(cls, number: int) -> str:
     return cls.DESCRIPTOR.fields_by_number[number].name
 
 
+def reader(schema: RegisteredSchema, *numbers: int):
+    """How to parse a message of ``schema``, and to get the fields of these numbers from it as a tuple."""
+    cls = message_class(schema)
+
+    def missing(message):
+        raise KeyError(f"{schema.message} lacks one of the fields {numbers}")
+
+    known = cls.DESCRIPTOR.fields_by_number
+    return cls.FromString, attrgetter(*(known[n].name for n in numbers)) if all(n in known for n in numbers) else missing
+
+
+def frame_start(schema_id: int) -> bytes:
+    """The bytes before a message of this schema."""
+    return bytes([MAGIC_BYTE]) + schema_id.to_bytes(4, "big", signed=True) + bytes([MESSAGE_INDEX_BYTE])
+
+
 def split_frame(data):
     """(schema_id, payload, error) for framed bytes; error is a reason code."""
     if data is None:
@@ -165,7 +184,7 @@ CUSTOMER_DECODED = T.StructType(
 
 
 def customer_decoder(registry: dict[int, RegisteredSchema], topic: str = "customers"):
-    """A pandas UDF ``(key, value) -> CUSTOMER_DECODED`` for one entity topic.
+    """An Arrow UDF ``(key, value) -> CUSTOMER_DECODED`` for one entity topic.
 
     Keys decode as EntityMessageKey (scope=1, entity_id=2, tenant_id=3) under a
     schema of subject ``<topic>-key``; values decode as Customer (id=1, name=2)
@@ -177,67 +196,54 @@ def customer_decoder(registry: dict[int, RegisteredSchema], topic: str = "custom
     value ``tombstone`` (null value) or the same frame codes.
     """
     _ship()
-    key_ids = set(subject_ids(registry, f"{topic}-key"))
-    value_ids = set(subject_ids(registry, f"{topic}-value"))
+    key_ids = subject_ids(registry, f"{topic}-key")
+    value_ids = subject_ids(registry, f"{topic}-value")
     base_value_id = first_id(registry, f"{topic}-value")
     schemas = dict(registry)
 
-    @F.pandas_udf(CUSTOMER_DECODED)
-    def decode(keys: pd.Series, values: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf(CUSTOMER_DECODED)
+    def decode(keys: pa.Array, values: pa.Array) -> pa.Array:
         from google.protobuf.message import DecodeError
 
-        base_cls = message_class(schemas[base_value_id])
-        n = len(keys)
-        k_err, k_sid, k_scope, k_eid, k_tid = [None] * n, [None] * n, [None] * n, [None] * n, [None] * n
-        v_err, v_sid, c_id, c_name, c_payload = [None] * n, [None] * n, [None] * n, [None] * n, [None] * n
-        for i, (kb, vb) in enumerate(zip(keys, values)):
-            sid, payload, err = split_frame(kb)
-            if err is None and sid not in key_ids:
-                err = "unknown_schema"
-            if err is None:
-                cls = message_class(schemas[sid])
+        key_readers = {frame_start(i): (i, *reader(schemas[i], 1, 2, 3)) for i in key_ids}
+        value_readers = {frame_start(i): (i, *reader(schemas[i], 1, 2)) for i in value_ids}
+        parse_base, _ = reader(schemas[base_value_id], 1, 2)
+        no_key, no_value = (None,) * 4, (None,) * 4
+        k_err, key_rows, v_err, value_rows = [], [], [], []
+        for kb, vb in zip(keys.to_pylist(), values.to_pylist()):
+            err, row = None, no_key
+            found = key_readers.get(kb[:HEADER_LEN]) if kb else None
+            if found is None:
+                err = split_frame(kb)[2] or "unknown_schema"
+            else:
+                sid, parse, fields = found
                 try:
-                    msg = cls.FromString(payload)
-                    k_sid[i] = sid
-                    k_scope[i] = getattr(msg, _field_name(cls, 1))
-                    k_eid[i] = getattr(msg, _field_name(cls, 2))
-                    k_tid[i] = getattr(msg, _field_name(cls, 3))
+                    row = (sid, *fields(parse(kb[HEADER_LEN:])))
                 except (DecodeError, ValueError, KeyError):
                     err = "bad_message"
-            k_err[i] = err
+            k_err.append(err)
+            key_rows.append(row)
 
+            err, row = None, no_value
+            found = value_readers.get(vb[:HEADER_LEN]) if vb else None
             if vb is None:
-                v_err[i] = "tombstone"
-                continue
-            sid, payload, err = split_frame(vb)
-            if err is None and sid not in value_ids:
-                err = "unknown_schema"
-            if err is None:
-                cls = message_class(schemas[sid])
+                err = "tombstone"
+            elif found is None:
+                err = split_frame(vb)[2] or "unknown_schema"
+            else:
+                sid, parse, fields = found
+                payload = vb[HEADER_LEN:]
                 try:
-                    msg = cls.FromString(payload)
-                    base = msg if sid == base_value_id else base_cls.FromString(payload)
-                    v_sid[i] = sid
-                    c_id[i] = getattr(msg, _field_name(cls, 1))
-                    c_name[i] = getattr(msg, _field_name(cls, 2))
-                    c_payload[i] = base.SerializeToString()
+                    msg = parse(payload)
+                    base = msg if sid == base_value_id else parse_base(payload)
+                    row = (sid, *fields(msg), base.SerializeToString())
                 except (DecodeError, ValueError, KeyError):
                     err = "bad_message"
-            v_err[i] = err
-        return pd.DataFrame(
-            {
-                "key_error": pd.Series(k_err, dtype=object),
-                "key_schema_id": pd.array(k_sid, dtype="Int32"),
-                "key_scope": pd.Series(k_scope, dtype=object),
-                "key_entity_id": pd.array(k_eid, dtype="Int64"),
-                "key_tenant_id": pd.array(k_tid, dtype="Int64"),
-                "value_error": pd.Series(v_err, dtype=object),
-                "value_schema_id": pd.array(v_sid, dtype="Int32"),
-                "customer_id": pd.array(c_id, dtype="Int64"),
-                "customer_name": pd.Series(c_name, dtype=object),
-                "customer_payload": pd.Series(c_payload, dtype=object),
-            }
-        )
+            v_err.append(err)
+            value_rows.append(row)
+        columns = [k_err, *zip(*key_rows), v_err, *zip(*value_rows)] if k_err else [[]] * len(CUSTOMER_DECODED)
+        kinds = to_arrow_schema(CUSTOMER_DECODED)
+        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], fields=list(kinds))
 
     # Marked nondeterministic so the optimizer never copies the call into a
     # pushed-down filter: each record is decoded exactly once.
@@ -332,22 +338,40 @@ def output_decoder(registry: dict[int, RegisteredSchema]):
 # Encoding, in the JVM.
 
 
+_ALL_BYTES = bytes(range(256))
+
+
 def varint(v: Column) -> Column:
     """Base-128 varint bytes of a BIGINT (negatives take 10 bytes).
 
-    The byte count comes from the bit length (``bin`` of a negative long has
-    64 digits); the bytes come from one ``transform`` over their positions,
-    so the input expression appears only a few times in the plan.
+    Each byte is cut from a constant that holds all bytes, so that no text is built.
     """
     v = v.cast("long")
-    n = F.ceil(F.length(F.bin(v)) / F.lit(7)).cast("int")
+
+    def byte(i: int) -> Column:
+        low = F.shiftrightunsigned(v, 7 * i).bitwiseAND(0x7F).cast("int")
+        more = F.shiftrightunsigned(v, 7 * i + 7) != 0 if i < 9 else F.lit(False)
+        return F.substring(F.lit(_ALL_BYTES), F.when(more, low + 0x81).otherwise(low + 1), F.lit(1))
+
+    later = [F.when(F.shiftrightunsigned(v, 7 * i) != 0, byte(i)).otherwise(F.lit(b"")) for i in range(1, 10)]
+    return F.concat(byte(0), *later)
+
+
+def length_prefix(b: Column) -> Column:
+    """The varint of the length of ``b``: one byte up to 127.
+
+    Longer ones loop over their bytes. The loop also keeps Spark from fusing a whole
+    message into one method, which would be too large for the JVM to compile.
+    """
+    n = F.octet_length(b)
 
     def hex_byte(i: Column) -> Column:
-        group = F.call_function("shiftrightunsigned", v, i * 7).bitwiseAND(F.lit(0x7F))
-        byte = F.when(i < n - 1, group.bitwiseOR(F.lit(0x80))).otherwise(group)
-        return F.lpad(F.hex(byte), 2, "0")
+        group = F.call_function("shiftright", n, i * 7)
+        return F.lpad(F.hex(F.when(group > 0x7F, group.bitwiseAND(0x7F).bitwiseOR(0x80)).otherwise(group)), 2, "0")
 
-    return F.unhex(F.array_join(F.transform(F.sequence(F.lit(0), n - 1), hex_byte), ""))
+    places = F.sequence(F.lit(0), F.ceil(F.length(F.bin(n)) / F.lit(7)).cast("int") - 1)
+    long = F.unhex(F.array_join(F.transform(places, hex_byte), ""))
+    return F.when(n <= 0x7F, F.substring(F.lit(_ALL_BYTES), n + 1, F.lit(1))).otherwise(long)
 
 
 def _tag(number: int, wire_type: int) -> Column:
@@ -362,7 +386,7 @@ def int64_field(number: int, v: Column) -> Column:
 def bytes_field(number: int, b: Column, keep_empty: bool = False) -> Column:
     """A length-delimited field. Empty values are omitted unless ``keep_empty``
     (sub-messages that must be present even with no fields)."""
-    framed = F.concat(_tag(number, 2), varint(F.octet_length(b)), b)
+    framed = F.concat(_tag(number, 2), length_prefix(b), b)
     if keep_empty:
         return F.when(b.isNull(), F.lit(b"")).otherwise(framed)
     return F.when(b.isNull() | (F.octet_length(b) == 0), F.lit(b"")).otherwise(framed)
