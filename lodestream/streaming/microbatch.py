@@ -66,17 +66,17 @@ def _batch_job(registry: dict[int, RegisteredSchema], state_root: str, write_row
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.persist()
+        # The raw customer records are read once, for decoding, so only what is read again is kept.
+        changes = batch.where(F.col("_side") == 0).drop("_side").persist()
+        decoded = decode_customers(batch.where(F.col("_side") == 1).drop("_side"), registry).persist()
         try:
-            changes = rows.where(F.col("_side") == 0).drop("_side")
-            decoded = decode_customers(rows.where(F.col("_side") == 1).drop("_side"), registry).persist()
             state = _state_before(spark, state_root, batch_id)
             write_rows(incremental.resume_join(state, F.to_timestamp(F.lit(STATE_TIME)), changes, decoded), batch_id)
-            decoded.unpersist()
             saved = merge_lookup(state, changes) if batch_id % COMPACT_EVERY == 0 else tenant_lookup(changes)
             write_once(saved, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
         finally:
-            rows.unpersist()
+            decoded.unpersist()
+            changes.unpersist()
 
     return write
 

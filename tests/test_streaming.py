@@ -74,3 +74,20 @@ def test_micro_batch_enrichment_equals_batch(spark, sf0001):
 
     got, want = _enrich_in_two_runs(spark, sf0001, start_enrichment_batched)
     assert got == want
+
+
+def test_micro_batches_keep_no_raw_customer_records(spark, monkeypatch):
+    """Only tenant changes and decoded customers are read again, so only they are kept."""
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    from lodestream.streaming import microbatch
+
+    kept, real = [], DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *how: kept.append(df.columns) or real(df, *how))
+    monkeypatch.setattr(microbatch, "decode_customers", lambda df, registry: df.select("offset"))
+    monkeypatch.setattr(microbatch.incremental, "resume_join", lambda state, at, changes, decoded: decoded)
+    monkeypatch.setattr(microbatch, "write_once", lambda df, path: None)
+    seen = []
+    job = microbatch._batch_job({}, "unused", lambda joined, batch_id: seen.append(joined.count()))
+    job(spark.createDataFrame([], RECORD).withColumn("_side", F.lit(1)), 0)
+    assert seen == [0] and kept == [RECORD.fieldNames(), ["offset"]]
