@@ -34,7 +34,8 @@ def new_names(images: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Data
     followed = carry_forward(rows, ["tenant_id"], _position(), F.col("bucket"), F.struct("name"), "before", strict=True)
     # Without an image before, ``before.name`` is null, which no name kept here equals.
     new = followed.where(~is_blank(F.col("name")) & ~F.col("name").eqNullSafe(F.col("before.name"))).drop("before")
-    new = stage_table(new, "new-names")
+    # Tenants that are not split have no bucket: all their names count as one.
+    new = stage_table(new.withColumn("bucket", F.coalesce("bucket", F.lit(0))), "new-names")
     earlier = Window.partitionBy("tenant_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = new.groupBy("tenant_id", "bucket").agg(F.count("*").alias("n"))
     sizes = sizes.select("tenant_id", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
@@ -58,13 +59,18 @@ def refreshed_customers(customers: DataFrame, images: DataFrame, rows_per_bucket
         rows, ["customer_id"], _position(), F.col("bucket"), F.struct(*place), "next", strict=True, reverse=True
     ).drop("bucket")
 
+    # Each name also tells how many its tenant takes in all: records that arrive after the last one are done.
+    all_names = names.groupBy("tenant_id").agg(F.max("number").alias("last"))
+    counted = names.join(all_names, "tenant_id")
+
     def reached(records: DataFrame, out: str) -> DataFrame:
-        found = asof_left_join(records, names, "tenant_id", "tenant_id", F.col("number"), out, rows_per_bucket=rows_per_bucket)
-        return found.withColumn(out, F.coalesce(out, F.lit(0)))
+        seen = F.struct("number", "last")
+        return asof_left_join(records, counted, "tenant_id", "tenant_id", seen, out, rows_per_bucket=rows_per_bucket)
 
-    known = stage_table(reached(rows, "first").drop(*place), "customers-and-names")
-    left = reached(known.where("next is not null").select("*", "next.*"), "last").drop(*place)
-    all_names = names.groupBy("tenant_id").agg(F.max("number").alias("last"))
+    known = reached(rows, "seen").where("seen is null or seen.number < seen.last")
+    known = stage_table(known.withColumn("first", F.expr("coalesce(seen.number, 0)")).drop("seen", *place), "customers-and-names")
+    left = reached(known.where("next is not null").select("*", "next.*"), "seen").drop(*place)
+    left = left.withColumn("last", F.expr("coalesce(seen.number, 0)")).drop("seen")
     stayed = known.where("next is null").join(all_names, "tenant_id")
     due = left.unionByName(stayed).where("last > first").withColumn("number", F.explode(F.sequence(F.expr("first + 1"), "last")))
     return due.join(names, ["tenant_id", "number"]).select(

@@ -101,3 +101,21 @@ def test_published_records_decode_to_the_rows(spark, sf0001):
         assert (entity, key_tenant) == (customer.get(1, 0), tenant.get(1, 0))
         got.append((r.source_partition, r.source_offset, entity, customer.get(2, b"").decode(), key_tenant, tenant[2].decode()))
     assert sorted(got) == found(rows.collect())
+
+
+def test_records_after_the_last_name_are_dropped_early(spark, monkeypatch):
+    """Tenant 1 is named once, before all but one of its 100 customers; made up for the test."""
+    place = "timestamp_micros(id * 1000000) timestamp", "0 partition", "id offset"
+    images = spark.range(1, 2).selectExpr("1L tenant_id", "'a' name", *place)
+    customers = spark.range(100).selectExpr(
+        "id customer_id", "'c' customer_name", "cast('c' as binary) customer_payload", "1L key_tenant_id", *place
+    )
+    kept, real = {}, refresh.stage_table
+
+    def spy(df, name):
+        kept[name] = real(df, name)
+        return kept[name]
+
+    monkeypatch.setattr(refresh, "stage_table", spy)
+    assert [r.customer_id for r in refresh.refreshed_customers(customers, images).collect()] == [0]
+    assert kept["customers-and-names"].count() == 1
