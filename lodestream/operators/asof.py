@@ -1,24 +1,21 @@
 """As-of lookups: for each row, the last value seen earlier under the same key.
 
 Spark has no as-of join. The direct composition -- union both sides, then
-``last(value, ignorenulls)`` over a window partitioned by key -- puts every row
-of a key into one task, and one hot key may hold a third of all rows. So the
-window is partitioned by ``(key, bucket)``, where ``bucket`` is a coarse slice
-of the order (a time bucket). That resolves every row whose value appeared
-earlier in its own bucket. The rest take the carry-in of their bucket: the last
-value of the key in any earlier bucket. Carry-ins come from a small table with
-at most one row per (key, bucket) on each side, computed with a second window
+``last(value, ignorenulls)`` over a window partitioned by key -- moves every row
+once. It serves all keys whose rows fit into one task. One hot key may hold a third of
+all rows, though, so the window of such a key is partitioned by ``(key, bucket)``
+too, where ``bucket`` is a coarse slice of the order (a time bucket). That resolves
+every row whose value appeared earlier in its own bucket. The rest take the carry-in
+of their bucket: the last value of the key in any earlier bucket. Carry-ins come from
+a small table with one row per bucket of a hot key, computed with a second window
 partitioned by key alone, whose groups are bounded by the number of buckets,
 not by the number of rows.
 
-The big input is shuffled once, by ``(key, bucket)``. The bucket summaries
-and the set of buckets that need a carry-in are partial aggregates, combined
-map-side, so their shuffles carry at most one row per (key, bucket) per task.
-Several value columns can be filled in the same pass.
+The input is shuffled once, by ``(key, bucket)``. Keys that are not split have no
+bucket (null) and no carry-ins. Several value columns can be filled in the same pass.
 
-Bucket width is per key: a sample estimates how many rows each key has in its
-busiest hour, and keys above a fixed number get proportionally narrower buckets
-(``with_time_bucket``), so no (key, bucket) group grows with the data.
+A sample estimates how many rows each key has (``with_time_bucket``). Buckets get
+narrower with the rows of the key's busiest hour, so no group grows with the data.
 """
 
 from __future__ import annotations
@@ -47,12 +44,12 @@ def with_time_bucket(
     rows_per_bucket: int = ROWS_PER_BUCKET,
     fraction: float = SAMPLED,
 ) -> DataFrame:
-    """Add ``out``: a time bucket of ``ts``, narrower for keys with many rows.
+    """Add ``out``: a time bucket of ``ts`` for keys with many rows, null for the others.
 
-    A key whose busiest bucket would hold ``m > rows_per_bucket`` rows gets
-    buckets ``m / rows_per_bucket`` times as narrow. Each narrowed key stands for
-    over ``rows_per_bucket`` rows, so their table is a millionth of the input at
-    most, and is broadcast.
+    Keys with over ``rows_per_bucket`` rows are split. If their busiest bucket would hold
+    ``m > rows_per_bucket`` rows, they get buckets ``m / rows_per_bucket`` times as
+    narrow. Each split key stands for over ``rows_per_bucket`` rows, so their table
+    is a millionth of the input at most, and is broadcast.
     """
     base = bucket_seconds * 1_000_000
     widths = (
@@ -61,13 +58,18 @@ def with_time_bucket(
         .groupBy("_hot", "_slice")
         .agg((F.count("*") / fraction).alias("_rows"))
         .groupBy("_hot")
-        .agg(F.greatest(F.lit(1), F.floor(float(base) * rows_per_bucket / F.max("_rows"))).cast("long").alias("_width"))
-        .where(F.col("_width") < base)
+        .agg(
+            F.sum("_rows").alias("_all"),
+            F.least(F.lit(base), F.greatest(F.lit(1), F.floor(float(base) * rows_per_bucket / F.max("_rows")))).cast("long").alias("_width"),
+        )
+        .where(F.col("_all") > rows_per_bucket)
+        .select("_hot", "_width")
     )
     widths = stage_table(widths, "bucket-widths")
-    width = F.coalesce(F.col("_width"), F.lit(base))
+    if widths.isEmpty():
+        return df.withColumn(out, F.lit(None).cast("long"))
     joined = df.join(F.broadcast(widths), F.col(key) == F.col("_hot"), "left")
-    return joined.withColumn(out, F.floor(F.unix_micros(ts) / width).cast("long")).drop("_hot", "_width")
+    return joined.withColumn(out, F.floor(F.unix_micros(ts) / F.col("_width")).cast("long")).drop("_hot", "_width")
 
 
 def carry_forward(
@@ -84,7 +86,8 @@ def carry_forward(
     """Add ``out``: the last non-null ``value`` at or before each row.
 
     ``order`` must be orderable and unique within a key; ``bucket`` must be a
-    long that never decreases along ``order``. With ``strict`` the row's own
+    long that never decreases along ``order``, or null in all rows of a key that one
+    task can hold. With ``strict`` the row's own
     value is excluded; with ``reverse`` the fill runs backwards (the next
     value instead of the previous one). Only rows where ``target`` holds are
     returned (all rows by default). ``value`` may also be a mapping of output
@@ -104,11 +107,6 @@ def carry_forward(
     any_value = F.lit(False)
     for v in vals.values():
         any_value = any_value | F.col(v).isNotNull()
-    # The bucket summaries below aggregate ``base`` so that they combine
-    # map-side before their (small) shuffles; only the window moves whole rows.
-    base = u
-    u = u.repartition(*keys, "_b")
-
     o_sort = F.col("_o").desc() if reverse else F.col("_o").asc()
     end = -1 if strict else Window.currentRow
     w = Window.partitionBy(*keys, "_b").orderBy(o_sort).rowsBetween(Window.unboundedPreceding, end)
@@ -116,28 +114,18 @@ def carry_forward(
         "*", *[F.last(v, ignorenulls=True).over(w).alias(f"_in{v}") for v in vals.values()]
     ).where(F.col("_tgt"))
 
-    # Last value of each (key, bucket) per column, and the buckets that ask
-    # for a carry-in.
+    # Last value of each (key, bucket) per column, and from those the carry-ins.
+    # Both combine map-side before their small shuffles.
     extreme = F.min if reverse else F.max
     summary = (
-        base.where(any_value)
+        u.where(F.col("_b").isNotNull() & (F.col("_tgt") | any_value))
         .groupBy(*keys, "_b")
         .agg(*[extreme(F.when(F.col(v).isNotNull(), F.struct(F.col("_o"), F.col(v)))).alias(f"_s{v}") for v in vals.values()])
-        .select(*keys, "_b", *[F.col(f"_s{v}.{v}").alias(f"_s{v}") for v in vals.values()])
-        .withColumn("_tag", F.lit(1))
     )
-    needed = base.where(F.col("_tgt")).groupBy(*keys, "_b").agg(
-        *[F.lit(None).cast(summary.schema[f"_s{v}"].dataType).alias(f"_s{v}") for v in vals.values()]
-    ).withColumn("_tag", F.lit(0))
     b_sort = F.col("_b").desc() if reverse else F.col("_b").asc()
-    wp = Window.partitionBy(*keys).orderBy(b_sort, F.col("_tag").asc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carry = (
-        needed.unionByName(summary)
-        .select("*", *[F.last(f"_s{v}", ignorenulls=True).over(wp).alias(f"_c{v}") for v in vals.values()])
-        .where(F.col("_tag") == 0)
-        .select(*keys, "_b", *[f"_c{v}" for v in vals.values()])
+    earlier = Window.partitionBy(*keys).orderBy(b_sort).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *keys, "_b", *[F.last(F.col(f"_s{v}")[v], ignorenulls=True).over(earlier).alias(f"_c{v}") for v in vals.values()]
     )
     result = filled.join(carry, on=[*keys, "_b"], how="left")
     result = result.select(

@@ -103,3 +103,23 @@ def test_carry_forward_many_values_in_one_pass(spark):
     ea = brute([(k, o, a, i) for k, o, a, b, i in rows], True, True)
     eb = brute([(k, o, b, i) for k, o, a, b, i in rows], True, True)
     assert got == {i: (ea[i], eb[i]) for i in ea}
+
+
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_keys_that_fit_one_task_are_shuffled_once(spark):
+    """Buckets and carry-ins are for keys with very many rows; others need neither."""
+    from lodestream.operators.asof import asof_left_join
+
+    place = "timestamp_micros(id * 100000000) timestamp", "0 partition", "id offset"
+    changes = spark.range(500).selectExpr("id % 5 k", "id v", *place)
+    stream = spark.range(2000).selectExpr("id % 7 key", *place)
+    joined = asof_left_join(stream, changes, "key", "k", F.col("v"))
+    assert _shuffles(joined) == 1
+    seen = {r.offset: r.image for r in joined.collect()}
+    assert len(seen) == 2000
+    for offset, image in seen.items():
+        earlier = [v for v in range(min(offset, 499) + 1) if v % 5 == offset % 7]
+        assert image == (earlier[-1] if earlier else None)
