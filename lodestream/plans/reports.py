@@ -11,7 +11,6 @@ from ..functions.envelope import decode_envelopes, iso_timestamp
 from ..operators import cdc
 from ..operators.asof import asof_left_join, carry_forward, with_time_bucket
 from ..schemas import ENRICHED_TOPIC
-from ..session import stage_table
 from .enrich import route
 from .publish import DEFAULT_INCLUDE, captured_image, table_filter
 
@@ -45,9 +44,8 @@ def _periods(customers: DataFrame, same: list[str], number: str) -> DataFrame:
     rows = customers.select("customer_id", F.struct(*same).alias("_same"), "timestamp", "partition", "offset")
     rows = with_time_bucket(rows, "customer_id", "timestamp", "_bucket")
     before = carry_forward(rows, ["customer_id"], _position(), F.col("_bucket"), F.col("_same"), "_before", strict=True)
-    marked = stage_table(before.withColumn("_starts", ~F.col("_before").eqNullSafe(F.col("_same"))), "customer-periods")
-    start = F.when(F.col("_starts"), _position())
-    placed = carry_forward(marked, ["customer_id"], _position(), F.col("_bucket"), start, "_start")
+    start = F.when(~F.col("_before").eqNullSafe(F.col("_same")), _position())
+    placed = carry_forward(before, ["customer_id"], _position(), F.col("_bucket"), start, "_start")
     periods = placed.groupBy("customer_id", "_start").agg(
         F.first("_same").alias("_same"),
         F.min("timestamp").alias("first_seen"),

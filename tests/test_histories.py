@@ -59,3 +59,8 @@ def test_image_that_is_no_object_stops_the_audit(spark):
     row[-1] = "[1]"
     with pytest.raises(PySparkException, match="no JSON object at lsn 1"):
         reports.capture_gaps(spark.createDataFrame([tuple(row)], CAPTURED_CHANGE)).collect()
+
+
+def test_periods_need_one_shuffle(spark, sf0001):
+    periods = catalog.customer_name_history(spark, sf0001)
+    assert periods._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
