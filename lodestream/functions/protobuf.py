@@ -7,9 +7,9 @@ Encoding runs in the JVM: varints, tags and length prefixes are plain column
 expressions, so encoding stays inside whole-stage code generation.
 
 Decoding needs a wire-format reader, which Spark only ships as an optional
-package. Here it runs as a UDF over Arrow batches that hands each record to
-the ``protobuf`` runtime, with message classes built from the registered
-definitions. The registry itself is a handful of rows; it travels with the UDF.
+package. Here it runs as a UDF over Arrow batches. It reads plainly written
+messages of a batch together (``wire``) and hands the others to the ``protobuf``
+runtime, with message classes built from the registered definitions. The registry itself is a handful of rows; it travels with the UDF.
 """
 
 from __future__ import annotations
@@ -19,13 +19,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from operator import attrgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from . import wire
+
 MAGIC_BYTE = 0
 MESSAGE_INDEX_BYTE = 0
 HEADER_LEN = 6
@@ -164,6 +168,89 @@ def split_frame(data):
     return int.from_bytes(data[1:5], "big", signed=True), bytes(data[HEADER_LEN:]), None
 
 
+def plain_fields(schema: RegisteredSchema) -> list[tuple[int, bool]] | None:
+    """Number and whether it is a string of each field; None unless ``wire`` can read them all."""
+    from google.protobuf.descriptor import FieldDescriptor
+
+    fields = sorted(message_class(schema).DESCRIPTOR.fields, key=attrgetter("number"))
+    kinds = {FieldDescriptor.TYPE_INT64: False, FieldDescriptor.TYPE_STRING: True}
+    if any(f.number > 15 or f.type not in kinds or f.is_repeated for f in fields):
+        return None
+    return [(f.number, kinds[f.type]) for f in fields]
+
+
+def decode_one(data, readers: dict, parse_base=None, base_id: int | None = None) -> tuple:
+    """Error code, schema id and fields of one framed record; with ``parse_base`` also the message written anew."""
+    from google.protobuf.message import DecodeError
+
+    found = readers.get(data[:HEADER_LEN]) if data else None
+    if found is None:
+        return (split_frame(data)[2] or "unknown_schema",)
+    schema_id, parse, fields = found
+    payload = data[HEADER_LEN:]
+    try:
+        message = parse(payload)
+        row = (None, schema_id, *fields(message))
+        if parse_base is None:
+            return row
+        base = message if schema_id == base_id else parse_base(payload)
+        return (*row, base.SerializeToString())
+    except (DecodeError, ValueError, KeyError):
+        return ("bad_message",)
+
+
+def decode_framed(
+    records: pa.Array,
+    schemas: dict[int, RegisteredSchema],
+    numbers: Sequence[int],
+    kinds: Sequence[pa.Field],
+    base: RegisteredSchema | None = None,
+) -> list[pa.Array]:
+    """Columns of a batch of framed records: error code, schema id and the fields of these numbers.
+
+    With ``base``, the last column is the message written anew under that schema, and
+    a null record is a ``tombstone``. Plainly written messages are read together
+    (see ``wire``), the others one by one.
+    """
+    data, start, end = wire.flat_bytes(records)
+    n = len(start)
+    body = start + HEADER_LEN
+    framed = np.flatnonzero((body <= end) & records.is_valid().to_numpy(zero_copy_only=False))
+    heads = data[start[framed, None] + np.arange(HEADER_LEN)]
+    plain, ids = np.zeros(n, bool), np.zeros(n, np.int32)
+    places, sizes = np.zeros((len(numbers), n), np.int64), np.zeros((len(numbers), n), np.int64)
+    texts = [pa.types.is_string(k.type) or pa.types.is_large_string(k.type) for k in kinds[2 : 2 + len(numbers)]]
+    known = plain_fields(base) if base else []
+    for schema_id, schema in schemas.items():
+        fields = plain_fields(schema)
+        # What follows the fields of ``base`` is kept as it came.
+        if fields is None or known is None or fields[: len(known)] != known or not set(zip(numbers, texts)) <= set(fields):
+            continue
+        rows = framed[(heads == np.frombuffer(frame_start(schema_id), np.uint8)).all(axis=1)]
+        good, found = wire.read_plain(data, body[rows], end[rows], fields)
+        plain[rows], ids[rows] = good, schema_id
+        for i, number in enumerate(numbers):
+            places[i, rows], sizes[i, rows] = found[fields.index((number, texts[i]))]
+    sizes[:, ~plain] = 0
+    columns = [pa.nulls(n, kinds[0].type), pa.array(ids)]
+    columns += [wire.cut(data, places[i], sizes[i]) if text else pa.array(sizes[i]) for i, text in enumerate(texts)]
+    if base:
+        columns.append(wire.cut(data, body, np.where(plain, end - body, 0)))
+    columns = [c.cast(k.type) for c, k in zip(columns, kinds)]
+    if plain.all():
+        return columns
+
+    readers = {frame_start(i): (i, *reader(s, *numbers)) for i, s in schemas.items()}
+    more = (reader(base, *numbers)[0], base.schema_id) if base else ()
+    others = pa.array(~plain)
+    rows = [
+        ("tombstone",) if base and data is None else decode_one(data, readers, *more)
+        for data in records.filter(others).to_pylist()
+    ]
+    rest = zip(*(row + (None,) * (len(kinds) - len(row)) for row in rows))
+    return [pc.replace_with_mask(c, others, pa.array(r, k.type)) for c, r, k in zip(columns, rest, kinds)]
+
+
 # ---------------------------------------------------------------------------
 # Decoding the customers topic.
 
@@ -203,47 +290,12 @@ def customer_decoder(registry: dict[int, RegisteredSchema], topic: str = "custom
 
     @F.arrow_udf(CUSTOMER_DECODED)
     def decode(keys: pa.Array, values: pa.Array) -> pa.Array:
-        from google.protobuf.message import DecodeError
-
-        key_readers = {frame_start(i): (i, *reader(schemas[i], 1, 2, 3)) for i in key_ids}
-        value_readers = {frame_start(i): (i, *reader(schemas[i], 1, 2)) for i in value_ids}
-        parse_base, _ = reader(schemas[base_value_id], 1, 2)
-        no_key, no_value = (None,) * 4, (None,) * 4
-        k_err, key_rows, v_err, value_rows = [], [], [], []
-        for kb, vb in zip(keys.to_pylist(), values.to_pylist()):
-            err, row = None, no_key
-            found = key_readers.get(kb[:HEADER_LEN]) if kb else None
-            if found is None:
-                err = split_frame(kb)[2] or "unknown_schema"
-            else:
-                sid, parse, fields = found
-                try:
-                    row = (sid, *fields(parse(kb[HEADER_LEN:])))
-                except (DecodeError, ValueError, KeyError):
-                    err = "bad_message"
-            k_err.append(err)
-            key_rows.append(row)
-
-            err, row = None, no_value
-            found = value_readers.get(vb[:HEADER_LEN]) if vb else None
-            if vb is None:
-                err = "tombstone"
-            elif found is None:
-                err = split_frame(vb)[2] or "unknown_schema"
-            else:
-                sid, parse, fields = found
-                payload = vb[HEADER_LEN:]
-                try:
-                    msg = parse(payload)
-                    base = msg if sid == base_value_id else parse_base(payload)
-                    row = (sid, *fields(msg), base.SerializeToString())
-                except (DecodeError, ValueError, KeyError):
-                    err = "bad_message"
-            v_err.append(err)
-            value_rows.append(row)
-        columns = [k_err, *zip(*key_rows), v_err, *zip(*value_rows)] if k_err else [[]] * len(CUSTOMER_DECODED)
-        kinds = to_arrow_schema(CUSTOMER_DECODED)
-        return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kinds)], fields=list(kinds))
+        kinds = list(to_arrow_schema(CUSTOMER_DECODED))
+        key_schemas = {i: schemas[i] for i in key_ids}
+        value_schemas = {i: schemas[i] for i in value_ids}
+        columns = decode_framed(keys, key_schemas, (1, 2, 3), kinds[:5])
+        columns += decode_framed(values, value_schemas, (1, 2), kinds[5:], schemas[base_value_id])
+        return pa.StructArray.from_arrays(columns, fields=kinds)
 
     # Marked nondeterministic so the optimizer never copies the call into a
     # pushed-down filter: each record is decoded exactly once.

@@ -12,6 +12,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v"
 
@@ -82,6 +83,38 @@ def write_once(df: DataFrame, path: str) -> None:
         raise OSError(f"could not name the finished write {path}")
 
 
+def write_split_once(df: DataFrame, column: str, paths: dict[str, str], root: str) -> None:
+    """Write the rows of each value of ``column`` to its path, unless that was done before.
+
+    One pass writes all of them to a hidden folder under ``root``, so ``df`` is computed
+    once and nothing is cached. As in ``write_once``, a finished part then takes its name.
+    """
+    spark = df.sparkSession
+    if all(committed(spark, path) for path in paths.values()):
+        return
+    part = os.path.join(root, f"_writing-{uuid.uuid4().hex}")
+    # Rows are sorted by their part before they are written, which is fastest by a number.
+    number = F.array_position(F.array(*map(F.lit, paths)), F.col(column)).cast("int")
+    rows = df.withColumn("_part", number).drop(column)
+    rows.write.mode("errorifexists").partitionBy("_part").parquet(part)
+    for i, path in enumerate(paths.values(), 1):
+        done, fs = _fs(spark, os.path.join(part, f"_part={i}"))
+        if committed(spark, path):
+            continue
+        if not fs.exists(done):
+            write_once(spark.createDataFrame([], df.drop(column).schema), path)
+            continue
+        fs.create(_fs(spark, os.path.join(part, f"_part={i}", "_SUCCESS"))[0]).close()
+        target = _fs(spark, path)[0]
+        fs.mkdirs(target.getParent())
+        if fs.exists(target):
+            fs.rename(target, _fs(spark, os.path.join(os.path.dirname(path), f"_incomplete-{uuid.uuid4().hex}"))[0])
+        if not fs.rename(done, target):
+            raise OSError(f"could not name the finished write {path}")
+    own, fs = _fs(spark, part)
+    fs.delete(own, True)
+
+
 def planned(spark: SparkSession, root: str, run: int, **bounds: int) -> dict[str, int]:
     """The bounds of a run, as its first attempt saved them.
 

@@ -7,7 +7,7 @@ neither skipping nor repeating input. Output is exactly once:
 * file sinks commit each batch through their own metadata log;
 * ``foreachBatch`` sinks write each batch to a folder named after the batch
   id; a batch replayed after a failure finds its committed folder (with its
-  ``_SUCCESS`` marker) and writes nothing again. Nothing is ever deleted.
+  ``_SUCCESS`` marker) and writes nothing again. No output is ever deleted.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from ..plans import enrich as batch_enrich
 from ..plans import publish
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..sources import versions
-from ..sources.versions import write_once
+from ..sources.versions import write_once, write_split_once
 from .enrich import as_of_join_stream, enrich_stream
 
 BATCH_DIR = "batch_id"
@@ -56,20 +56,16 @@ def topic_writer(out_root: str, registry: dict[int, RegisteredSchema]):
 
     Records are encoded to framed Protobuf in the JVM and written under
     ``<out_root>/customers-enriched`` and ``<out_root>/customers-without-tenant``,
-    one ``batch_id=<n>`` folder per micro-batch (overwritten on replay).
+    one ``batch_id=<n>`` folder per micro-batch (kept as it is on replay).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch_enrich.with_encoded(batch, registry).select(
             "topic", "source_partition", "source_offset", "key", "value", "key_scope", "key_entity_id",
             "key_tenant_id", "customer_id", "customer_name", "tenant_id", "tenant_name",
-        ).persist()
-        try:
-            for topic in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC):
-                part = rows.where(F.col("topic") == topic).drop("topic")
-                write_once(part, os.path.join(out_root, topic, f"{BATCH_DIR}={batch_id}"))
-        finally:
-            rows.unpersist()
+        )
+        paths = {t: os.path.join(out_root, t, f"{BATCH_DIR}={batch_id}") for t in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC)}
+        write_split_once(rows, "topic", paths, out_root)
 
     return write
 

@@ -91,3 +91,23 @@ def test_micro_batches_keep_no_raw_customer_records(spark, monkeypatch):
     job = microbatch._batch_job({}, "unused", lambda joined, batch_id: seen.append(joined.count()))
     job(spark.createDataFrame([], RECORD).withColumn("_side", F.lit(1)), 0)
     assert seen == [0] and kept == [RECORD.fieldNames(), ["offset"]]
+
+
+def test_both_topics_are_written_in_one_pass(spark, tmp_path):
+    """No record is kept or computed twice; a part without records is finished too, and a second write changes nothing."""
+    from lodestream.sources.versions import committed, write_split_once
+
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        computed.add(1)
+        return row
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(i, "ab"[i % 2]) for i in range(100)], 4).map(count), "n long, topic string")
+    paths = {t: str(tmp_path / t / "batch_id=0") for t in "abc"}
+    write_split_once(rows, "topic", paths, str(tmp_path))
+    write_split_once(rows, "topic", paths, str(tmp_path))
+    assert computed.value == 100 and all(committed(spark, p) for p in paths.values())
+    got = {t: sorted(r.n for r in spark.read.parquet(p).collect()) for t, p in paths.items()}
+    assert got == {"a": list(range(0, 100, 2)), "b": list(range(1, 100, 2)), "c": []}
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a", "b", "c"]
