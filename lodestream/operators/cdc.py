@@ -94,7 +94,11 @@ def merge_lookup(previous: DataFrame, later_changes: DataFrame) -> DataFrame:
     and no row is removed. Re-applying the same later changes leaves the
     result unchanged.
     """
-    updates = tenant_lookup(later_changes)
+    return upsert_lookup(previous, tenant_lookup(later_changes))
+
+
+def upsert_lookup(previous: DataFrame, updates: DataFrame) -> DataFrame:
+    """The lookup ``previous`` with the rows of ``updates`` in place of those with the same keys."""
     cols = ["tenant_id", "name", "created_at", "last_op", "last_partition", "last_offset"]
     kept = previous.select(*cols).join(updates.select("tenant_id"), "tenant_id", "left_anti")
     return kept.unionByName(updates.select(*cols))
@@ -151,6 +155,7 @@ __all__ = [
     "latest_by_key",
     "tenant_lookup",
     "merge_lookup",
+    "upsert_lookup",
     "versions",
     "snapshot_events",
 ]

@@ -25,12 +25,14 @@ def save_state(lookup: DataFrame, path: str) -> None:
 def resume_join(
     state: DataFrame,
     cut: Column,
-    later_changes: DataFrame,
+    later_images: DataFrame,
     later_decoded_customers: DataFrame,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """As-of joined customers for the records after ``cut``, starting from ``state``.
 
+    ``later_images`` are the kept images of the tenant changes after the cut.
+
     Every later record has a timestamp after the cut, so the saved images,
     placed at the cut itself, precede all of them in merge order.
     """
@@ -43,7 +45,7 @@ def resume_join(
         "name",
         "created_at",
     )
-    images = seeded.unionByName(kept_images(later_changes))
+    images = seeded.unionByName(later_images)
     return E.as_of_join(E.customers_keyed(later_decoded_customers), images, bucket_seconds)
 
 
@@ -55,4 +57,4 @@ def resume(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Enrichment rows for the records after ``cut`` (see ``resume_join``)."""
-    return E.route(resume_join(state, cut, later_changes, later_decoded_customers, bucket_seconds))
+    return E.route(resume_join(state, cut, kept_images(later_changes), later_decoded_customers, bucket_seconds))

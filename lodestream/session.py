@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +98,33 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+@contextmanager
+def staged_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once as by ``stage_table``; its folder is removed at the end of the block."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    own = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        own.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(own, True)
+
+
+def persist_unpacked(df: DataFrame) -> DataFrame:
+    """Persist ``df`` without compressing its columns.
+
+    For rows that are read only once or twice more, compressing takes longer than it saves.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.inMemoryColumnarStorage.compressed"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return df.persist()
+    finally:
+        conf.set(name, before)
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the checkpoint folder and read it back.
 

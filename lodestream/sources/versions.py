@@ -83,11 +83,17 @@ def write_once(df: DataFrame, path: str) -> None:
         raise OSError(f"could not name the finished write {path}")
 
 
-def write_split_once(df: DataFrame, column: str, paths: dict[str, str], root: str) -> None:
+def without_dictionary(*columns: str) -> dict[str, str]:
+    """Parquet options for columns whose values hardly repeat: building a dictionary for them is wasted."""
+    return {f"parquet.enable.dictionary#{c}": "false" for c in columns}
+
+
+def write_split_once(df: DataFrame, column: str, paths: dict[str, str], root: str, **options: str) -> None:
     """Write the rows of each value of ``column`` to its path, unless that was done before.
 
     One pass writes all of them to a hidden folder under ``root``, so ``df`` is computed
     once and nothing is cached. As in ``write_once``, a finished part then takes its name.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     if all(committed(spark, path) for path in paths.values()):
@@ -96,7 +102,7 @@ def write_split_once(df: DataFrame, column: str, paths: dict[str, str], root: st
     # Rows are sorted by their part before they are written, which is fastest by a number.
     number = F.array_position(F.array(*map(F.lit, paths)), F.col(column)).cast("int")
     rows = df.withColumn("_part", number).drop(column)
-    rows.write.mode("errorifexists").partitionBy("_part").parquet(part)
+    rows.write.mode("errorifexists").options(**options).partitionBy("_part").parquet(part)
     for i, path in enumerate(paths.values(), 1):
         done, fs = _fs(spark, os.path.join(part, f"_part={i}"))
         if committed(spark, path):

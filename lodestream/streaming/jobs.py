@@ -26,7 +26,7 @@ from ..plans import enrich as batch_enrich
 from ..plans import publish
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
 from ..sources import versions
-from ..sources.versions import write_once, write_split_once
+from ..sources.versions import without_dictionary, write_once, write_split_once
 from .enrich import as_of_join_stream, enrich_stream
 
 BATCH_DIR = "batch_id"
@@ -65,7 +65,8 @@ def topic_writer(out_root: str, registry: dict[int, RegisteredSchema]):
             "key_tenant_id", "customer_id", "customer_name", "tenant_id", "tenant_name",
         )
         paths = {t: os.path.join(out_root, t, f"{BATCH_DIR}={batch_id}") for t in (ENRICHED_TOPIC, DEAD_LETTER_TOPIC)}
-        write_split_once(rows, "topic", paths, out_root)
+        unique = without_dictionary("source_offset", "key", "value", "key_entity_id", "customer_id", "customer_name")
+        write_split_once(rows, "topic", paths, out_root, **unique)
 
     return write
 

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.protobuf import RegisteredSchema
-from ..operators.cdc import merge_lookup, tenant_lookup
+from ..operators.cdc import kept_images, latest_by_key, upsert_lookup
 from ..operators.entities import decode_customers
 from ..plans import incremental
 from ..plans import enrich as batch_enrich
 from ..schemas import DEAD_LETTER_TOPIC, ENRICHED_TOPIC
+from ..session import persist_unpacked, staged_for_now
 from ..sources.versions import write_once
 from .jobs import BATCH_DIR, SINK_SCHEMA, _start, ensure_folder, topic_writer
 
@@ -40,6 +41,9 @@ LOOKUP_SCHEMA = (
 STATE_TIME = "0001-01-01 00:00:00"
 
 
+# Decoded fields that the join does not read.
+UNREAD = ("key_schema_id", "key_scope", "key_entity_id", "value_schema_id")
+
 # A lookup folder whose batch number is divisible by this holds all tenants.
 COMPACT_EVERY = 32
 
@@ -68,12 +72,15 @@ def _batch_job(registry: dict[int, RegisteredSchema], state_root: str, write_row
         spark = batch.sparkSession
         # The raw customer records are read once, for decoding, so only what is read again is kept.
         changes = batch.where(F.col("_side") == 0).drop("_side").persist()
-        decoded = decode_customers(batch.where(F.col("_side") == 1).drop("_side"), registry).persist()
+        decoded = persist_unpacked(decode_customers(batch.where(F.col("_side") == 1).drop("_side"), registry).drop(*UNREAD))
         try:
             state = _state_before(spark, state_root, batch_id)
-            write_rows(incremental.resume_join(state, F.to_timestamp(F.lit(STATE_TIME)), changes, decoded), batch_id)
-            saved = merge_lookup(state, changes) if batch_id % COMPACT_EVERY == 0 else tenant_lookup(changes)
-            write_once(saved, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
+            # Parsing a change costs far more than reading its image, so it is done once, by all cores.
+            with staged_for_now(kept_images(changes.repartition("partition", "offset")), "images") as images:
+                write_rows(incremental.resume_join(state, F.to_timestamp(F.lit(STATE_TIME)), images, decoded), batch_id)
+                updates = latest_by_key(images)
+                saved = upsert_lookup(state, updates) if batch_id % COMPACT_EVERY == 0 else updates
+                write_once(saved, os.path.join(state_root, f"{BATCH_DIR}={batch_id}"))
         finally:
             decoded.unpersist()
             changes.unpersist()

@@ -111,3 +111,33 @@ def test_both_topics_are_written_in_one_pass(spark, tmp_path):
     got = {t: sorted(r.n for r in spark.read.parquet(p).collect()) for t, p in paths.items()}
     assert got == {"a": list(range(0, 100, 2)), "b": list(range(1, 100, 2)), "c": []}
     assert sorted(p.name for p in tmp_path.iterdir()) == ["a", "b", "c"]
+
+
+def test_micro_batches_parse_each_tenant_change_once(spark, tmp_path, monkeypatch):
+    """The join, its estimate of busy keys and the saved lookup all read the same parsed images."""
+    from lodestream.streaming import microbatch
+
+    parsed, real = spark.sparkContext.accumulator(0), microbatch.kept_images
+
+    @F.udf("binary")
+    def count(value):
+        parsed.add(1)
+        return value
+
+    monkeypatch.setattr(microbatch, "kept_images", lambda df: real(df.withColumn("value", count.asNondeterministic()("value"))))
+    monkeypatch.setattr(microbatch, "decode_customers", lambda df, registry: df.select("partition", "offset", "timestamp"))
+    monkeypatch.setattr(
+        microbatch.incremental, "resume_join", lambda state, at, images, decoded: images.unionByName(images.sample(0.5, seed=1))
+    )
+    # Tenant changes made up for this test.
+    value = F.format_string('{"before": null, "after": {"id": %d, "name": "t%d"}, "op": "c"}', F.col("id") % 7, "id")
+    changes = spark.range(50).select(
+        F.lit(None).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("tenants").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_micros("id").alias("timestamp"), F.lit(0).alias("_side"),
+    )
+    seen = []
+    job = microbatch._batch_job({}, str(tmp_path), lambda joined, batch_id: seen.append(joined.count()))
+    job(changes, 0)
+    saved = {r.tenant_id: r.name for r in spark.read.parquet(str(tmp_path / "batch_id=0")).collect()}
+    assert seen[0] > 50 and parsed.value == 50
+    assert saved == {i % 7: f"t{i}" for i in range(50)}
